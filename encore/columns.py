@@ -8,15 +8,23 @@ PERIOD = "period"
 INDEX = "season_freq_index_calculation"
 BOUGHT = "did_buy_this_season"
 LABEL = "bought_next_season"
+TARGET = "target"
 FEATURE_SET = "feature_set"
+PRODUCT_LINE = "product_line"
+CATEGORY = "updated_event_category"
+PROBABILITY = "probability"
+RISK_SCORE = "renewal_risk_score"
+LOADED_AT = "loaded_at"
 
 CUSTOMER = (TENANT, IDENTITY)
 CUSTOMER_SEASON = (*CUSTOMER, SEASON)
 CUSTOMER_PERIOD = (*CUSTOMER, PERIOD)
+CUSTOMER_WEEK = (*CUSTOMER, "start_of_freq")
 PANEL_KEY = (*CUSTOMER_SEASON, INDEX)
 TENANT_SEASON = (TENANT, SEASON)
 PERFORMANCE = (TENANT, "event_id")
 TICKET = (TENANT, "ticket_id")
+ATTRIBUTE = (*CUSTOMER, "attr_name")
 
 # The inputs of the renewal model, by where they come from.
 PURCHASE_INPUTS = ("price", "tickets_bought", "purchase_days", "average_ticket_price")

@@ -3,20 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from encore.parallel import shuffle_partitions
+from encore.sources.scratch import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.encore.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 MAX_SALTS = 256
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
@@ -32,6 +30,11 @@ class Dimension:
     def __init__(self, rows: DataFrame):
         self.rows = rows
 
+    @classmethod
+    def stored(cls, rows: DataFrame, purpose: str) -> "Dimension":
+        """A dimension derived from a large table, computed once rather than for the measuring and for each join."""
+        return cls(materialize(rows, purpose))
+
     @cached_property
     def can_broadcast(self) -> bool:
         limit = int(self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))

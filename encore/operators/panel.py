@@ -15,8 +15,9 @@ from encore.functions.periods import Frequency
 from encore.functions.values import filled, flag
 from encore.operators.activity import in_periods
 from encore.operators.history import seasons_so_far
-from encore.operators.joins import Dimension, shuffle_partitions, stack
+from encore.operators.joins import Dimension, stack
 from encore.operators.seasons import period_columns
+from encore.parallel import shuffle_partitions
 
 
 def by_customer(rows: DataFrame) -> DataFrame:

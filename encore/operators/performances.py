@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.columns import PERFORMANCE, SEASON
+from encore.columns import CATEGORY, PERFORMANCE, PRODUCT_LINE, SEASON
 from encore.functions.codes import broad_category
 from encore.functions.values import nan_to_null
 from encore.functions.text import event_id_text
 
-CATEGORY = "updated_event_category"
-
 
 def normalise_sheet(sheet: DataFrame) -> DataFrame:
     """The category sheet with its numeric ids as the text that other tables use."""
@@ -41,9 +39,9 @@ def product_performances(
     line = broad_category(F.col(CATEGORY)) if recode else F.col(CATEGORY)
     listed = (
         normalise_sheet(sheet)
-        .withColumn("product_line", line)
-        .where(F.col("product_line").isin(*product_lines))
-        .groupBy("event_id", "product_line", CATEGORY)
+        .withColumn(PRODUCT_LINE, line)
+        .where(F.col(PRODUCT_LINE).isin(*product_lines))
+        .groupBy("event_id", PRODUCT_LINE, CATEGORY)
         .agg(F.count("*").alias("listings"))
     )
     return _with_season(performances).where(F.col("start_datetime").isNotNull()).join(listed, "event_id")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.columns import CUSTOMER, CUSTOMER_SEASON, IDENTITY, PERFORMANCE, SEASON, TICKET
+from encore.columns import CATEGORY, CUSTOMER, CUSTOMER_SEASON, IDENTITY, PERFORMANCE, PRODUCT_LINE, SEASON, TICKET
 from encore.functions.times import whole_days
 from encore.functions.values import all_present, total
 from encore.operators.joins import Dimension, join_lookup
-from encore.operators.performances import CATEGORY
 
 
 def subscription_purchases(purchases: DataFrame, tickets: DataFrame, performances: Dimension) -> DataFrame:
@@ -43,8 +42,8 @@ def season_rollup(purchases: DataFrame) -> DataFrame:
 
 def product_line_rollup(purchases: DataFrame) -> DataFrame:
     """Spend per customer, product line and season, with the tickets that only recoding puts in that line."""
-    recoded = F.col("price").isNotNull() & (F.col(CATEGORY) != F.col("product_line"))
-    return purchases.groupBy(*CUSTOMER, "product_line", SEASON).agg(
+    recoded = F.col("price").isNotNull() & (F.col(CATEGORY) != F.col(PRODUCT_LINE))
+    return purchases.groupBy(*CUSTOMER, PRODUCT_LINE, SEASON).agg(
         total("price").alias("price"),
         F.count("price").alias("tickets_bought"),
         F.count_if(recoded).alias("recoded_tickets"),

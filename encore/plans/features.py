@@ -1,12 +1,23 @@
-"""From the raw extracts to the feature panel."""
+"""The features stage: from the raw extracts to the stored training and scoring sets."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-
-from encore.columns import ACTIVITY_INPUTS, TENANT_SEASON, TICKET
+from pyspark.sql import functions as F
+
+from encore.columns import (
+    ACTIVITY_INPUTS,
+    CATEGORY_INPUTS,
+    FEATURE_SET,
+    NUMERIC_INPUTS,
+    PANEL_CONTEXT,
+    PANEL_KEY,
+    TENANT_SEASON,
+    TICKET,
+)
+from encore.errors import MissingInputError
 from encore.functions.periods import frequency_named
-from encore.operators import activity, history, panel, purchases, seasons, tickets
+from encore.operators import activity, cohorts, history, panel, purchases, seasons, tickets
 from encore.operators.identities import resolve_identities
 from encore.operators.joins import Dimension
 from encore.operators.performances import product_performances
@@ -14,26 +25,31 @@ from encore.operators.profiles import with_profiles
 from encore.settings import Settings
 from encore.sources.extracts import Extracts
 from encore.sources.scratch import materialize
+from encore.sources.tables import TenantTable
+from encore.sources.workspace import Workspace
 
 
 class FeaturePlan:
-    """Every step on the way to the panel of one product line, for all tenants in ``extracts``.
+    """Every step on the way to the panel of one product line, for all covered tenants at once.
 
     A step is built when it is first asked for, so a report pays only for the tables it needs. The two steps that
     several others build on, the season rollup and the season spans, are computed once and stored.
     """
 
     def __init__(self, extracts: Extracts, settings: Settings = Settings()):
-        self.extracts = extracts
+        self.extracts = extracts.limited_to(settings.tenants)
         self.settings = settings
         self.frequency = frequency_named(settings.frequency)
 
+    def performances_of(self, *product_lines: str) -> Dimension:
+        """The dated performances of any product lines."""
+        shows, sheet = self.extracts["performances"], self.extracts["event_categories"]
+        return Dimension(product_performances(shows, sheet, *product_lines, recode=self.settings.recode_categories))
+
     @cached_property
     def performances(self) -> Dimension:
-        """The dated performances of the product line."""
-        shows, sheet = self.extracts["performances"], self.extracts["event_categories"]
-        line, recode = self.settings.product_line, self.settings.recode_categories
-        return Dimension(product_performances(shows, sheet, line, recode=recode))
+        """The dated performances of the plan's product line."""
+        return self.performances_of(self.settings.product_line)
 
     @cached_property
     def bounds(self) -> DataFrame:
@@ -44,7 +60,7 @@ class FeaturePlan:
     @cached_property
     def spans(self) -> Dimension:
         """The periods of each season, as their first number and their count."""
-        return Dimension(materialize(seasons.season_spans(self.bounds, self.frequency), "spans"))
+        return Dimension.stored(seasons.season_spans(self.bounds, self.frequency), "spans")
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -61,6 +77,11 @@ class FeaturePlan:
         """The product line's subscription purchases."""
         return purchases.subscription_purchases(self.extracts["ticket_purchaser"], self.tickets, self.performances)
 
+    def purchases_of(self, *product_lines: str) -> DataFrame:
+        """The subscription purchases of several product lines in one pass, each with its ``product_line``."""
+        shows = self.performances_of(*product_lines)
+        return purchases.subscription_purchases(self.extracts["ticket_purchaser"], self.tickets, shows)
+
     @cached_property
     def rollup(self) -> DataFrame:
         """One row per bought customer season."""
@@ -105,3 +126,37 @@ class FeaturePlan:
         else:
             periods = seasons.expand_to_periods(panel.by_customer(rows), self.frequency)
         return panel.with_purchase_timing(periods)
+
+    def feature_sets(self) -> DataFrame:
+        """The training and scoring sets with every model input, as the features stage stores them."""
+        sets = cohorts.feature_sets(self.panel())
+        return sets.select(FEATURE_SET, *PANEL_KEY, *PANEL_CONTEXT, *NUMERIC_INPUTS, *CATEGORY_INPUTS)
+
+    def store_sets(self, workspace: Workspace) -> None:
+        """Store the covered tenants' feature sets. Other tenants and other product lines keep what they have."""
+        table = workspace.feature_sets(self.settings.product_line)
+        table.replace(self.feature_sets(), covering=self.extracts.covered(table.tenants()))
+
+
+def features_stage(extracts: Extracts, workspace: Workspace, settings: Settings = Settings()) -> DataFrame:
+    """Store the covered tenants' training and scoring sets, and return them as stored."""
+    FeaturePlan(extracts, settings).store_sets(workspace)
+    return workspace.feature_sets(settings.product_line).read(settings.tenants)
+
+
+def _stored_sets(workspace: Workspace, settings: Settings) -> TenantTable:
+    table = workspace.feature_sets(settings.product_line)
+    if not table.exists():
+        raise MissingInputError(f"no feature sets have been stored at {table.folder}; run the features stage first")
+    return table
+
+
+def stored_tenants(workspace: Workspace, settings: Settings) -> list[str]:
+    """The tenants that later stages cover: those asked for, or else all that have stored sets."""
+    table = _stored_sets(workspace, settings)
+    return table.tenants() if settings.tenants is None else list(settings.tenants)
+
+
+def stored_set(workspace: Workspace, settings: Settings, name: str, tenant: str) -> DataFrame:
+    """The 'train' or 'score' set that the features stage stored for a tenant."""
+    return _stored_sets(workspace, settings).read([tenant]).where(F.col(FEATURE_SET) == name).drop(FEATURE_SET)

@@ -1,6 +1,7 @@
-"""A Spark session for running the jobs from the command line."""
+"""Spark sessions and their settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,3 +10,16 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """The active session, or a new one. Memory, parallelism and the shared folder are left to the cluster."""
     builder = SparkSession.builder.appName("encore").config(map={"spark.ui.enabled": "false", **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``options`` that the session's owner has not set, and take them back afterwards."""
+    applied = [name for name in options if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

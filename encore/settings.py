@@ -8,14 +8,28 @@ from encore.functions.periods import frequency_named
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees."""
+    """Settings of the gradient-boosted trees.
 
-    max_rounds: int = 100
+    Attributes:
+        max_trees: The most trees that a model may have.
+        patience: Boosting stops once this many trees in a row have not lowered the validation loss.
+        learning_rate: The weight of each tree after the first.
+        max_depth: The depth of each tree.
+        min_leaf_rows: The fewest rows in a leaf.
+        min_leaf_share: The least share of all weight in a leaf. A customer season fills dozens of near-identical
+            rows, so a row count alone would let a leaf memorise one customer.
+        max_bins: How many quantile bins of each input are tried as splits.
+        validation_share: The share of customers set aside to decide when to stop.
+        seed: Seeds every random choice.
+    """
+
+    max_trees: int = 100
     patience: int = 15
     learning_rate: float = 0.1
-    max_depth: int = 5
+    max_depth: int = 4
     min_leaf_rows: int = 20
-    max_bins: int = 255
+    min_leaf_share: float = 0.005
+    max_bins: int = 64
     validation_share: float = 0.1
     seed: int = 0
 
@@ -33,7 +47,10 @@ class Settings:
         recode_categories: Count fine categories, such as 'Musicals', toward their product line.
         true_lead_delta: Give the model the real yearly change in purchase lead time.
         save_full_model: Score with the model fitted on all seasons instead of the held-out one.
+        diagnostics: Have the train stage also store the test season's top features and a 2-D projection.
         boosting: How the trees are fitted.
+        trials: How many tree depths and learning rates to cross-validate before training; 0 uses ``boosting`` as is.
+        tuning_timeout: The seconds after which no further trial is started.
     """
 
     tenants: tuple[str, ...] | None = None
@@ -44,7 +61,10 @@ class Settings:
     recode_categories: bool = False
     true_lead_delta: bool = False
     save_full_model: bool = False
+    diagnostics: bool = False
     boosting: Boosting = Boosting()
+    trials: int = 0
+    tuning_timeout: float | None = None
 
     def __post_init__(self) -> None:
         frequency_named(self.frequency)

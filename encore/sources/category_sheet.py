@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from encore.columns import CATEGORY
 from encore.functions.text import empty_to_null
 from encore.sources.schemas import check_schema
 
 ID_HEADER = "NEW event_id"
-CATEGORY = "updated_event_category"
 SHEET_SCHEMA = StructType([StructField(ID_HEADER, DoubleType()), StructField(CATEGORY, StringType())])
 
 # CSV as spreadsheets write it: doubled quotes, and spaces that belong to the cell.

@@ -1,5 +1,6 @@
 """The raw input tables of one or more tenants."""
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,31 +35,41 @@ def of_tenants(rows: DataFrame, tenants: Sequence[str] | None) -> DataFrame:
 class Extracts:
     """A folder that holds each input as ``<table>.parquet``, either a file or a folder of files.
 
-    ``extracts["donor"]`` is that table with its declared columns, limited to ``tenants``. If ``category_sheet``
-    names a CSV file, the event categories come from there instead.
+    ``extracts["donor"]`` is that table with its declared columns. If ``category_sheet`` names a CSV file, the event
+    categories come from there instead.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tenants: Sequence[str] | None = None,
-        category_sheet: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, category_sheet: str | None = None):
         self.spark = spark
         self._folder = Location(spark, folder)
-        self._tenants = tenants
         self._category_sheet = category_sheet
+        self._tenants: Sequence[str] | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = without_nan(of_tenants(self._open(table), self._tenants))
-        return self._opened[table]
+            self._opened[table] = without_nan(self._open(table))
+        return of_tenants(self._opened[table], self._tenants)
 
     def __contains__(self, table: str) -> bool:
         return (self._folder / f"{table}.parquet").exists()
 
+    def limited_to(self, tenants: Sequence[str] | None) -> "Extracts":
+        """A view of these extracts in which only ``tenants`` have rows. ``None`` adds no limit."""
+        if tenants is None:
+            return self
+        view = copy.copy(self)
+        view._tenants = tenants if self._tenants is None else self.covered(tenants)
+        return view
+
+    def covered(self, tenants: Sequence[str]) -> list[str]:
+        """Those of ``tenants`` that these extracts speak for: the ones asked for, or else those with performances."""
+        if not tenants:
+            return []
+        if self._tenants is not None:
+            return [tenant for tenant in tenants if tenant in self._tenants]
+        return [row[TENANT] for row in of_tenants(self["performances"], tenants).select(TENANT).distinct().collect()]
+
     def _open(self, table: str) -> DataFrame:
         if table == "event_categories" and self._category_sheet:
             return read_category_sheet(self.spark, self._category_sheet)

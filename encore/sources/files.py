@@ -1,10 +1,14 @@
 """Folder listings and marker files, through Hadoop so that they work on any storage Spark can write to."""
 
+import re
+from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_VERSION = re.compile(r"(\d{10})-\w+-\w+")
+
 
 def folder_name(text: str) -> str:
     """``text`` as a single path segment that cannot climb out of its parent or act as a wildcard."""
@@ -17,8 +21,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: "str | Location"):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -39,6 +49,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -59,9 +72,18 @@ class Location:
         if not self._files.rename(draft, self._path) and not self.exists():
             raise OSError(f"could not create {self}")
 
+    def versions(self) -> list["Location"]:
+        """The numbered entries of this folder, newest first. They need not be complete."""
+        return [self / name for name in reversed(self.names()) if _VERSION.fullmatch(name)]
+
+    def next_version(self, kind: str) -> "Location":
+        """An unused place that sorts after all versions so far, so that nothing has to be overwritten."""
+        numbers = [int(match[1]) for match in map(_VERSION.fullmatch, self.names()) if match]
+        return self / f"{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}-{kind}"
+
     def temporary_child(self, prefix: str) -> "Location":
         """Make a new, uniquely named folder in this one, which is removed when the application ends."""
         child = self / f"{prefix}-{uuid4().hex}"
-        child._files.mkdirs(child._path)
+        child.make_folder()
         child._files.deleteOnExit(child._path)
         return child

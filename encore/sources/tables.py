@@ -1,10 +1,8 @@
 """Parquet tables that jobs write, all partitioned by tenant."""
 
 import json
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +10,13 @@ from pyspark.sql.types import StructType
 
 from encore.columns import TENANT
 from encore.errors import MissingInputError
-from encore.operators.joins import join_lookup
+from encore.operators.joins import join_lookup, stack
 from encore.sources.files import Location
 from encore.sources.schemas import check_schema
 
 _SCHEMA_FILE = "_schema.json"
 _RETIRED_FILE = "_RETIRED"
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TenantTable:
@@ -34,53 +33,56 @@ class TenantTable:
     def exists(self) -> bool:
         return (self.folder / _SCHEMA_FILE).exists()
 
-    def read(self) -> DataFrame:
+    def schema(self) -> StructType:
         if not self.exists():
             raise MissingInputError(f"no table has been stored at {self.folder}")
-        schema = self._schema()
-        live = [str(partition) for partition in self._partitions() if not (partition / _RETIRED_FILE).exists()]
-        rows = self.folder.spark.read.schema(schema).option("basePath", str(self.folder)).parquet(*live)
-        # A partition folder cannot tell empty text from null, and tenants are never null.
-        return rows.fillna("", [TENANT]).select(*schema.names)
+        return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
+
+    def tenants(self) -> list[str]:
+        """The tenants that have rows, from the folder names alone."""
+        return sorted({_tenant_of(partition) for partition in self._partitions()})
+
+    def read(self, tenants: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``tenants``, or of all. Other tenants' files are not even listed."""
+        schema = self.schema()
+        reader = self.folder.spark.read.schema(schema).option("basePath", str(self.folder))
+        rows = reader.parquet(*map(str, self._partitions(tenants)))
+        # A folder name cannot tell empty text from null, and partition columns are never null.
+        return rows.fillna("", self._partition_columns).select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` has data for, and spare all others.
 
-        ``covering`` holds the tenants that the run speaks for. Where it has no rows for one of them, the earlier
-        partition is marked as retired, so that outdated rows are no longer read.
+        ``covering`` names the tenants that ``rows`` speaks for in full. Their earlier partitions that it has no data
+        for are marked as retired, so that outdated rows are no longer read.
         """
-        before = [] if covering is None else [(partition, partition.names()) for partition in self._partitions()]
+        before = [(partition, partition.names()) for partition in self._partitions(covering)]
         self._write(rows, "overwrite")
-        untouched = [partition for partition, names in before if partition.names() == names]
-        if untouched:
-            candidates = covering.where(F.col(TENANT).isin([_tenant_of(partition) for partition in untouched]))
-            outdated = {row[TENANT] for row in candidates.select(TENANT).distinct().collect()}
-            for partition in untouched:
-                if _tenant_of(partition) in outdated:
-                    (partition / _RETIRED_FILE).create()
+        for partition, file_names in before:
+            if partition.names() == file_names:
+                (partition / _RETIRED_FILE).create()
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if self.exists():
-            check_schema(f"rows for {self.folder}", rows.schema, self._schema())
+            check_schema(f"rows for {self.folder}", rows.schema, self.schema())
         writer = rows.write.partitionBy(*self._partition_columns).option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self.folder), mode=mode)
         (self.folder / _SCHEMA_FILE).create(rows.schema.json())
 
-    def _schema(self) -> StructType:
-        return StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
-
-    def _partitions(self) -> list[Location]:
+    def _partitions(self, tenants: Collection[str] | None = None) -> list[Location]:
         folders = [self.folder]
         for column in self._partition_columns:
             folders = [folder / name for folder in folders for name in folder.names() if name.startswith(f"{column}=")]
-        return folders
+        wanted = [folder for folder in folders if tenants is None or _tenant_of(folder) in tenants]
+        return [folder for folder in wanted if not (folder / _RETIRED_FILE).exists()]
 
 
 def _tenant_of(partition: Location) -> str:
-    return unquote(partition.name.removeprefix(f"{TENANT}="))
+    name = unquote(partition.name.removeprefix(f"{TENANT}="))
+    return "" if name == _EMPTY_PARTITION else name
 
 
 class KeyedTable:
@@ -112,7 +114,7 @@ class KeyedTable:
 
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may repeat keys or have null keys, which no change ever matches."""
-        self._add_version("snapshot", rows)
+        TenantTable(self.folder.next_version("snapshot")).append(rows)
 
     def upsert(self, changes: DataFrame) -> None:
         """Let each row of ``changes``, which has one row per non-null key, replace all stored rows of its key."""
@@ -120,8 +122,9 @@ class KeyedTable:
         if not versions:
             self.reset(changes)
             return
-        check_schema(f"changes for {self.folder}", changes.schema, versions[0]._schema())
-        self._add_version("changes", changes)
+        schema = versions[0].schema()
+        check_schema(f"changes for {self.folder}", changes.schema, schema)
+        TenantTable(self.folder.next_version("changes")).append(changes.select(*schema.names))
         if len(versions) >= self._compact_after:
             self.compact()
 
@@ -133,24 +136,15 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Versions older than the current snapshot, which a retention policy may remove."""
         live = self._live_versions()
-        return [f"{self.folder}/{name}" for name in self._version_names() if live and name < live[0].folder.name]
-
-    def _add_version(self, kind: str, rows: DataFrame) -> None:
-        names = self._version_names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        TenantTable(self.folder / f"{number:010d}-{uuid4().hex[:8]}-{kind}").append(rows)
-
-    def _version_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.endswith(("-snapshot", "-changes"))]
+        return [str(version) for version in self.folder.versions() if live and version.name < live[0].folder.name]
 
     def _live_versions(self) -> list[TenantTable]:
         """The newest complete snapshot and the complete change sets after it, oldest first."""
         live = []
-        for name in reversed(self._version_names()):
-            version = TenantTable(self.folder / name)
+        for version in map(TenantTable, self.folder.versions()):
             if version.exists():
                 live.insert(0, version)
-                if name.endswith("-snapshot"):
+                if version.folder.name.endswith("snapshot"):
                     break
         return live
 
@@ -158,6 +152,5 @@ class KeyedTable:
         if len(change_sets) == 1:
             return change_sets[0]
         values = F.struct(*(name for name in change_sets[0].columns if name not in self.keys))
-        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets))
-        newest = reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row"))
-        return newest.select(*self.keys, "_row.*")
+        changes = stack(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets))
+        return changes.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
