@@ -20,8 +20,13 @@ from encore.model.renewal_model import RenewalModel
 from encore.model.splits import is_validation
 from encore.parallel import task_count
 from encore.settings import Boosting
+from encore.sources.scratch import checkpoint
 
-_WEIGHT = "weight"
+WEIGHT = "weight"
+_DISTANCE = "freq_distance_from_average_purchase_freq"
+
+# With fewer panel rows than this, a boosting task spends more time starting than working.
+_FEWEST_TASK_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -51,8 +56,9 @@ def fit_model(rows: DataFrame, encoder: DesignEncoder, boosting: Boosting = Boos
     """
     learning, validation = _split(rows, boosting)
     if not validation.class_rows or len(learning.class_rows) < 2:
-        examples = _Part(rows, learning.class_rows + validation.class_rows).for_fitting(encoder)
-        return RenewalModel(encoder, _classifier(boosting, boosting.max_trees).fit(examples))
+        everyone, _ = _split(rows, replace(boosting, validation_share=0))
+        classifier = _classifier(boosting, everyone, boosting.max_trees)
+        return RenewalModel(encoder, classifier.fit(_examples(everyone, encoder, boosting)))
     trees, losses = _grow_until_stale(learning, validation, encoder, boosting)
     return RenewalModel(encoder, _first_trees(trees, early_stop(losses, boosting.patience)[0]))
 
@@ -64,56 +70,73 @@ def loss_curve(rows: DataFrame, encoder: DesignEncoder, boosting: Boosting = Boo
         raise InsufficientHistoryError("there are no validation rows: too few customers to set any aside")
     trees, losses = _grow_until_stale(learning, validation, encoder, boosting)
     best, stop = early_stop(losses, boosting.patience)
-    return LossCurve(_losses(trees, learning.weighted(encoder))[:stop], losses[:stop], best)
+    return LossCurve(_losses(trees, encoder.transform(learning.weighted()))[:stop], losses[:stop], best)
+
+
+def merge_alike(rows: DataFrame, inputs: Sequence[str], distance_step: int) -> DataFrame:
+    """Merge the weighted rows of a customer season that a tree cannot tell apart, adding up their weights.
+
+    From one quiet period to the next, only the distance from the usual purchase period moves. It is given bins of
+    ``distance_step`` periods, which leaves about a quarter of a weekly panel to boost over without losing a row's
+    weight. Spark splits half-way between bin centres, so unbinned distances are scored on the right side.
+    """
+    if _DISTANCE in inputs:
+        distance_bin = F.ceil(F.col(_DISTANCE) / distance_step)
+        rows = rows.withColumn(_DISTANCE, (F.when(distance_bin == 0, 1).otherwise(distance_bin) - 0.5) * distance_step)
+    return rows.groupBy(IDENTITY, SEASON, LABEL, *inputs).agg(F.min(INDEX).alias(INDEX), F.sum(WEIGHT).alias(WEIGHT))
 
 
 @dataclass(frozen=True)
 class _Part:
-    """Some labelled rows, how many of each class they are, and about how many customers they come from."""
+    """Some labelled rows, how many of each class they are, and about how many customers and periods they span."""
 
     rows: DataFrame
     class_rows: Counter[int] = field(default_factory=Counter)
     customers: int = 0
+    periods: int = 0
 
-    def weighted(self, encoder: DesignEncoder) -> DataFrame:
-        """Label, features and a weight that makes the classes count equally."""
+    def weighted(self) -> DataFrame:
+        """The rows with a weight that makes the classes count equally."""
         half = self.class_rows.total() / 2
         weights = (F.when(F.col(LABEL) == label, half / count) for label, count in self.class_rows.items())
-        return encoder.transform(self.rows).select(LABEL, FEATURES, F.coalesce(*weights).alias(_WEIGHT))
-
-    def for_fitting(self, encoder: DesignEncoder) -> DataFrame:
-        """The weighted rows in even partitions of a fixed order.
-
-        Boosting pairs rows with their running predictions by position, so a partition that is recomputed after the
-        loss of an executor must come back in the same order.
-        """
-        if len(self.class_rows) < 2:
-            raise InsufficientHistoryError("the rows to learn from must hold both renewals and lapses")
-        tasks = task_count(self.rows.sparkSession, self.class_rows.total())
-        ordered = self.rows.repartition(tasks, IDENTITY).sortWithinPartitions(IDENTITY, SEASON, INDEX)
-        return replace(self, rows=ordered).weighted(encoder)
+        return self.rows.withColumn(WEIGHT, F.coalesce(*weights))
 
 
 def _split(rows: DataFrame, boosting: Boosting) -> tuple[_Part, _Part]:
     """The rows to learn from and the rows to validate on."""
     held_back = is_validation(boosting.validation_share, boosting.seed)
     parts = {False: _Part(rows.where(~held_back)), True: _Part(rows.where(held_back))}
-    sides = rows.groupBy(held_back).agg(F.count("*"), F.sum(LABEL), F.approx_count_distinct(IDENTITY))
-    for side, count, renewals, customers in sides.collect():
-        parts[side] = _Part(parts[side].rows, +Counter({0: count - renewals, 1: renewals}), customers)
+    sides = rows.groupBy(held_back).agg(F.count("*"), F.sum(LABEL), F.approx_count_distinct(IDENTITY), F.max(INDEX) + 1)
+    for side, count, renewals, customers, periods in sides.collect():
+        parts[side] = _Part(parts[side].rows, +Counter({0: count - renewals, 1: renewals}), customers, periods)
     return parts[False], parts[True]
 
 
-def _classifier(boosting: Boosting, trees: int) -> GBTClassifier:
+def _examples(learning: _Part, encoder: DesignEncoder, boosting: Boosting) -> DataFrame:
+    """Label, features and weight of the merged rows, in even partitions of a repeatable order.
+
+    They are checkpointed because boosting pairs rows with their running predictions by position, also after the loss
+    of an executor, and because each of its hundreds of stages would otherwise ship the whole query plan.
+    """
+    if len(learning.class_rows) < 2:
+        raise InsufficientHistoryError("the rows to learn from must hold both renewals and lapses")
+    merged = merge_alike(learning.weighted(), encoder.inputs(), math.ceil(learning.periods / boosting.distance_bins))
+    tasks = task_count(merged.sparkSession, learning.class_rows.total(), _FEWEST_TASK_ROWS)
+    ordered = merged.repartition(tasks, IDENTITY).sortWithinPartitions(IDENTITY, SEASON, INDEX)
+    return checkpoint(encoder.transform(ordered).select(LABEL, FEATURES, WEIGHT))
+
+
+def _classifier(boosting: Boosting, learning: _Part, trees: int) -> GBTClassifier:
+    # Merged rows stand for several, so the fewest rows in a leaf are stated as a share of the weight too.
+    leaf_share = max(boosting.min_leaf_share, boosting.min_leaf_rows / learning.class_rows.total())
     return GBTClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL,
-        weightCol=_WEIGHT,
+        weightCol=WEIGHT,
         maxIter=trees,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
-        minInstancesPerNode=boosting.min_leaf_rows,
-        minWeightFractionPerNode=boosting.min_leaf_share,
+        minWeightFractionPerNode=min(leaf_share, math.nextafter(0.5, 0)),
         maxBins=boosting.max_bins,
         seed=boosting.seed,
     )
@@ -124,21 +147,20 @@ def _grow_until_stale(
 ) -> tuple[GBTClassificationModel, list[float]]:
     """Enough trees to see patience run out, or else the most allowed, and the validation loss after each.
 
-    A fit cannot be continued, so its length is guessed first: fewer customers, larger steps and deeper trees all
-    overfit sooner. A guess that falls short only costs time, and for large tenants the guess is the maximum.
+    A fit cannot be continued, so its length is guessed: few customers, large steps and deep trees overfit soon. A guess
+    that falls short is doubled, which costs time but does not change the result. Large tenants start at the maximum.
     """
-    pace = boosting.learning_rate * boosting.max_depth
-    guess = boosting.patience + math.ceil(math.sqrt(learning.customers) / (3 * pace))
-    examples, held_back = learning.for_fitting(encoder).persist(), validation.weighted(encoder)
-    try:
-        for length in sorted({min(guess, boosting.max_trees), boosting.max_trees}):
-            trees = _classifier(boosting, length).fit(examples)
-            losses = _losses(trees, held_back)
-            if early_stop(losses, boosting.patience)[1]:
-                break
-        return trees, losses
-    finally:
-        examples.unpersist()
+    examples, held_back = _examples(learning, encoder, boosting), encoder.transform(validation.weighted())
+    pace = boosting.learning_rate * boosting.max_depth**2
+    length = 2 * boosting.patience + math.ceil(0.6 * math.sqrt(learning.customers) / pace)
+    while True:
+        if length > 0.75 * boosting.max_trees:
+            length = boosting.max_trees
+        trees = _classifier(boosting, learning, length).fit(examples)
+        losses = _losses(trees, held_back)
+        if length == boosting.max_trees or early_stop(losses, boosting.patience)[1]:
+            return trees, losses
+        length *= 2
 
 
 def _losses(trees: GBTClassificationModel, weighted: DataFrame) -> list[float]:

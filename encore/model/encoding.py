@@ -58,6 +58,10 @@ class DesignEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         """The same encoder with another stand-in for missing numbers."""
         return self.copy({self.missing: missing})
 
+    def inputs(self) -> list[str]:
+        """The columns that are encoded."""
+        return [*self.getOrDefault(self.numbers), *(category for category, _ in self.getOrDefault(self.levels))]
+
     def feature_names(self) -> list[str]:
         """The name of each entry of the vector. A dummy is named like 'gender=M'."""
         return [*self.getOrDefault(self.numbers), *(f"{category}={level}" for category, level in self._dummies())]

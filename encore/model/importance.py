@@ -14,6 +14,7 @@ from encore.model.splits import importance_sample
 from encore.model.tree_paths import swapped_margins, trees_of
 from encore.parallel import task_count
 
+_FEWEST_TASK_ROWS = 20_000
 _COUNTS = ("baseline_hits", "baseline_calls", "shuffled_hits", "shuffled_calls")
 _SPREAD = ("min_importance", "lower_quartile", "median_importance", "upper_quartile", "max_importance")
 
@@ -41,7 +42,7 @@ def permutation_importance(model: RenewalModel, rows: DataFrame, repeats: int =
     mixed = (
         importance_sample(rows, seed)
         .select(draw(PANEL_KEY, "shuffle", seed).alias("place"), LABEL, model.encoder.values().alias("inputs"))
-        .repartition(task_count(rows.sparkSession, rows.count()), "place")
+        .repartition(task_count(rows.sparkSession, rows.count(), _FEWEST_TASK_ROWS), "place")
         .sortWithinPartitions("place")
     )
     schema = ", ".join(["repeat_index int", "position int", *(f"{name} long" for name in _COUNTS)])

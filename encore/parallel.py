@@ -12,7 +12,6 @@ CONCURRENCY_SETTING = "spark.encore.concurrentJobs"
 DEFAULT_CONCURRENCY = 4
 
 # A model task holds its rows in memory, decoded, so it is sized in rows rather than in compressed bytes.
-FEWEST_TASK_ROWS = 10_000
 MOST_TASK_ROWS = 500_000
 
 Result = TypeVar("Result")
@@ -23,9 +22,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """How many tasks to give a model's pass over ``rows``: one per core, unless they would be tiny or too large."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+def task_count(spark: SparkSession, rows: int, fewest: int) -> int:
+    """How many tasks to give a model's pass over ``rows``: one per core, as far as each gets ``fewest`` rows."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
     return max(1, worthwhile, math.ceil(rows / MOST_TASK_ROWS))
 
 

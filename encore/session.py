@@ -5,10 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Memory, parallelism and the shared folder are left to the cluster."""
-    builder = SparkSession.builder.appName("encore").config(map={"spark.ui.enabled": "false", **(options or {})})
+    builder = SparkSession.builder.appName("encore").config(map={**_DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

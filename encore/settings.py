@@ -19,6 +19,7 @@ class Boosting:
         min_leaf_share: The least share of all weight in a leaf. A customer season fills dozens of near-identical
             rows, so a row count alone would let a leaf memorise one customer.
         max_bins: How many quantile bins of each input are tried as splits.
+        distance_bins: The same for the distance from the usual purchase period. With fewer, more rows merge.
         validation_share: The share of customers set aside to decide when to stop.
         seed: Seeds every random choice.
     """
@@ -30,6 +31,7 @@ class Boosting:
     min_leaf_rows: int = 20
     min_leaf_share: float = 0.005
     max_bins: int = 64
+    distance_bins: int = 6
     validation_share: float = 0.1
     seed: int = 0
 
