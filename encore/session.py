@@ -1,11 +1,13 @@
 """Spark sessions and their settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+_CHANGING_SETTINGS = threading.RLock()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -17,11 +19,12 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 @contextmanager
 def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``options`` that the session's owner has not set, and take them back afterwards."""
-    applied = [name for name in options if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
+    with _CHANGING_SETTINGS:
+        applied = [name for name in options if spark.conf.get(name, None) is None]
         for name in applied:
-            spark.conf.unset(name)
+            spark.conf.set(name, options[name])
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)

@@ -1,15 +1,20 @@
 """Comparing results as unordered tables."""
 
+from collections.abc import Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators.joins import BROADCAST_LIMIT_SETTING
 from encore.sources.schemas import SCHEMAS
 
+# Settings under which joins take the route that they would take on very large tables.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of extracts."""
@@ -62,3 +67,16 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a small result as sorted tuples, nulls first."""
     rows = [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A second session with other settings, which leaves the shared one as it is."""
+    session = spark.newSession()
+    for name, value in options.items():
+        session.conf.set(name, value)
+    return session
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark will run, or the one it ended up with if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
