@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.columns import CATEGORY_INPUTS
 from encore.operators.profiling import numeric_inputs
 from encore.plans.features import FeaturePlan
+from encore.plans.train import Trainer
 from encore.settings import Settings
 from encore.sources.extracts import Extracts
+from encore.sources.workspace import Workspace
 
 AS_OF = datetime(2025, 10, 15, 12)
 
@@ -21,6 +23,15 @@ def plan_of(spark: SparkSession, data_dir: str, settings: Settings = Settings())
     return FeaturePlan(Extracts(spark, data_dir), settings)
 
 
+def trainer_for(plan: FeaturePlan) -> Trainer:
+    """A trainer over the freshly stored sets of the plan's only tenant."""
+    if len(plan.settings.tenants or ()) != 1:
+        raise ValueError("this query is about one tenant; name it in settings.tenants")
+    workspace = Workspace.temporary(plan.extracts.spark)
+    plan.store_sets(workspace)
+    return Trainer(workspace, plan.settings, plan.settings.tenants[0])
+
+
 def packed(rows: DataFrame, *leading: str) -> DataFrame:
     """The ``leading`` columns, the numeric model inputs as one array, and the four categories."""
     return rows.select(*leading, numeric_inputs(), *CATEGORY_INPUTS)
