@@ -17,6 +17,8 @@ RISK_SCORE = "renewal_risk_score"
 LOADED_AT = "loaded_at"
 
 CUSTOMER = (TENANT, IDENTITY)
+# Spark sorts fastest when the first column tells rows apart, which the tenant does not.
+CUSTOMER_SORT_KEY = (IDENTITY, TENANT)
 CUSTOMER_SEASON = (*CUSTOMER, SEASON)
 CUSTOMER_PERIOD = (*CUSTOMER, PERIOD)
 CUSTOMER_WEEK = (*CUSTOMER, "start_of_freq")

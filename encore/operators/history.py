@@ -6,14 +6,14 @@ A customer has one row per season, so every window and list here is bounded by t
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from encore.columns import BOUGHT, CUSTOMER, CUSTOMER_SEASON, LABEL, SEASON, TENANT, TENANT_SEASON
+from encore.columns import BOUGHT, CUSTOMER_SEASON, CUSTOMER_SORT_KEY, LABEL, SEASON, TENANT, TENANT_SEASON
 from encore.functions.values import flag
 from encore.operators.joins import Dimension
 
 
 def by_season() -> WindowSpec:
     """A customer's seasons in order."""
-    return Window.partitionBy(*CUSTOMER).orderBy(SEASON)
+    return Window.partitionBy(*CUSTOMER_SORT_KEY).orderBy(SEASON)
 
 
 def seasons_so_far() -> WindowSpec:
@@ -34,19 +34,15 @@ def season_grid(rollup: DataFrame) -> DataFrame:
     """
     values = [name for name in rollup.columns if name not in CUSTOMER_SEASON]
     bought = F.map_from_entries(F.collect_list(F.struct(SEASON, F.struct(*values))))
-    buyers = rollup.groupBy(*CUSTOMER).agg(bought.alias("bought"))
+    buyers = rollup.groupBy(*CUSTOMER_SORT_KEY).agg(bought.alias("bought"))
     this_season = F.try_element_at("bought", SEASON)
     grid = Dimension(sold_seasons(rollup)).attach(buyers, [TENANT])
+    all_seasons = by_season().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return grid.select(
         *CUSTOMER_SEASON,
         *(this_season[name].alias(name) for name in values),
         flag(this_season.isNotNull()).alias(BOUGHT),
-    ).withColumns(
-        {
-            LABEL: F.lead(BOUGHT).over(by_season()),
-            "last_season": F.max(SEASON).over(by_season().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
+    ).withColumns({LABEL: F.lead(BOUGHT).over(by_season()), "last_season": F.max(SEASON).over(all_seasons)})
 
 
 def with_purchase_history(grid: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.columns import CUSTOMER, CUSTOMER_PERIOD, CUSTOMER_SEASON, INDEX, PANEL_KEY, PERIOD, SEASON, TENANT
+from encore.columns import CUSTOMER_PERIOD, CUSTOMER_SEASON, CUSTOMER_SORT_KEY, INDEX, PANEL_KEY, PERIOD, SEASON, TENANT
 from encore.functions.periods import Frequency
 from encore.functions.values import filled, flag
 from encore.operators.activity import in_periods
@@ -25,7 +25,7 @@ def by_customer(rows: DataFrame) -> DataFrame:
 
     The number of tasks is given because adaptive execution would size them by the rows before expansion.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *CUSTOMER)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *CUSTOMER_SORT_KEY)
 
 
 def place_in_seasons(totals: DataFrame, spans: Dimension) -> DataFrame:
@@ -58,8 +58,8 @@ def lay_out(
     steps = steps.withColumns({name: filled(F.col(name), quiet) for name, quiet in quiet_values.items()})
 
     # An opening has no index yet, so it sorts ahead of its season's activity.
-    season = Window.partitionBy(*CUSTOMER_SEASON).orderBy(INDEX)
-    lifetime = Window.partitionBy(*CUSTOMER).orderBy(SEASON, INDEX)
+    season = Window.partitionBy(*CUSTOMER_SORT_KEY, SEASON).orderBy(INDEX)
+    lifetime = Window.partitionBy(*CUSTOMER_SORT_KEY).orderBy(SEASON, INDEX)
     season_so_far, lifetime_so_far = (
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow) for order in (season, lifetime)
     )

@@ -22,6 +22,7 @@ from encore.operators.identities import resolve_identities
 from encore.operators.joins import Dimension
 from encore.operators.performances import product_performances
 from encore.operators.profiles import with_profiles
+from encore.parallel import side_by_side
 from encore.settings import Settings
 from encore.sources.extracts import Extracts
 from encore.sources.scratch import materialize
@@ -95,9 +96,9 @@ class FeaturePlan:
     @cached_property
     def season_rows(self) -> DataFrame:
         """The grid with its spans and all inputs that follow from purchases. Spark drops the ones left unused."""
-        rows = self.spans.attach(self.grid, TENANT_SEASON, "left")
-        rows = history.with_year_over_year(history.with_purchase_history(rows), self.settings.true_lead_delta)
-        return panel.with_purchase_period(rows, self.frequency)
+        grid, spans = side_by_side(self.extracts.spark, [lambda: self.grid, lambda: self.spans])
+        rows = history.with_year_over_year(history.with_purchase_history(grid), self.settings.true_lead_delta)
+        return panel.with_purchase_period(spans.attach(rows, TENANT_SEASON, "left"), self.frequency)
 
     @cached_property
     def scans(self) -> DataFrame:

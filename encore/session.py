@@ -1,13 +1,21 @@
 """Spark sessions and their settings."""
 
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-_CHANGING_SETTINGS = threading.RLock()
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression doubles the time it takes to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_lock = threading.Lock()
+_users: Counter[tuple[int, str]] = Counter()
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
@@ -18,13 +26,18 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
 
 @contextmanager
 def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of ``options`` that the session's owner has not set, and take them back afterwards."""
-    with _CHANGING_SETTINGS:
-        applied = [name for name in options if spark.conf.get(name, None) is None]
+    """Apply those of ``options`` that the session's owner has not set, until no thread needs them any more."""
+    with _lock:
+        applied = [name for name in options if _users[id(spark), name] or spark.conf.get(name, None) is None]
         for name in applied:
             spark.conf.set(name, options[name])
-        try:
-            yield
-        finally:
+            _users[id(spark), name] += 1
+    try:
+        yield
+    finally:
+        with _lock:
             for name in applied:
-                spark.conf.unset(name)
+                _users[id(spark), name] -= 1
+                if not _users[id(spark), name]:
+                    del _users[id(spark), name]
+                    spark.conf.unset(name)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from encore.columns import TENANT
 from encore.errors import MissingInputError
 from encore.operators.joins import join_lookup, stack
+from encore.session import session_defaults
 from encore.sources.files import Location
 from encore.sources.schemas import check_schema
 
@@ -18,6 +19,10 @@ _SCHEMA_FILE = "_schema.json"
 _RETIRED_FILE = "_RETIRED"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a task sorts all its rows by partition before writing them, which would spill the panel to disk.
+# With this it keeps a file open per partition, and sorts only if it meets more partitions than that.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class TenantTable:
     """A plain partitioned Parquet folder in which one tenant is written and read without touching the others.
@@ -69,7 +74,8 @@ class TenantTable:
         if self.exists():
             check_schema(f"rows for {self.folder}", rows.schema, self.schema())
         writer = rows.write.partitionBy(*self._partition_columns).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(str(self.folder), mode=mode)
+        with session_defaults(rows.sparkSession, _UNSORTED_WRITES):
+            writer.parquet(str(self.folder), mode=mode)
         (self.folder / _SCHEMA_FILE).create(rows.schema.json())
 
     def _partitions(self, tenants: Collection[str] | None = None) -> list[Location]:
