@@ -38,6 +38,11 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return filled(F.try_divide(part, whole), 0.0)
 
 
+def probability_bin(probability: Column, bins: int) -> Column:
+    """Which of ``bins`` equally wide bins, from 0, a probability falls in. Exactly 1 belongs to the last."""
+    return F.least(F.floor(probability * bins), F.lit(bins - 1)).cast("int")
+
+
 def draw(keys: Sequence[str], purpose: str, seed: int) -> Column:
     """A uniform number in [0, 1) that depends on the key values alone.
 

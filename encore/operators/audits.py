@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.columns import ACCOUNT, CATEGORY, CUSTOMER, IDENTITY, PERFORMANCE, PERIOD, SEASON, TENANT, TICKET
+from encore.columns import ACCOUNT, CATEGORY, CUSTOMER, IDENTITY, LOADED_AT, PERFORMANCE, PERIOD, SEASON, TENANT, TICKET
 from encore.functions.codes import is_engaged
 from encore.functions.periods import FREQUENCIES, Frequency
 from encore.functions.values import all_present, total
@@ -85,6 +85,24 @@ def _covered_periods(spans: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(facts: Mapping[str, DataFrame], frequency: Frequency) -> DataFrame:
+    """How many periods after their own each table's dated rows were loaded, and the share that had arrived by then.
+
+    A period is scored during the next one, so rows that are two or more periods late were missing from that score.
+    """
+
+    def delays(table: str, rows: DataFrame) -> DataFrame:
+        time = TIME_COLUMNS[table]
+        late = frequency.period_of(F.col(LOADED_AT)) - frequency.period_of(F.col(time))
+        dated = rows.where(all_present(time))
+        return dated.select(F.lit(table).alias("table_name"), TENANT, F.greatest(late, F.lit(0)).alias("periods_late"))
+
+    delayed = stack(delays(table, rows) for table, rows in facts.items())
+    source = Window.partitionBy("table_name", TENANT)
+    arrived = F.sum("row_count").over(source.orderBy("periods_late")) / F.sum("row_count").over(source)
+    return delayed.groupBy(*delayed.columns).agg(F.count("*").alias("row_count")).withColumn("share_arrived", arrived)
+
+
 def heavy_accounts(history: DataFrame, min_percent: float = 1) -> DataFrame:
     """The accounts that hold at least ``min_percent`` of their tenant's ticket history.
 

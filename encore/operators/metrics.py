@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.columns import IDENTITY, PROBABILITY, TARGET
-from encore.functions.values import ratio_or_zero
+from encore.functions.values import probability_bin, ratio_or_zero
 from encore.operators.ranking import running_totals
 
 METRICS = ("recall", "precision", "accuracy", "auc")
@@ -105,8 +105,7 @@ def probability_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
     """The mean probability beside the observed renewal rate, in equally wide bins of probability."""
-    score_bin = F.least(F.floor(F.col(PROBABILITY) * bins), F.lit(bins - 1)).cast("int")
-    return scored.groupBy(*by, score_bin.alias("score_bin")).agg(
+    return scored.groupBy(*by, probability_bin(F.col(PROBABILITY), bins).alias("score_bin")).agg(
         F.count("*").alias("subscribers"),
         F.count_if(_renewed()).alias("renewed"),
         F.avg(PROBABILITY).alias("mean_probability"),

@@ -77,8 +77,9 @@ def lay_out(
         .withColumnRenamed(INDEX, "_step")
     )
 
-    first, last = filled(F.col("_step"), 0), F.coalesce("_next_step", "period_count") - 1
-    periods = steps.where(~F.col("_next_step").eqNullSafe(0)).withColumn(INDEX, F.explode_outer(F.sequence(first, last)))
+    # An opening gives way if its season has activity in period 0.
+    indexes = F.sequence(filled(F.col("_step"), 0), F.coalesce("_next_step", "period_count") - 1)
+    periods = steps.where(~F.col("_next_step").eqNullSafe(0)).withColumn(INDEX, F.explode_outer(indexes))
     measures = _outside_active_periods(quiet_values, running)
     return periods.withColumns({**measures, **period_columns(frequency)}).drop("_season", "_step", "_next_step")
 

@@ -50,6 +50,23 @@ def renewal_by_attendance(grid: DataFrame, purchases: DataFrame, ticket_use: Dat
     return subscribers.groupBy(*TENANT_SEASON, "attendance_band").agg(*_renewal_counts())
 
 
+def renewal_by_price_change(grid: DataFrame) -> DataFrame:
+    """Renewal in finished seasons by how the customer's average ticket price had moved since the season before.
+
+    ``change_percent`` is the lower edge of a band ten points wide; the bands at -50 and 50 are open-ended. Customers
+    without a positive average price in both seasons are left out.
+    """
+    price, previous = F.col("average_ticket_price"), F.col("previous_price")
+    tenths = F.floor(10 * (price - previous) / previous)
+    band = (10 * F.greatest(F.least(tenths, F.lit(5)), F.lit(-5))).cast("int").alias("change_percent")
+    return (
+        grid.withColumn("previous_price", F.lag(price).over(by_season()))
+        .where(is_past_subscriber() & (price > 0) & (previous > 0))
+        .groupBy(TENANT, band)
+        .agg(*_renewal_counts())
+    )
+
+
 def cohort_retention(grid: DataFrame) -> DataFrame:
     """How many of those who first bought in ``cohort_season`` bought each later season, and how many never paused."""
     first_season = F.min(F.when(F.col(BOUGHT) == 1, F.col(SEASON))).over(seasons_so_far())

@@ -20,6 +20,7 @@ from encore.columns import (
     TARGET,
     TENANT,
 )
+from encore.functions.values import probability_bin
 from encore.operators.cohorts import is_current_subscriber, is_past_subscriber
 from encore.operators.joins import Dimension
 
@@ -95,3 +96,29 @@ def with_previous_score(history: DataFrame) -> DataFrame:
     """Add the score of the run before, within the same season. A customer has at most one row per run."""
     runs = Window.partitionBy(*CUSTOMER_SEASON, PRODUCT_LINE).orderBy("scoring_date")
     return history.withColumn("previous_score", F.lag(RISK_SCORE).over(runs))
+
+
+def run_drift(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Each run's size, failures and mean score, and how far its scores have shifted since the run before.
+
+    The shift is the population stability index over equally wide bins; above 0.25 is commonly read as large. Half a
+    score is added to every bin, so that an empty one does not make it infinite.
+    """
+    score = F.when(F.col(RISK_SCORE).between(0, 1), F.col(RISK_SCORE))
+    score_bin = F.when(score.isNotNull(), probability_bin(score, bins))
+    shares = ((F.count_if(score_bin == number) + 0.5) / (F.count(score) + bins / 2) for number in range(bins))
+    runs = (
+        scores.distinct()
+        .groupBy(TENANT, PRODUCT_LINE, "scoring_date")
+        .agg(
+            F.count(score).alias("scored"),
+            F.count_if(score.isNull()).alias("failed"),
+            F.avg(score).alias("mean_score"),
+            F.array(*shares).alias("shares"),
+        )
+    )
+    earlier = F.lag("shares").over(Window.partitionBy(TENANT, PRODUCT_LINE).orderBy("scoring_date"))
+    now, then = F.col("shares"), F.col("earlier_shares")
+    index = sum((now[number] - then[number]) * F.log(now[number] / then[number]) for number in range(bins))
+    compared = runs.withColumn("earlier_shares", earlier).withColumn("stability_index", index)
+    return compared.drop("shares", "earlier_shares")

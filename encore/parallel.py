@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENCY_SETTING = "spark.encore.concurrentJobs"
-DEFAULT_CONCURRENCY = 4
+DEFAULT_CONCURRENCY = 6
 
 # A model task holds its rows in memory, decoded, so it is sized in rows rather than in compressed bytes.
 MOST_TASK_ROWS = 500_000

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from encore.columns import TENANT, TICKET
 from encore.errors import MalformedFeedError
+from encore.functions.codes import is_subscription
+from encore.functions.values import filled
 from encore.operators.feed import PURCHASE_VALUES, parse_feed, winning_changes
 from encore.operators.joins import stack
 from encore.operators.tickets import admissions, subscriptions
@@ -39,6 +41,23 @@ def load_extracts(extracts: Extracts, workspace: Workspace) -> DataFrame:
     )
 
 
+class LoadedExtracts(Extracts):
+    """The feature job's inputs as ``load_extracts`` stored them, so that a run for one tenant reads only its files.
+
+    The ticket history holds only subscription rows and admissions. Tables that were not stored come from ``folder``.
+    """
+
+    def __init__(self, workspace: Workspace, folder: str, category_sheet: str | None = None):
+        super().__init__(workspace.spark, folder, category_sheet)
+        self._workspace = workspace
+
+    def _open(self, table: str) -> DataFrame:
+        if table == "ticket_history":
+            sales, scans = (self._workspace.extract(name).read() for name in _HISTORY_EXTRACTS)
+            return sales.unionByName(scans.where(~filled(is_subscription(), False)))
+        return self._workspace.extract(table).read() if table in _WHOLE_TABLES else super()._open(table)
+
+
 def validate_extracts(extracts: Extracts, workspace: Workspace) -> DataFrame:
     """Store each fact table's usable rows, and quarantine the rest. Returns the stored rows' count per verdict."""
 

@@ -6,6 +6,7 @@ from encore.functions.periods import WEEKLY
 from encore.operators import activity, audits
 from encore.queries.common import plan_of
 from encore.sources.extracts import Extracts
+from encore.sources.schemas import FACT_TABLES
 
 
 def _weekly(marks: DataFrame) -> DataFrame:
@@ -39,6 +40,12 @@ def lost_activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lost_activity(facts, plan.purchases, plan.spans.rows, plan.frequency)
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many weeks late facts reach the extracts, which tells how complete a week is when it is scored."""
+    extracts = Extracts(spark, data_dir)
+    return audits.arrival_delays({table: extracts[table] for table in FACT_TABLES}, WEEKLY)
+
+
 def approx_message_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different customers messages reached and engaged, per week, per year and overall."""
     return audits.message_reach(Extracts(spark, data_dir)["mobile_comms"])

@@ -22,7 +22,20 @@ from encore.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (jobs, ingest, tickets, seasons, activity, panel, training_data, modelling, evaluation, renewals, publishing, streams)
+_TOPICS = (
+    jobs,
+    ingest,
+    tickets,
+    seasons,
+    activity,
+    panel,
+    training_data,
+    modelling,
+    evaluation,
+    renewals,
+    publishing,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Query]:

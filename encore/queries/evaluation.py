@@ -6,6 +6,7 @@ from encore.columns import TENANT, TENANT_SEASON
 from encore.operators import metrics, scores
 from encore.queries.common import plan_of
 from encore.settings import Settings
+from encore.sources.extracts import Extracts
 from encore.sources.scratch import materialize
 from encore.sources.workspace import Workspace
 
@@ -49,3 +50,8 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_decile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lapsing subscribers that staff reach by working through the lowest scores first."""
     return metrics.decile_lift(score_outcomes(spark, data_dir), TENANT_SEASON)
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scoring run differs from the one before, which warns of trouble long before outcomes are known."""
+    return scores.run_drift(scores.as_scores(Extracts(spark, data_dir)["score_log"]))

@@ -51,6 +51,11 @@ def renewal_by_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.renewal_by_attendance(plan.grid, plan.purchases, ticket_use(plan.extracts["ticket_history"]))
 
 
+def renewal_by_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renewal rates by how much more or less per ticket subscribers paid than the season before."""
+    return retention.renewal_by_price_change(plan_of(spark, data_dir).grid)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's new subscribers, followed through the later seasons."""
     return retention.cohort_retention(plan_of(spark, data_dir).grid)

@@ -2,7 +2,7 @@
 WITH flagged AS (
     SELECT
         org_mnemonic, external_link_id, season, season_freq_index_calculation,
-        CASE WHEN date_purchased BETWEEN start_of_freq AND end_of_freq THEN 1 ELSE 0 END AS bought_next_season_this_week,
+        if(date_purchased BETWEEN start_of_freq AND end_of_freq, 1, 0) AS bought_next_season_this_week,
         CASE
             WHEN season_freq_index_calculation = 0 AND date_purchased <= current_season_start THEN 1
             ELSE bought_next_season_this_week

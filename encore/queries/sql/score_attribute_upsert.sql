@@ -10,6 +10,10 @@ SELECT
     org_mnemonic, external_link_id, attr_name,
     coalesce(probability, attr_value) AS attr_value,
     coalesce(scoring_date, stored.updated_at) AS updated_at,
-    CASE WHEN scoring_date IS NULL THEN 'kept' WHEN stored.updated_at IS NULL THEN 'inserted' ELSE 'updated' END AS action
+    CASE
+        WHEN scoring_date IS NULL THEN 'kept'
+        WHEN stored.updated_at IS NULL THEN 'inserted'
+        ELSE 'updated'
+    END AS action
 FROM profile_attributes AS stored
 FULL JOIN winners USING (org_mnemonic, external_link_id, attr_name)

@@ -106,6 +106,9 @@ SCHEMAS = {
     ),
 }
 
+# The tables of things that happened, which are loaded bit by bit.
+FACT_TABLES = tuple(table for table, schema in SCHEMAS.items() if "loaded_at" in schema.names)
+
 # The column that says when a table's rows happened, as opposed to when they were loaded.
 TIME_COLUMNS = {
     "performances": "start_datetime",

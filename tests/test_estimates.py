@@ -42,7 +42,8 @@ def test_message_reach_stays_close_for_many_customers(spark):
 def test_bin_edges_are_real_values_near_their_quantiles(spark, folder):
     sql = f"SELECT * FROM ({definition('feature_values')}) WHERE feature_set = 'train' AND amount IS NOT NULL"
     exact = run_sql(sql, folder).to_pandas().groupby([TENANT, "feature"]).amount
-    bins = training_data.approx_feature_bins(spark, folder).toPandas().sort_values("edge_index").groupby([TENANT, "feature"])
+    estimated = training_data.approx_feature_bins(spark, folder).toPandas()
+    bins = estimated.sort_values("edge_index").groupby([TENANT, "feature"])
     assert set(bins.groups) == set(exact.groups)
     for key, edges in bins:
         values, shares = np.sort(exact.get_group(key)), np.arange(1, 255) / 255

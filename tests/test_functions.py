@@ -33,8 +33,8 @@ def test_periods_agree_with_pandas(new_york, code):
     times = [*midnights, *(midnight - timedelta(microseconds=1) for midnight in midnights), at("2024-03-10T02:30")]
 
     def bounds(time):
-        period = frequency.period_of(time)
-        return F.array(frequency.start(period), frequency.end(period), frequency.start(frequency.first_period_from(time)))
+        period, first_whole = frequency.period_of(time), frequency.first_period_from(time)
+        return F.array(frequency.start(period), frequency.end(period), frequency.start(first_whole))
 
     for time, (start, end, first_whole) in zip(times, apply(new_york, bounds, "timestamp_ntz", times)):
         period = pd.Period(time, code)
@@ -51,7 +51,8 @@ def test_other_frequencies_are_rejected(code):
 def test_whole_days_round_down_across_clock_changes(new_york):
     show = at("2024-03-11T02:30")
     gaps = [timedelta(hours=hours, microseconds=tick) for hours in (-25, -24, -1, 0, 23, 24, 48) for tick in (-1, 0, 1)]
-    found = apply(new_york, lambda bought: whole_days(bought, timestamp(show)), "timestamp_ntz", [show - gap for gap in gaps])
+    purchases = [show - gap for gap in gaps]
+    found = apply(new_york, lambda bought: whole_days(bought, timestamp(show)), "timestamp_ntz", purchases)
     assert found == [gap.days for gap in gaps]
 
 
@@ -70,8 +71,10 @@ def test_adding_days_keeps_their_fraction(new_york):
         (event_id_text, "double", {math.inf: None, 2.0**63: None, -(2.0**63): str(-(2**63))}),
         (broad_category, "string", {"Movies": "Broadway", "Uncategorized": "Concert", "movies": "movies", None: None}),
         (parse_price, "string", {"-3.50": -3.5, "007": 7.0, "1e3": None, "1.": None, "NaN": None, "5\n": None}),
-        (parse_time, "string", {"2024-02-29": at("2024-02-29"), "2024-01-02T03:04:05.6": at("2024-01-02T03:04:05.600")}),
-        (parse_time, "string", dict.fromkeys(["2023-02-29", "0000-01-01", "2024", "2024-01-01 24:00:00", "2024-01-01Z"])),
+        (parse_time, "string", {"2024-02-29": at("2024-02-29")}),
+        (parse_time, "string", {"2024-01-02T03:04:05.6": at("2024-01-02T03:04:05.600")}),
+        (parse_time, "string", dict.fromkeys(["2023-02-29", "0000-01-01", "2024"])),
+        (parse_time, "string", dict.fromkeys(["2024-01-01 24:00:00", "2024-01-01Z"])),
         (lambda value: ~is_one_of(value, ["a"]), "string", {"a": False, "ab": True, None: True}),
         (lambda value: joined_key(value, F.lit("c")), "string", {"t": "t_c", None: None}),
     ],

@@ -1,6 +1,7 @@
 """Reading, validating and correcting raw data. The malformed values are made up for the tests."""
 
 import math
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +10,21 @@ import pytest
 
 from encore.errors import MalformedFeedError, MissingInputError, SchemaError
 from encore.operators.feed import parse_feed
-from encore.plans.ingest import load_extracts, load_feed, merge_feed, open_purchase_store, validate_extracts
+from encore.plans.features import FeaturePlan
+from encore.plans.ingest import (
+    LoadedExtracts,
+    load_extracts,
+    load_feed,
+    merge_feed,
+    open_purchase_store,
+    validate_extracts,
+)
 from encore.plans.refresh import loaded_through, refresh_weekly_activity
+from encore.settings import Settings
 from encore.sources.extracts import Extracts
 from encore.sources.schemas import SCHEMAS
 from encore.sources.tables import TenantTable
-from tests.compare import rows_of
+from tests.compare import assert_same_table, physical_plan, rows_of
 from tests.venues import TENANT, at, records, table_of, write_extracts
 
 
@@ -42,8 +52,9 @@ def test_extracts_read_nan_as_null_and_can_be_limited_to_tenants(spark, tmp_path
 
 def test_a_hand_kept_sheet_may_have_other_columns_in_any_order(spark, tmp_path):
     sheet = tmp_path / "sheet.csv"
-    sheet.write_bytes('﻿updated_event_category,note,NEW event_id\r\n" Gala, ""é""",x,101.0\r\n,,\r\n'.encode())
-    assert rows_of(Extracts(spark, str(tmp_path), str(sheet))["event_categories"]) == [(None, None), (101, ' Gala, "é"')]
+    sheet.write_bytes('updated_event_category,note,NEW event_id\r\n" Gala, ""é""",x,7.0\r\n,,\r\n'.encode("utf-8-sig"))
+    categories = Extracts(spark, str(tmp_path), str(sheet))["event_categories"]
+    assert rows_of(categories) == [(None, None), (7, ' Gala, "é"')]
 
 
 def test_a_sheet_without_its_id_column_or_with_a_word_for_an_id_fails(spark, tmp_path):
@@ -62,6 +73,15 @@ def test_loading_extracts_again_adds_no_rows(spark, odd_dir, workspace):
     assert Path(f"{workspace.root}/extracts/admissions/org_mnemonic=OPAL").is_dir()
 
 
+def test_loaded_extracts_give_a_tenant_the_same_features_from_its_own_files(spark, odd_dir, workspace):
+    load_extracts(Extracts(spark, odd_dir), workspace)
+    sources = LoadedExtracts(workspace, odd_dir), Extracts(spark, odd_dir)
+    loaded, raw = (FeaturePlan(extracts, Settings(tenants=("007",))) for extracts in sources)
+    assert_same_table(loaded.feature_sets(), raw.feature_sets())
+    assert_same_table(loaded.scans, raw.scans)
+    assert re.search(r"PartitionFilters: \[[^]]*007", physical_plan(loaded.extracts["donor"]))
+
+
 def test_validation_keeps_the_first_delivery_and_quarantines_every_other_row(spark, tmp_path, workspace):
     day, early, late = at("2024-05-01"), at("2024-05-02"), at("2024-06-01")
     gifts = records(
@@ -88,7 +108,8 @@ def test_rejected_feed_rows_are_quarantined_once_with_their_raw_text(spark, work
 
     load_feed(feed.where("feed_id < 3"), workspace, strict=True)
     load_feed(feed, workspace)
-    assert rows_of(workspace.quarantine("purchase_feed").read(), "feed_id", "price", "transaction_datetime", "verdict") == [
+    quarantined = workspace.quarantine("purchase_feed").read()
+    assert rows_of(quarantined, "feed_id", "price", "transaction_datetime", "verdict") == [
         (2, " TBD", None, "bad_price"),
         (3, "1", "soon", "no_ticket"),
     ]
@@ -96,7 +117,8 @@ def test_rejected_feed_rows_are_quarantined_once_with_their_raw_text(spark, work
 
 def test_feed_deliveries_may_be_merged_twice_and_out_of_order(spark, tmp_path, workspace):
     purchases = records("ticket_id price", ("t", 10.0), ("t", -10.0), ("u", 4.0), (None, 1.0))
-    open_purchase_store(workspace, Extracts(spark, write_extracts(tmp_path, ticket_purchaser=purchases))["ticket_purchaser"])
+    extracts = Extracts(spark, write_extracts(tmp_path, ticket_purchaser=purchases))
+    open_purchase_store(workspace, extracts["ticket_purchaser"])
     newer, older = feed_of(spark, (5, "t", "12", None), (6, "t", "TBD", None)), feed_of(spark, (4, "t", "11", None))
     for delivery in (newer, newer, older):
         merged = merge_feed(parse_feed(delivery), workspace)

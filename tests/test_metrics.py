@@ -19,7 +19,8 @@ def scored(spark, **groups):
 def test_auc_equals_the_share_of_pairs_won(spark):
     draws = random.Random(0)
     cases = [(chance, int(draws.random() < chance)) for chance in (round(draws.random(), 1) for _ in range(200))]
-    wins = [(high > low) + (high == low) / 2 for high, renewed in cases if renewed for low, stayed in cases if not stayed]
+    lapsers, renewers = ([chance for chance, target in cases if target == outcome] for outcome in (0, 1))
+    wins = [(renewer > lapser) + (renewer == lapser) / 2 for renewer in renewers for lapser in lapsers]
     found = metrics.probability_auc(scored(spark, mixed=cases, one_class=[(0.2, 1)], tied=[(0.5, 0), (0.5, 1)]), BY)
     assert rows_of(found, "group", "auc", "brier") == [
         ("mixed", pytest.approx(mean(wins)), pytest.approx(mean((chance - target) ** 2 for chance, target in cases))),

@@ -16,6 +16,7 @@ from encore.model.boosting import early_stop, fit_model, loss_curve, merge_alike
 from encore.model.encoding import MISSING, DesignEncoder
 from encore.model.holdout import Holdout
 from encore.model.projection import principal_components
+from encore.model.reasons import low_score_reasons
 from encore.model.renewal_model import RenewalModel
 from encore.model.tree_paths import swapped_margins, trees_of
 from encore.model.tuning import candidate_settings, cross_validate
@@ -66,6 +67,14 @@ def matrix(rows, encoder) -> np.ndarray:
     return np.array([row[0] for row in rows.orderBy(*PANEL_KEY).select(encoder.values()).collect()])
 
 
+def chances(spark, model, vectors: np.ndarray) -> np.ndarray:
+    """Spark's own predictions for encoded rows, which lie along the last axis."""
+    table = pd.DataFrame(vectors.reshape(-1, vectors.shape[-1])).add_prefix("x")
+    plain = RenewalModel(DesignEncoder(numbers=list(table)), model.trees)
+    scored = plain.predict(materialize(spark.createDataFrame(pa.Table.from_pandas(table.reset_index())), "vectors"))
+    return scored.orderBy("index").select("probability").toArrow()[0].to_numpy().reshape(vectors.shape[:-1])
+
+
 def test_encoding_has_no_baseline_column_and_keeps_missing_apart_from_zero(spark):
     encoder = DesignEncoder({"gender": ["f", "M", ""]}, numbers=["gift"])
     rows = spark.createDataFrame([(None, ""), (0, "M"), (5, "f"), (5, "unseen")], "gift int, gender string")
@@ -169,12 +178,9 @@ def test_following_detours_equals_predicting_every_swapped_row(spark, model, hol
     donors = np.stack([np.random.default_rng(seed).permutation(len(inputs)) for seed in range(2)])
     margin, swapped = swapped_margins(trees_of(model.trees), inputs, donors)
 
-    width = inputs.shape[1]
-    variants = np.where(np.eye(width, dtype=bool), inputs[donors][:, :, None, :], inputs[None, :, None, :])
-    table = pd.DataFrame(np.vstack([inputs, variants.reshape(-1, width)])).add_prefix("x")
-    plain = RenewalModel(DesignEncoder(numbers=list(table)), model.trees)
-    expected = plain.predict(spark.createDataFrame(pa.Table.from_pandas(table))).toPandas().probability
-    np.testing.assert_allclose(1 / (1 + np.exp(-2 * np.append(margin, swapped))), expected)
+    variants = np.where(np.eye(inputs.shape[1], dtype=bool), inputs[donors][:, :, None, :], inputs[None, :, None, :])
+    np.testing.assert_allclose(1 / (1 + np.exp(-2 * margin)), chances(spark, model, inputs))
+    np.testing.assert_allclose(1 / (1 + np.exp(-2 * swapped)), chances(spark, model, variants))
 
 
 def test_planted_features_matter_most_and_a_constant_not_at_all(repeats, model, holdout):
@@ -188,16 +194,12 @@ def test_planted_features_matter_most_and_a_constant_not_at_all(repeats, model,
 
 
 def test_importances_agree_with_shuffling_whole_columns(spark, repeats, model, holdout):
-    inputs = pd.DataFrame(matrix(holdout.test_rows, model.encoder)).add_prefix("x")
-    labels = holdout.test_rows.orderBy(*PANEL_KEY).toPandas()[LABEL]
-    shuffled = pd.concat(
-        inputs.assign(**{column: np.random.default_rng(seed).permutation(inputs[column])}, feature=name, target=labels)
-        for column, name in zip(inputs, model.encoder.feature_names())
-        for seed in range(5)
-    )
-    plain = RenewalModel(DesignEncoder(numbers=list(inputs)), model.trees)
-    scored = plain.predict(materialize(spark.createDataFrame(pa.Table.from_pandas(shuffled)), "shuffled"))
-    expected = dict(rows_of(classification_metrics(scored, ["feature"]), "feature", "precision"))
+    inputs = matrix(holdout.test_rows, model.encoder)
+    renewed = holdout.test_rows.orderBy(*PANEL_KEY).select(LABEL).toPandas().to_numpy()
+    shuffles = np.stack([np.random.default_rng(seed).permutation(inputs) for seed in range(5)])
+    variants = np.where(np.eye(inputs.shape[1], dtype=bool), shuffles[:, :, None, :], inputs[None, :, None, :])
+    called = chances(spark, model, variants) > 0.5
+    expected = dict(zip(model.encoder.feature_names(), (called * renewed).sum(axis=(0, 1)) / called.sum(axis=(0, 1))))
     assert dict(rows_of(repeats.groupBy("feature").avg("shuffled_precision"))) == pytest.approx(expected, abs=0.005)
 
 
@@ -207,7 +209,8 @@ def test_importances_do_not_depend_on_how_the_rows_are_laid_out(repeats, model,
 
 def test_features_are_ranked_by_the_size_of_their_mean_then_by_name(spark):
     values = {"b": [0.5, 0.25, 0.0, 0.125, 0.375], "a": [-0.25] * 5, "even": [0.5, -0.5, 0.0, 0.0, 0.0], "z": [0.0] * 5}
-    repeats = spark.createDataFrame([(name, x) for name in values for x in values[name]], "feature string, importance double")
+    rows = [(name, value) for name in values for value in values[name]]
+    repeats = spark.createDataFrame(rows, "feature string, importance double")
     assert rows_of(importance.importance_ranking(repeats)) == [("a", -0.25, 0.25, 1), ("b", 0.25, 0.25, 2)]
     assert rows_of(importance.top_importances(repeats, 3))[1:] == [
         (2, "b", 0.25, 0, 0.125, 0.25, 0.375, 0.5),
@@ -215,6 +218,20 @@ def test_features_are_ranked_by_the_size_of_their_mean_then_by_name(spark):
     ]
 
 
+def test_reasons_are_the_inputs_whose_typical_value_would_raise_the_score_most(spark, model, holdout):
+    rows = holdout.test_rows.where(f"{INDEX} = 3 AND int({IDENTITY}) < 41")
+    names, inputs = model.encoder.feature_names(), matrix(rows, model.encoder)
+    variants = np.where(np.eye(len(names) + 1, len(names), dtype=bool), np.median(inputs, axis=0), inputs[:, None, :])
+
+    expected = []
+    for (customer,), (*changed, own) in zip(rows_of(rows, IDENTITY), chances(spark, model, variants)):
+        gains = sorted((round(own - chance, 12), name) for name, chance in zip(names, changed) if chance > own)
+        expected += [(customer, rank, name, pytest.approx(-loss)) for rank, (loss, name) in enumerate(gains[:2], 1)]
+    found = low_score_reasons(model, rows, reasons=2)
+    assert expected and rows_of(found, IDENTITY, "reason_rank", "feature", "probability_lost") == expected
+    assert low_score_reasons(model, rows.limit(0)).isEmpty()
+
+
 def test_projection_equals_a_numpy_decomposition_of_the_fit_rows(holdout):
     fit, test = (matrix(rows, holdout.encoder) for rows in (holdout.fit_rows, holdout.test_rows))
     fit[fit == MISSING] = test[test == MISSING] = 0.65

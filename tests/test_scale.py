@@ -31,7 +31,8 @@ def cluster(spark):
 def lopsided(session):
     """Rows of which four in five have the key 0."""
     key = F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id"))
-    return session.range(ROWS, numPartitions=8).select("id", key.alias("key"), F.md5(F.col("id").cast("string")).alias("text"))
+    text = F.md5(F.col("id").cast("string"))
+    return session.range(ROWS, numPartitions=8).select("id", key.alias("key"), text.alias("text"))
 
 
 def largest_task_share(frame):

@@ -46,13 +46,27 @@ def test_a_finished_run_repeats_nothing(run):
     assert run.execute(*STAGES) == []
 
 
+def test_a_restart_goes_back_to_the_first_stage_whose_settings_changed(spark, data_dir, workspace, monkeypatch):
+    monkeypatch.setattr(Run, "_execute", lambda self, stage: None)
+
+    def restart(**changes):
+        return Run(Extracts(spark, data_dir), workspace, replace(SETTINGS, **changes), "autumn").execute(*STAGES)
+
+    assert restart() == restart(product_line="Concert") == list(STAGES)
+    assert restart() == []
+    assert restart(trials=2) == ["train", "score", "update_db"]
+    assert restart(frequency="M") == restart() == list(STAGES)
+
+
 def test_unknown_stages_are_rejected_before_any_work(spark, data_dir, workspace):
     with pytest.raises(ValueError, match="unknown stage 'deploy'"):
         Run(Extracts(spark, data_dir), workspace).execute("features", "deploy")
     assert not workspace.root.exists()
 
 
-@pytest.mark.parametrize("stage, hint", [("train", "features stage"), ("score", "features stage"), ("update_db", "published")])
+@pytest.mark.parametrize(
+    "stage, hint", [("train", "features stage"), ("score", "features stage"), ("update_db", "published")]
+)
 def test_a_stage_says_which_input_it_lacks(spark, data_dir, workspace, stage, hint):
     with pytest.raises(MissingInputError, match=hint):
         Run(Extracts(spark, data_dir), workspace, SETTINGS).execute(stage)

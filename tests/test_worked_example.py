@@ -60,8 +60,16 @@ def extracts(spark, tmp_path_factory):
         {"event_id": event, "new_event_id": float(event), "start_datetime": at(start), "updated_event_category": kind}
         for event, (start, kind) in SHOWS.items()
     ]
-    tables = {"performances": shows, "event_categories": shows, "ticket_purchaser": PURCHASES, "ticket_history": PURCHASES}
-    return Extracts(spark, write_extracts(tmp_path_factory.mktemp("hall"), **tables, donor=GIFTS, mobile_comms=MESSAGES))
+    folder = write_extracts(
+        tmp_path_factory.mktemp("hall"),
+        performances=shows,
+        event_categories=shows,
+        ticket_purchaser=PURCHASES,
+        ticket_history=PURCHASES,
+        donor=GIFTS,
+        mobile_comms=MESSAGES,
+    )
+    return Extracts(spark, folder)
 
 
 @pytest.fixture(scope="module")
@@ -138,7 +146,8 @@ def test_message_totals_are_missing_in_quiet_weeks_and_then_resume(panel):
 
 def test_a_purchase_between_the_first_show_and_the_first_week_has_no_period(panel):
     flagged = panel.where(f"freq_of_purchase = 1 AND {IDENTITY} <> 'A'")
-    assert rows_of(flagged, IDENTITY, SEASON, INDEX, "rolling_mean_freq_of_purchase") == [("B", 2021, 0, 0), ("B", 2023, 2, 1)]
+    timing = rows_of(flagged, IDENTITY, SEASON, INDEX, "rolling_mean_freq_of_purchase")
+    assert timing == [("B", 2021, 0, 0), ("B", 2023, 2, 1)]
 
 
 def test_the_current_season_is_trained_on_only_for_those_who_renewed(panel):

@@ -43,10 +43,10 @@ def records(columns: str, *rows: tuple) -> list[dict]:
 # Each tenant's first performance of each season. They include a start on a week boundary, a season too short for
 # any whole week, a skipped year, a single season, and tenant names that are awkward as folder names.
 _ODD_SEASONS = {
-    "OPAL": ["2020-06-03T19:30", "2021-06-07", "2022-12-29T20:00", "2023-01-03T20:00", "2024-06-01", "2025-06-04", "2026-06-01"],
-    "007": ["2019-03-01T19:00", "2020-02-29T23:59:59.999999", "2022-03-13T02:30", "2024-01-01", "2025-12-31T12:00", "2026-01-02"],
-    "a/b=c% *é}": ["2023-10-01", "2024-10-01", "2025-10-08", "2026-09-30"],
-    "": ["2025-05-05T10:00"],
+    "OPAL": "2020-06-03T19:30 2021-06-07 2022-12-29T20:00 2023-01-03T20:00 2024-06-01 2025-06-04 2026-06-01",
+    "007": "2019-03-01T19:00 2020-02-29T23:59:59.999999 2022-03-13T02:30 2024-01-01 2025-12-31T12:00 2026-01-02",
+    "a/b=c% *é}": "2023-10-01 2024-10-01 2025-10-08 2026-09-30",
+    "": "2025-05-05T10:00",
 }
 _AMOUNTS = [None, math.nan, 0.0, -20.5, 12.25, 12.25, 47.5, 310.0]
 _NOT_IN_CALENDAR, _NOT_SOLD = ("OPAL", 2021), ("007", 2020)
@@ -57,7 +57,7 @@ class _OddVenues:
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
-        self.people = ["", " ", "Zoë", "😀", "￿", *(f"p{number}" for number in range(14))]
+        self.people = ["", " ", "Zoë", "😀", "\uffff", *(f"p{number}" for number in range(14))]
         self.accounts = ["", "a_b", *(f"c{number}" for number in range(16))]
         self.tables = {name: [] for name in SCHEMAS}
 
@@ -82,7 +82,8 @@ class _OddVenues:
             begins = None if number == 6 else start + timedelta(hours=number)
             self.add("performances", False, org_mnemonic=tenant, event_id=event, start_datetime=begins)
         for number in range(45):
-            self.add_ticket(tenant, start, f"{start.year}_{number}", self.pick([*events, *events[:2] * 3, "0", "?"], 0.03))
+            event = self.pick([*events, *events[:2] * 3, "0", "?"], 0.03)
+            self.add_ticket(tenant, start, f"{start.year}_{number}", event)
         for _ in range(40):
             self.add_activity(tenant, start)
         for line in ("Broadway", "broadway", "Concert"):
@@ -94,7 +95,8 @@ class _OddVenues:
         common = {"org_mnemonic": tenant, "ticket_id": ticket}
         for _ in range(self.pick([0, 1, 1, 1, 2]) if (tenant, start.year) != _NOT_SOLD else 0):
             buyer, price, time = self.pick(self.people, 0.05), self.pick(_AMOUNTS), self.moment(start, 0.15)
-            self.add("ticket_purchaser", **common, event_id=event, external_link_id=buyer, price=price, transaction_datetime=time)
+            sale = {"event_id": event, "external_link_id": buyer, "price": price, "transaction_datetime": time}
+            self.add("ticket_purchaser", **common, **sale)
         for _ in range(self.pick([0, 2, 3, 4])):
             self.add(
                 "ticket_history",
@@ -111,7 +113,8 @@ class _OddVenues:
     def add_feed_row(self, **row) -> None:
         prices = ["12", " -3.50 ", "007", "", " ", "1.", ".5", "+1", "1e3", "NaN", "4,5", "١٢", "5\n", "\t5"]
         times = ["2024-02-29", "2024-02-29T23:59:59.123456", " 2024-03-10 02:30:00.5 ", "0001-01-01", "1582-10-10", ""]
-        bad_times = ["2023-02-29", "0000-01-01", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-1-1", "2024-01-01\n"]
+        bad_times = ["2023-02-29", "0000-01-01", "2024-01-01 24:00:00", "2024-01-01 23:59:60"]
+        bad_times += ["2024-1-1", "2024-01-01\n"]
         self.add(
             "purchase_feed",
             False,
@@ -137,8 +140,8 @@ class _OddVenues:
     def add_run(self, tenant: str, line: str, day: datetime) -> None:
         run = {"org_mnemonic": tenant, "product_line": line, "season": day.year, "scoring_date": day}
         for person in self.random.sample(self.people, 12):
-            probability = self.pick([math.nan, -1.0, 1.5, 0.0, 0.3, 0.5, 0.5, 0.7, 0.9, 1.0, self.random.random()], 0.05)
-            self.add("score_log", **run, external_link_id=person, probability=probability)
+            guesses = [math.nan, -1.0, 1.5, 0.0, 0.3, 0.5, 0.5, 0.7, 0.9, 1.0, self.random.random()]
+            self.add("score_log", **run, external_link_id=person, probability=self.pick(guesses, 0.05))
 
     def add_customer(self, **who) -> None:
         self.add(
@@ -147,7 +150,7 @@ class _OddVenues:
             **who,
             **{name: self.pick([True, False], 0.2) for name in (*VALIDITY_FLAGS, "is_parent")},
             gender=self.pick(["F", "f", "M", "", "Unknown"], 0.2),
-            marital_status=self.pick(["Married", "Married ", "Séparé", "😀", "￿"], 0.2),
+            marital_status=self.pick(["Married", "Married ", "Séparé", "😀", "\uffff"], 0.2),
             birth_date=self.pick([date(1900, 1, 1)], 0.5),
             distance_to_venue_miles=self.pick(_AMOUNTS),
             household_size=self.pick([1, 99], 0.2),
@@ -165,7 +168,8 @@ class _OddVenues:
         for number, category in sheet:
             self.add("event_categories", new_event_id=number, updated_event_category=category)
         for _ in range(22):
-            self.add("identity_map", customer_id=self.pick(self.accounts, 0.1), external_link_id=self.pick(self.people, 0.1))
+            account, person = self.pick(self.accounts, 0.1), self.pick(self.people, 0.1)
+            self.add("identity_map", customer_id=account, external_link_id=person)
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -176,7 +180,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     for _ in range(10):
         venues.add_activity("NO SHOWS", at("2024-05-05"))
     for tenant, starts in _ODD_SEASONS.items():
-        for start in starts:
+        for start in starts.split():
             venues.add_season(tenant, at(start))
         for person in venues.random.sample(venues.people, 15):
             venues.add_customer(org_mnemonic=tenant, external_link_id=person)
