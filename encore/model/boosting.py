@@ -147,20 +147,18 @@ def _grow_until_stale(
 ) -> tuple[GBTClassificationModel, list[float]]:
     """Enough trees to see patience run out, or else the most allowed, and the validation loss after each.
 
-    A fit cannot be continued, so its length is guessed: few customers, large steps and deep trees overfit soon. A guess
-    that falls short is doubled, which costs time but does not change the result. Large tenants start at the maximum.
+    A fit cannot be continued. Few customers, large steps and deep trees overfit soon, so where that promises to save
+    half of the trees a short fit is tried first. If it falls short, that costs time but does not change the result.
     """
     examples, held_back = _examples(learning, encoder, boosting), encoder.transform(validation.weighted())
     pace = boosting.learning_rate * boosting.max_depth**2
-    length = 2 * boosting.patience + math.ceil(0.6 * math.sqrt(learning.customers) / pace)
-    while True:
-        if length > 0.75 * boosting.max_trees:
-            length = boosting.max_trees
+    guess = 2 * boosting.patience + math.ceil(0.55 * math.sqrt(learning.customers) / pace)
+    for length in (guess, boosting.max_trees) if 2 * guess <= boosting.max_trees else (boosting.max_trees,):
         trees = _classifier(boosting, learning, length).fit(examples)
         losses = _losses(trees, held_back)
-        if length == boosting.max_trees or early_stop(losses, boosting.patience)[1]:
-            return trees, losses
-        length *= 2
+        if early_stop(losses, boosting.patience)[1]:
+            break
+    return trees, losses
 
 
 def _losses(trees: GBTClassificationModel, weighted: DataFrame) -> list[float]:

@@ -20,7 +20,7 @@ from encore.parallel import side_by_side
 from encore.settings import Boosting
 
 _DEPTHS = (2, 3, 4, 5, 6)
-_LEARNING_RATES = (0.3, 0.2, 0.1, 0.05)
+_LEARNING_RATES = (0.4, 0.2, 0.1, 0.05)
 
 
 def candidate_settings(trials: int, base: Boosting = Boosting()) -> list[Boosting]:

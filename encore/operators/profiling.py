@@ -4,19 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import CATEGORY_INPUTS, FEATURE_SET, LABEL, NUMERIC_INPUTS, TENANT
+from encore.functions.values import all_present
 from encore.operators.cohorts import SCORE, TRAIN
 from encore.operators.joins import Dimension
+from encore.operators.ranking import running_totals
 from encore.sources.scratch import materialize
 
-# Quantile sketches place an edge within 1/2000 of its rank, an eighth of one of 255 bins.
-_SKETCH_ACCURACY = 2000
-
 
 def numeric_inputs() -> Column:
     """All numeric model inputs of a row as one array, ordered by name."""
     return F.array(*NUMERIC_INPUTS).alias("numeric_inputs")
 
 
+def _input_values(rows: DataFrame, *keep: str) -> DataFrame:
+    return rows.select(*keep, F.posexplode(numeric_inputs()).alias("position", "value"))
+
+
 def _feature_at(position: str) -> Column:
     return F.get(F.lit(list(NUMERIC_INPUTS)), position).alias("feature")
 
@@ -24,7 +27,7 @@ def _feature_at(position: str) -> Column:
 def feature_statistics(sets: DataFrame) -> DataFrame:
     """Missing values, moments, range and class means of every numeric input, per tenant and feature set."""
     value, renewed = F.col("value"), F.col(LABEL) == 1
-    values = sets.select(TENANT, FEATURE_SET, LABEL, F.posexplode(numeric_inputs()).alias("position", "value"))
+    values = _input_values(sets, TENANT, FEATURE_SET, LABEL)
     statistics = values.groupBy(TENANT, FEATURE_SET, "position").agg(
         F.count("*").alias("n_rows"),
         F.count_if(value.isNull()).alias("n_missing"),
@@ -52,21 +55,19 @@ def category_drift(sets: DataFrame) -> DataFrame:
 
 
 def feature_bins(rows: DataFrame, bins: int = 255) -> DataFrame:
-    """The inner edges of equally filled bins of every numeric input, per tenant, from one pass of sketches."""
-    shares = F.lit([edge / bins for edge in range(1, bins)])
-    summaries = (
-        F.struct(
-            F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), shares, _SKETCH_ACCURACY).alias("edges"),
-        )
-        for name in NUMERIC_INPUTS
-    )
-    return (
-        rows.groupBy(TENANT)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(TENANT, F.posexplode("summaries").alias("position", "summary"))
-        .select("*", F.posexplode("summary.edges").alias("edge", "edge_value"))
-        .select(
-            TENANT, _feature_at("position"), (F.col("edge") + 1).alias("edge_index"), "summary.n_values", "edge_value"
-        )
+    """The inner edges of equally filled bins of every numeric input, per tenant.
+
+    Edge k is the least value at or below which k / ``bins`` of the values lie. Inputs repeat for dozens of periods,
+    so counting distinct values is as cheap as sketching them, and no task has to merge a whole tenant's sketches.
+    """
+    counts = _input_values(rows, TENANT).where(all_present("value")).groupBy(TENANT, "position", "value").count()
+    ranked = running_totals(counts, [TENANT, "position"], [F.col("value")], {"up_to": F.col("count")})
+    first = F.expr(f"int((up_to - `count`) * {bins} div up_to_overall) + 1")
+    last = F.expr(f"int(least(up_to * {bins} div up_to_overall, {bins - 1}))")
+    return ranked.where(first <= last).select(
+        TENANT,
+        _feature_at("position"),
+        F.explode(F.sequence(first, last)).alias("edge_index"),
+        F.col("up_to_overall").alias("n_values"),
+        F.col("value").alias("edge_value"),
     )

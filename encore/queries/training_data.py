@@ -54,5 +54,5 @@ def category_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated edges of 255 equally filled bins of every numeric input in the training set."""
+    """The edges of 255 equally filled bins of every numeric input in the training set."""
     return profiling.feature_bins(plan_of(spark, data_dir).panel().where(is_training_row()))
