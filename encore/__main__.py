@@ -38,7 +38,7 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--recode-categories", action="store_true", help="count e.g. Musicals as Broadway")
     run.add_argument("--true-lead-delta", action="store_true", help="use the real yearly change in lead time")
     run.add_argument("--save-full-model", action="store_true", help="score with the model of all seasons")
-    run.add_argument("--diagnostics", action="store_true", help="also store top features and a 2-D projection")
+    run.add_argument("--diagnostics", action="store_true", help="also store curves, top features and a projection")
     run.add_argument("--trials", type=int, default=Settings.trials, help="boosting settings to cross-validate")
     run.add_argument("--tuning-timeout", type=float, help="seconds after which no further trial starts")
 

@@ -100,6 +100,11 @@ class FeaturePlan:
         rows = history.with_year_over_year(history.with_purchase_history(grid), self.settings.true_lead_delta)
         return panel.with_purchase_period(spans.attach(rows, TENANT_SEASON, "left"), self.frequency)
 
+    @cached_property
+    def profiled_rows(self) -> DataFrame:
+        """The season rows with the inputs from the customer's profile."""
+        return with_profiles(self.season_rows, self.extracts["customer_profiles"])
+
     @cached_property
     def scans(self) -> DataFrame:
         """Admissions with a subscription ticket of any product line, per identity of the account."""
@@ -118,9 +123,10 @@ class FeaturePlan:
 
     def panel(self, *, with_activity: bool = True, with_profile: bool = True) -> DataFrame:
         """One row per subscriber, sold season and period. Leaving out a group of inputs spares reading its tables."""
-        rows = self.season_rows
-        if with_profile:
-            rows = with_profiles(rows, self.extracts["customer_profiles"])
+        return self.expand(self.profiled_rows if with_profile else self.season_rows, with_activity=with_activity)
+
+    def expand(self, rows: DataFrame, *, with_activity: bool = True) -> DataFrame:
+        """The panel of some season rows. A column that is fixed within a season is cheapest to add before this."""
         if with_activity:
             active = panel.place_in_seasons(self.activity, self.spans)
             periods = panel.lay_out(rows, active, self.frequency, activity.QUIET_VALUES, running=ACTIVITY_INPUTS)

@@ -19,10 +19,11 @@ from encore.model.splits import FIT, TEST
 from encore.model.tuning import candidate_settings, cross_validate
 from encore.operators.cohorts import TRAIN
 from encore.operators.joins import stack
-from encore.operators.metrics import classification_metrics, metric_rows, probability_auc
+from encore.operators.metrics import classification_metrics, metric_rows, probability_auc, roc_curves, threshold_report
 from encore.parallel import side_by_side
 from encore.plans.features import stored_set, stored_tenants
 from encore.settings import Boosting, Settings
+from encore.sources.scratch import materialize
 from encore.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -51,8 +52,7 @@ class Trainer:
 
         reports = [partial(self.store_metrics, full, held_out), partial(self.store_importances, held_out)]
         if self.settings.diagnostics:
-            reports.append(lambda: self._store("top_importances", top_importances(self.test_importances(held_out))))
-            reports.append(lambda: self._store("projection", self.projection()))
+            reports.append(partial(self.store_diagnostics, held_out))
         side_by_side(self.workspace.spark, reports)
         (full if self.settings.save_full_model else held_out).save(self.model_folder)
 
@@ -86,6 +86,15 @@ class Trainer:
         repeats = permutation_importance(model, self.holdout.rows, seed=self.settings.boosting.seed)
         return self._store("importances", importance_ranking(repeats))
 
+    def store_diagnostics(self, model: RenewalModel) -> None:
+        """Store the tables behind the usual plots of a model, all but the projection for the test season."""
+        scored = materialize(model.predict(self.holdout.test_rows).select(TENANT, PROBABILITY, TARGET), "tested")
+        self._store("probability_auc", probability_auc(scored, [TENANT]))
+        self._store("roc_curves", roc_curves(scored, [TENANT]))
+        self._store("thresholds", threshold_report(scored, [TENANT]))
+        self._store("top_importances", top_importances(self.test_importances(model)))
+        self._store("projection", self.projection())
+
     def test_importances(self, model: RenewalModel) -> DataFrame:
         """Every repeat of the permutation importances on the test season."""
         return permutation_importance(model, self.holdout.test_rows, seed=self.settings.boosting.seed)

@@ -38,7 +38,8 @@ def importance_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature sets as numbers, with each category's dummies fixed by the tenant's training set."""
     plan = plan_of(spark, data_dir)
-    encoded = with_dummies(plan.feature_sets(), plan.panel(with_activity=False).where(is_training_row()))
+    training_set = plan.panel(with_activity=False).where(is_training_row())
+    encoded = feature_sets(plan.expand(with_dummies(plan.profiled_rows, training_set)))
     dummies = (f"{name}_dummies" for name in CATEGORY_INPUTS)
     return encoded.select(FEATURE_SET, *PANEL_KEY, F.col(LABEL).alias(TARGET), profiling.numeric_inputs(), *dummies)
 

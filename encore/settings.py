@@ -49,7 +49,7 @@ class Settings:
         recode_categories: Count fine categories, such as 'Musicals', toward their product line.
         true_lead_delta: Give the model the real yearly change in purchase lead time.
         save_full_model: Score with the model fitted on all seasons instead of the held-out one.
-        diagnostics: Have the train stage also store the test season's top features and a 2-D projection.
+        diagnostics: Have the train stage also store ROC curves, thresholds, top features and a 2-D projection.
         boosting: How the trees are fitted.
         trials: How many tree depths and learning rates to cross-validate before training; 0 uses ``boosting`` as is.
         tuning_timeout: The seconds after which no further trial is started.

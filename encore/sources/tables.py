@@ -21,7 +21,7 @@ _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # By default a task sorts all its rows by partition before writing them, which would spill the panel to disk.
 # With this it keeps a file open per partition, and sorts only if it meets more partitions than that.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class TenantTable:

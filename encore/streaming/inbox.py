@@ -18,14 +18,21 @@ def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: in
     return without_nan(reader.parquet(folder))
 
 
-def replay(extracts: Extracts, table: str, consume: Callable[[DataFrame], object], deliveries: int = 3) -> None:
+def replay(
+    extracts: Extracts,
+    table: str,
+    consume: Callable[[DataFrame], object],
+    deliveries: int = 3,
+    inbox: str | None = None,
+) -> None:
     """Feed a whole stored table to a streaming job, in deliveries of similar size in the order of loading.
 
-    This is how a job is given its history. ``consume`` is called with the stream after each delivery and must return
-    once it has caught up, so from the second call on the job resumes from its checkpoint.
+    ``consume`` is called with the stream after each delivery and must return once it has caught up, so from the second
+    call on the job resumes from its checkpoint. To give a job its history, name the ``inbox`` that it will go on
+    reading; otherwise a scratch folder is used.
     """
     rows = extracts[table]
-    inbox = str(scratch_folder(extracts.spark, "inbox"))
+    inbox = inbox or str(scratch_folder(extracts.spark, "inbox"))
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.agg(F.percentile_approx(LOADED_AT, shares, 100)).first()[0] if shares else None
     for cut in [*(cuts or ()), None]:

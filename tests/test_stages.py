@@ -157,7 +157,9 @@ def test_the_command_line_runs_the_optional_steps_and_reports_errors(spark, data
 
     options = ["--max-trees", "2", "--trials", "1", "--diagnostics", "--save-full-model"]
     assert main(["features", "train", *arguments, *options]) == 0
-    assert [workspace.report("Broadway", name).read().count() for name in ("trials", "top_importances")] == [1, 10]
+    sizes = {"trials": 1, "top_importances": 10, "thresholds": 19, "probability_auc": 1}
+    assert {name: workspace.report("Broadway", name).read().count() for name in sizes} == sizes
+    assert rows_of(workspace.report("Broadway", "roc_curves").read(), "recall", "false_positive_rate")[-1] == (1, 1)
     trainer = Trainer(workspace, Settings(), "OPAL")
     assert workspace.report("Broadway", "projection").read().count() == trainer.holdout.n_fit + trainer.holdout.n_test
     stored = workspace.report("Broadway", "evaluation").read().where("evaluation = 'model_eval'")
