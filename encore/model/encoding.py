@@ -64,36 +64,38 @@ class DesignEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def feature_names(self) -> list[str]:
         """The name of each entry of the vector. A dummy is named like 'gender=M'."""
-        return [*self.getOrDefault(self.numbers), *(f"{category}={level}" for category, level in self._dummies())]
+        dummies = (f"{category}={level}" for category, known in self.getOrDefault(self.levels) for level in known[1:])
+        return [*self.getOrDefault(self.numbers), *dummies]
 
     def values(self) -> Column:
         """A row's vector as an array without nulls."""
         missing = F.lit(self.getOrDefault(self.missing))
-        numbers = (F.coalesce(name, missing) for name in self.getOrDefault(self.numbers))
-        dummies = (F.col(category).eqNullSafe(level).cast("double") for category, level in self._dummies())
-        return F.array(*numbers, *dummies)
-
-    def _dummies(self) -> list[tuple[str, str]]:
-        return [(category, level) for category, known in self.getOrDefault(self.levels) for level in known[1:]]
+        numbers = F.array(*(F.coalesce(name, missing) for name in self.getOrDefault(self.numbers)))
+        varying = ((category, known) for category, known in self.getOrDefault(self.levels) if len(known) > 1)
+        return F.concat(numbers, *(_dummies(category, F.lit(known[1:]), "double") for category, known in varying))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(FEATURES, array_to_vector(self.values()))
 
 
+def _dummies(category: str, levels: Column, kind: str) -> Column:
+    """An array with a 1 for the row's level among ``levels``, and 0 for the others."""
+    # One expression per level would make the generated method too long for the JVM to compile, and so twice as slow.
+    return F.transform(levels, lambda level: level.eqNullSafe(F.col(category)).cast(kind))
+
+
 def with_dummies(rows: DataFrame, training_set: DataFrame) -> DataFrame:
     """Add ``<category>_dummies`` arrays for any number of tenants, each by the levels of its own training set.
 
     A tenant's list of levels is no longer than the dummies of each single one of its rows.
     """
-    known = (F.array_sort(F.collect_set(name)).alias(f"_{name}_levels") for name in CATEGORY_INPUTS)
-    levels = training_set.select(TENANT, *CATEGORY_INPUTS).distinct().groupBy(TENANT).agg(*known)
-    dummies = {f"{name}_dummies": _one_hot(F.col(name), F.col(f"_{name}_levels")) for name in CATEGORY_INPUTS}
-    encoded = Dimension.stored(levels, "levels").attach(rows, [TENANT], "left").withColumns(dummies)
-    return encoded.select(*rows.columns, *dummies)
-
-
-def _one_hot(value: Column, levels: Column) -> Column:
-    width = F.greatest(F.array_size(levels) - 1, F.lit(0))
-    place = F.array_position(levels, value).cast("int") - 1
-    hot = F.array_insert(F.array_repeat(F.lit(0), width - 1), place, F.lit(1))
-    return F.when(place > 0, hot).otherwise(F.array_repeat(F.lit(0), width))
+    combinations = training_set.select(TENANT, *CATEGORY_INPUTS).distinct()
+    beyond_baseline = (
+        F.array_sort(F.array_remove(F.collect_set(name), F.min(name))).alias(f"_{name}_levels")
+        for name in CATEGORY_INPUTS
+    )
+    levels = Dimension.stored(combinations.groupBy(TENANT).agg(*beyond_baseline), "levels")
+    dummies = {
+        f"{name}_dummies": _dummies(name, F.coalesce(f"_{name}_levels", F.array()), "int") for name in CATEGORY_INPUTS
+    }
+    return levels.attach(rows, [TENANT], "left").withColumns(dummies).select(*rows.columns, *dummies)

@@ -1,7 +1,7 @@
 """How a fitted tree's output changes when one input of a row is swapped for another row's.
 
-Only the few inputs that a row is tested on along its path can matter, and only if the other row's value takes the
-other branch. Following just those detours replaces one full prediction per input and repeat.
+A swap can only change the path through subtrees that test that input. Working upward from the leaves and redoing
+just those replaces one full prediction per input and repeat.
 """
 
 import re
@@ -19,40 +19,38 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
-class Tree(NamedTuple):
-    """A tree as arrays indexed by node. The root is node 0, and a leaf is its own child."""
+class Split(NamedTuple):
+    """An inner node. Each child is another split or the number of a leaf."""
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    value: np.ndarray
-    depth: int
+    feature: int
+    threshold: float
+    low: "Split | np.int16"
+    high: "Split | np.int16"
 
-    def step(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """The child of each node that the value of its feature leads to."""
-        return self.children[2 * nodes + (values > self.threshold[nodes])]
 
+class Tree(NamedTuple):
+    """A tree's root and the values of its leaves."""
 
-def trees_of(model: GBTClassificationModel) -> list[Tree]:
-    """The model's trees, with its weights folded into their leaves. A positive sum of leaves predicts renewal."""
-    descriptions = _NODE.finditer(model.toDebugString)
-    return [_read_tree(descriptions, weight) for weight in model.treeWeights]
+    root: Split | np.int16
+    leaves: np.ndarray
 
 
-def _read_tree(descriptions: Iterator[re.Match], weight: float) -> Tree:
-    nodes = []
+def trees_of(model: GBTClassificationModel) -> list[Tree]:
+    """The model's trees, with its weights folded into their leaves. A positive sum of leaves predicts renewal."""
+    nodes, trees = _NODE.finditer(model.toDebugString), []
+    for weight in model.treeWeights:
+        leaves = []
+        root = _read_node(nodes, leaves)
+        trees.append(Tree(root, weight * np.array(leaves)))
+    return trees
 
-    def read_node(depth: int) -> int:
-        feature, threshold, prediction = next(descriptions).groups()
-        node = len(nodes)
-        nodes.append((0, np.inf, (node, node), weight * float(prediction or 0), depth))
-        if prediction is None:
-            nodes[node] = (int(feature), float(threshold), (read_node(depth + 1), read_node(depth + 1)), 0.0, depth)
-        return node
 
-    read_node(0)
-    feature, threshold, children, value, depths = map(np.array, zip(*nodes))
-    return Tree(feature, threshold, children.ravel(), value, int(depths.max()))
+def _read_node(nodes: Iterator[re.Match], leaves: list[float]) -> Split | np.int16:
+    feature, threshold, prediction = next(nodes).groups()
+    if prediction is None:
+        return Split(int(feature), float(threshold), _read_node(nodes, leaves), _read_node(nodes, leaves))
+    leaves.append(float(prediction))
+    return np.int16(len(leaves) - 1)
 
 
 def swapped_margins(trees: list[Tree], inputs: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,37 +58,37 @@ def swapped_margins(trees: list[Tree], inputs: np.ndarray, donors: np.ndarray) -
 
     In a swap the row takes the value of that one feature from row ``donors[repeat, row]``.
     """
-    rows = np.arange(len(inputs))
-    margin = np.zeros(len(inputs))
-    change = np.zeros((len(donors), *inputs.shape))
+    columns = np.ascontiguousarray(inputs.T)
+    margin, change = np.zeros(len(inputs)), np.zeros((len(columns), *donors.shape))
     for tree in trees:
-        path = [np.zeros_like(rows)]
-        for _ in range(tree.depth):
-            path.append(tree.step(path[-1], inputs[rows, tree.feature[path[-1]]]))
-        own_leaf = tree.value[path[-1]]
-        margin += own_leaf
-        for repeat, donor in enumerate(donors):
-            for diverted, feature, leaf in _detours(tree, inputs, path, donor):
-                change[repeat, diverted, feature] += tree.value[leaf] - own_leaf[diverted]
-    return margin, margin[:, None] + change
-
-
-def _detours(
-    tree: Tree, inputs: np.ndarray, path: list[np.ndarray], donor: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Level by level: the rows that a swap first takes off their path there, the swapped feature and the new leaf."""
-    diverted_by = []
-    for node, own_child in zip(path, path[1:]):
-        feature = tree.feature[node]
-        child = tree.step(node, inputs[donor, feature])
-        leaves_path = child != own_child
-        for earlier in diverted_by:
-            leaves_path &= earlier != feature
-        diverted_by.append(np.where(leaves_path, feature, -1))
-
-        rows = np.flatnonzero(leaves_path)
-        swapped, child, lender = feature[rows], child[rows], donor[rows]
-        for _ in range(tree.depth - len(diverted_by)):
-            tested = tree.feature[child]
-            child = tree.step(child, inputs[np.where(tested == swapped, lender, rows), tested])
-        yield rows, swapped, child
+        own, swapped = _reached_leaves(tree.root, columns, donors)
+        own_value = tree.leaves.take(own)
+        margin += own_value
+        for feature, reached in swapped.items():
+            change[feature] += tree.leaves.take(reached) - own_value
+    return margin, np.moveaxis(margin + change, 0, -1)
+
+
+def _reached_leaves(
+    node: Split | np.int16, columns: np.ndarray, donors: np.ndarray
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """The leaf that each row reaches from ``node``: as it is, and after a swap of each feature tested below."""
+    if not isinstance(node, Split):
+        return node, {}
+    low, low_swapped = _reached_leaves(node.low, columns, donors)
+    high, high_swapped = _reached_leaves(node.high, columns, donors)
+    is_high = columns[node.feature] > node.threshold
+    swapped = {
+        feature: _choose(
+            is_high.take(donors) if feature == node.feature else is_high,
+            high_swapped.get(feature, high),
+            low_swapped.get(feature, low),
+        )
+        for feature in {node.feature, *low_swapped, *high_swapped}
+    }
+    return _choose(is_high, high, low), swapped
+
+
+def _choose(is_high: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    # Arithmetic on small integers is vectorised, which makes it much faster than np.where.
+    return low + is_high * (high - low)

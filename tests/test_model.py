@@ -173,7 +173,13 @@ def test_two_rows_are_enough_for_a_model(holdout):
     assert 0 < lapsed <= renewed < 1
 
 
-def test_following_detours_equals_predicting_every_swapped_row(spark, model, holdout):
+def test_a_model_without_any_split_has_no_important_features(holdout):
+    encoder = DesignEncoder({"gender": ["F"]}, ["constant"])
+    flat = fit_model(holdout.fit_rows, encoder, replace(QUICK, max_trees=2))
+    assert rows_of(importance.permutation_importance(flat, holdout.test_rows, repeats=1), "importance") == [(0,)]
+
+
+def test_redoing_only_affected_subtrees_equals_predicting_every_swapped_row(spark, model, holdout):
     inputs = matrix(holdout.test_rows.where(f"{INDEX} = int({IDENTITY}) % 12"), model.encoder)
     donors = np.stack([np.random.default_rng(seed).permutation(len(inputs)) for seed in range(2)])
     margin, swapped = swapped_margins(trees_of(model.trees), inputs, donors)
