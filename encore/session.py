@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a call site for every column expression doubles the time it takes to build a wide plan.
+    # Recording a call site for every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
