@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from encore.columns import ACCOUNT, IDENTITY
 from encore.functions.values import all_present
+from encore.operators.components import link_to_smallest
 from encore.operators.joins import join_lookup
 from encore.sources.scratch import materialize
 
@@ -26,7 +27,7 @@ def identity_clusters(identity_map: DataFrame) -> DataFrame:
     pairs = materialize(join_lookup(pairs.distinct(), accounts, [ACCOUNT], "left"), "accounts")
 
     links = pairs.where(F.col(IDENTITY) != F.col("low")).select(F.col(IDENTITY).alias("high"), "low")
-    roots = _link_to_smallest(links).select(F.col("high").alias(IDENTITY), F.col("low").alias("root"))
+    roots = link_to_smallest(links).select(F.col("high").alias(IDENTITY), F.col("low").alias("root"))
 
     # An account is counted at its smallest identity, and so exactly once in its cluster.
     identities = pairs.groupBy(IDENTITY).agg(F.count_if(F.col(IDENTITY) == F.col("low")).alias("accounts"))
@@ -35,34 +36,3 @@ def identity_clusters(identity_map: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_identities"), F.sum("accounts").alias("cluster_accounts")
     )
     return join_lookup(members, sizes, ["cluster_id"]).select(IDENTITY, *sizes.columns)
-
-
-def _link_to_smallest(links: DataFrame) -> DataFrame:
-    """Rewire (high, low) links until every node points straight at the smallest node it can reach.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). Long chains shrink geometrically, and the number of links never grows.
-    """
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of each link on to that node's own smallest neighbour."""
-    onward = links.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
-    return join_lookup(links, onward, ["low"], "left").select("high", F.coalesce("lower", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Tie each node and all its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return join_lookup(links, smallest, ["high"]).select(node.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other link."""
-    ends = links.unpivot([], ["high", "low"], "end", "node")
-    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("points"))
-    return nodes.where(F.col("points") & (F.col("links") > 1)).isEmpty()

@@ -62,3 +62,14 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     key_hash = F.xxhash64(*on)
     joined = facts.withColumn("_key", key_hash).join(lookup.withColumn("_key", key_hash), ["_key", *on], how)
     return joined.drop("_key")
+
+
+class Lookup(Dimension):
+    """A stored table with few rows per key that grows with the data, such as the documents to drop from a corpus.
+
+    It is broadcast while it measures within ``spark.encore.broadcastBytes``, which spares wide facts a shuffle.
+    Beyond that it is too large to copy for salting, and is joined by ``join_lookup``.
+    """
+
+    def attach(self, facts: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        return super().attach(facts, on, how) if self.can_broadcast else join_lookup(facts, self.rows, on, how)

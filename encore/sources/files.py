@@ -81,9 +81,16 @@ class Location:
         numbers = [int(match[1]) for match in map(_VERSION.fullmatch, self.names()) if match]
         return self / f"{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}-{kind}"
 
-    def temporary_child(self, prefix: str) -> "Location":
-        """Make a new, uniquely named folder in this one, which is removed when the application ends."""
-        child = self / f"{prefix}-{uuid4().hex}"
-        child.make_folder()
-        child._files.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove this folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -1,14 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.errors import EncoreError
-from encore.sources.files import Location
+from encore.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -22,9 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new, empty shared folder that lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).temporary_child(f"encore-{purpose}")
+    return TemporaryFolder(Location(spark, shared_folder(spark)), f"encore-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,10 +37,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage as a checkpoint does, but later steps also get column pruning, filter pushdown and
     the table's true size to plan with.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    path = str(folder / "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """A ``materialize`` whose tables are removed at the end of the block, for steps with large interim results."""
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame, purpose: str) -> DataFrame:
+            folder = scratch_folder(rows.sparkSession, purpose)
+            cleanup.callback(folder.discard)
+            return _stored_in(folder, rows)
+
+        yield store
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
