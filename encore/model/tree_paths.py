@@ -4,20 +4,19 @@ A swap can only change the path through subtrees that test that input. Working u
 just those replaces one full prediction per input and repeat.
 """
 
-import re
 import sys
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import SparkSession
+
+from encore.sources.scratch import scratch_folder
 
 # Tasks receive this module's code along with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 class Split(NamedTuple):
     """An inner node. Each child is another split or the number of a leaf."""
@@ -36,23 +35,33 @@ class Tree(NamedTuple):
 
 
 def trees_of(model: GBTClassificationModel) -> list[Tree]:
-    """The model's trees, with its weights folded into their leaves. A positive sum of leaves predicts renewal."""
-    nodes, trees = _NODE.finditer(model.toDebugString), []
-    for weight in model.treeWeights:
+    """The model's trees, with its weights folded into their leaves. A positive sum of leaves predicts label 1.
+
+    PySpark does not expose a tree's nodes, so they are read from the table that a saved model holds.
+    """
+    spark = SparkSession.active()
+    folder = scratch_folder(spark, "trees")
+    model.save(str(folder / "model"))
+    saved = spark.read.parquet(str(folder / "model" / "data")).collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
+    folder.discard()
+
+    def read(tree: int, number: int, leaves: list[float]) -> Split | np.int16:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            leaves.append(node.prediction)
+            return np.int16(len(leaves) - 1)
+        low, high = read(tree, node.leftChild, leaves), read(tree, node.rightChild, leaves)
+        return Split(node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], low, high)
+
+    trees = []
+    for tree, weight in enumerate(model.treeWeights):
         leaves = []
-        root = _read_node(nodes, leaves)
+        root = read(tree, 0, leaves)
         trees.append(Tree(root, weight * np.array(leaves)))
     return trees
 
 
-def _read_node(nodes: Iterator[re.Match], leaves: list[float]) -> Split | np.int16:
-    feature, threshold, prediction = next(nodes).groups()
-    if prediction is None:
-        return Split(int(feature), float(threshold), _read_node(nodes, leaves), _read_node(nodes, leaves))
-    leaves.append(float(prediction))
-    return np.int16(len(leaves) - 1)
-
-
 def swapped_margins(trees: list[Tree], inputs: np.ndarray, donors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's sum of leaves, and that sum for every [repeat, row, feature] swap.
 
