@@ -1,5 +1,6 @@
 """Column expressions over whole texts."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -36,6 +37,11 @@ def id_remainder(modulus: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % modulus
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A literal of nested lists and dicts. It crosses to the JVM as one string and is parsed once, while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark shares no subexpressions inside lambdas or branches."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
