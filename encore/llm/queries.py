@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontamination, language, mixing, quality, toxicity
+from encore.llm import decontamination, jaccard, language, licenses, mixing, pii, quality, substrings, toxicity
 from encore.llm.expressions import id_remainder, word_count
-from encore.sources.scratch import materialize
+from encore.llm.pii_examples import annotated_examples
+from encore.llm.warc_reader import read_archives
+from encore.llm.warc_writer import archived_pages, write_archives
+from encore.sources.scratch import materialize, scratch_folder
 
 # Sources get these weights in turn. The mix is MIX_SCALE times the corpus, with no document over MAX_REPEATS times.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -25,10 +28,9 @@ def _in_fold(modulus: int, remainder: int) -> Column:
     return F.coalesce(id_remainder(modulus) == remainder, F.lit(True))
 
 
-def scored_for_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``held_out`` for a fifth of the documents, and every ``score`` by a model of the others' labels."""
-    held_out = _in_fold(5, 0)
-    return toxicity.fit_toxicity(docs, labels.where(~held_out)).score(docs).withColumn("held_out", held_out)
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The production model, which leaves out a fifth of the labels so that it can be tested on them."""
+    return toxicity.fit_toxicity(docs, labels.where(~_in_fold(5, 0)))
 
 
 def planned_mix(sized: DataFrame) -> DataFrame:
@@ -39,8 +41,10 @@ def planned_mix(sized: DataFrame) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it was held out of training."""
-    scored = scored_for_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return scored.select("doc_id", "held_out", "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity_model(docs, read_table(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", predicted)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,50 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             (F.col("language") != F.col("best_language")).alias("rejected"),
         )
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 5-word shingles and a Jaccard similarity of at least 0.8."""
+    return jaccard.jaccard_groups(read_table(spark, data_dir, "documents")).drop("row_key")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur elsewhere too, and a digest of the rest."""
+    return substrings.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each page's record says after all pages have been written as WARC archives and read back."""
+    folder = str(scratch_folder(spark, "archives") / "pages")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return archived_pages(read_archives(spark, folder))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and the paragraphs that the classifier took for a notice."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.fit_licenses(docs).scan(docs).select("doc_id", "licenses", "findings")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the base rules found."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.fit_pii(annotated_examples(spark)).find(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("pii", lambda span: span.base)).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("pii").alias("spans"),
+    )

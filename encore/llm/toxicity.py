@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.batches import (
@@ -71,12 +71,13 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        """Add the chance that each whole text is toxic, replacing any column named ``output``.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add each row's ``score``, replacing any such column. Rows are not shuffled, and ids play no part."""
+        return docs.withColumn("score", self.chance(docs.sparkSession))
 
-        Every row is scored by its text alone, without a shuffle. A null or empty text gets the intercept's chance.
-        """
-        bits, sparse = self.hash_bits, docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
+    def chance(self, spark: SparkSession) -> Column:
+        """The chance that the whole ``text`` is toxic. A null or empty text gets that of the intercept."""
+        bits, sparse = self.hash_bits, spark.sparkContext.broadcast((self.features, self.weights))
         dense = []
 
         def chances(texts: pa.Array) -> pa.Array:
@@ -85,7 +86,7 @@ class ToxicityModel:
             owners, features, values = hashed_features(texts, bits)
             return pa.array(_sigmoid(np.bincount(owners, dense[0][features] * values)))
 
-        return docs.withColumn(output, per_text(chances, "double"))
+        return per_text(chances, "double")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
