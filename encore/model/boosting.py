@@ -4,29 +4,31 @@ Spark's own early stopping gives up at the first tree that does not help. To wai
 trees are grown without it, the validation loss is traced afterwards, and the model is cut back to its best length.
 """
 
-import math
+import logging
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.columns import IDENTITY, INDEX, LABEL, SEASON
+from encore.columns import CUSTOMER, IDENTITY, INDEX, LABEL, SEASON
 from encore.errors import InsufficientHistoryError
+from encore.functions.values import draw
 from encore.model.encoding import FEATURES, DesignEncoder
 from encore.model.renewal_model import RenewalModel
-from encore.model.splits import is_validation
+from encore.model.splits import is_spare_customer, is_validation
 from encore.parallel import task_count
 from encore.settings import Boosting
 from encore.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 WEIGHT = "weight"
-_DISTANCE = "freq_distance_from_average_purchase_freq"
 
-# With fewer panel rows than this, a boosting task spends more time starting than working.
-_FEWEST_TASK_ROWS = 150_000
+# With many fewer panel rows than this, a boosting task spends more time starting than working.
+_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,48 +54,38 @@ def early_stop(losses: Sequence[float], patience: int) -> tuple[int, int | None]
 def fit_model(rows: DataFrame, encoder: DesignEncoder, boosting: Boosting = Boosting()) -> RenewalModel:
     """Fit on one tenant's labelled panel rows, stopping early on a share of their customers.
 
-    If there are too few customers to set any aside, all of them are learned from and all trees are kept.
+    A tenant so small that this share is empty, or takes all of one outcome, stops early on one spare customer. If it
+    has none, all trees are kept, which is logged and recorded in the model.
     """
-    learning, validation = _split(rows, boosting)
-    if not validation.class_rows or len(learning.class_rows) < 2:
-        everyone, _ = _split(rows, replace(boosting, validation_share=0))
-        classifier = _classifier(boosting, everyone, boosting.max_trees)
-        return RenewalModel(encoder, classifier.fit(_examples(everyone, encoder, boosting)))
-    trees, losses = _grow_until_stale(learning, validation, encoder, boosting)
-    return RenewalModel(encoder, _first_trees(trees, early_stop(losses, boosting.patience)[0]))
+    rows, held_back = _bounded(rows, boosting), is_validation(boosting.validation_share, boosting.seed)
+    learning, validation = _split(rows, held_back)
+    if boosting.validation_share and (not validation.class_rows or len(learning.class_rows) < 2):
+        learning, validation = _split(rows, is_spare_customer(rows, boosting.seed))
+    trees = _grow(learning, encoder, boosting)
+    if not validation.class_rows:
+        log.warning("no customer is held back to stop boosting early, so all %d trees are kept", boosting.max_trees)
+        return RenewalModel(encoder, trees, validated=False)
+    best, _ = early_stop(_losses(trees, encoder.transform(validation.weighted())), boosting.patience)
+    return RenewalModel(encoder, _first_trees(trees, best))
 
 
 def loss_curve(rows: DataFrame, encoder: DesignEncoder, boosting: Boosting = Boosting()) -> LossCurve:
-    """The losses that ``fit_model`` goes by, with the training loss beside them."""
-    learning, validation = _split(rows, boosting)
+    """The losses on the validation share of the customers that ``fit_model`` goes by, and the training losses."""
+    learning, validation = _split(_bounded(rows, boosting), is_validation(boosting.validation_share, boosting.seed))
     if not validation.class_rows:
         raise InsufficientHistoryError("there are no validation rows: too few customers to set any aside")
-    trees, losses = _grow_until_stale(learning, validation, encoder, boosting)
-    best, stop = early_stop(losses, boosting.patience)
-    return LossCurve(_losses(trees, encoder.transform(learning.weighted()))[:stop], losses[:stop], best)
-
-
-def merge_alike(rows: DataFrame, inputs: Sequence[str], distance_step: int) -> DataFrame:
-    """Merge the weighted rows of a customer season that a tree cannot tell apart, adding up their weights.
-
-    From one quiet period to the next, only the distance from the usual purchase period moves. It is given bins of
-    ``distance_step`` periods, which leaves about a quarter of a weekly panel to boost over without losing a row's
-    weight. Spark splits half-way between bin centres, so unbinned distances are scored on the right side.
-    """
-    if _DISTANCE in inputs:
-        distance_bin = F.ceil(F.col(_DISTANCE) / distance_step)
-        rows = rows.withColumn(_DISTANCE, (F.when(distance_bin == 0, 1).otherwise(distance_bin) - 0.5) * distance_step)
-    return rows.groupBy(IDENTITY, SEASON, LABEL, *inputs).agg(F.min(INDEX).alias(INDEX), F.sum(WEIGHT).alias(WEIGHT))
+    trees = _grow(learning, encoder, boosting)
+    train, held_back = (_losses(trees, encoder.transform(part.weighted())) for part in (learning, validation))
+    best, stop = early_stop(held_back, boosting.patience)
+    return LossCurve(train[:stop], held_back[:stop], best)
 
 
 @dataclass(frozen=True)
 class _Part:
-    """Some labelled rows, how many of each class they are, and about how many customers and periods they span."""
+    """Some labelled rows, and how many of each class they are."""
 
     rows: DataFrame
-    class_rows: Counter[int] = field(default_factory=Counter)
-    customers: int = 0
-    periods: int = 0
+    class_rows: Counter[int]
 
     def weighted(self) -> DataFrame:
         """The rows with a weight that makes the classes count equally."""
@@ -102,63 +94,41 @@ class _Part:
         return self.rows.withColumn(WEIGHT, F.coalesce(*weights))
 
 
-def _split(rows: DataFrame, boosting: Boosting) -> tuple[_Part, _Part]:
+def _bounded(rows: DataFrame, boosting: Boosting) -> DataFrame:
+    """All rows, or if there are over ``max_fit_rows``, about that many of randomly chosen whole customers."""
+    return rows.where(draw(CUSTOMER, "fit", boosting.seed) * rows.count() < boosting.max_fit_rows)
+
+
+def _split(rows: DataFrame, held_back: Column) -> tuple[_Part, _Part]:
     """The rows to learn from and the rows to validate on."""
-    held_back = is_validation(boosting.validation_share, boosting.seed)
-    parts = {False: _Part(rows.where(~held_back)), True: _Part(rows.where(held_back))}
-    sides = rows.groupBy(held_back).agg(F.count("*"), F.sum(LABEL), F.approx_count_distinct(IDENTITY), F.max(INDEX) + 1)
-    for side, count, renewals, customers, periods in sides.collect():
-        parts[side] = _Part(parts[side].rows, +Counter({0: count - renewals, 1: renewals}), customers, periods)
-    return parts[False], parts[True]
+    counts = {False: Counter(), True: Counter()}
+    for side, label, count in sorted(rows.groupBy(held_back, LABEL).count().collect()):
+        counts[side][label] = count
+    return _Part(rows.where(~held_back), counts[False]), _Part(rows.where(held_back), counts[True])
 
 
-def _examples(learning: _Part, encoder: DesignEncoder, boosting: Boosting) -> DataFrame:
-    """Label, features and weight of the merged rows, in even partitions of a repeatable order.
+def _grow(learning: _Part, encoder: DesignEncoder, boosting: Boosting) -> GBTClassificationModel:
+    """Fit ``max_trees`` trees. Spark samples its bin edges by partition, so these depend on the rows alone.
 
-    They are checkpointed because boosting pairs rows with their running predictions by position, also after the loss
-    of an executor, and because each of its hundreds of stages would otherwise ship the whole query plan.
+    The rows are checkpointed because boosting pairs them with their running predictions by position, also after the
+    loss of an executor, and because each of its hundreds of stages would otherwise ship the whole query plan.
     """
     if len(learning.class_rows) < 2:
         raise InsufficientHistoryError("the rows to learn from must hold both renewals and lapses")
-    merged = merge_alike(learning.weighted(), encoder.inputs(), math.ceil(learning.periods / boosting.distance_bins))
-    tasks = task_count(merged.sparkSession, learning.class_rows.total(), _FEWEST_TASK_ROWS)
-    ordered = merged.repartition(tasks, IDENTITY).sortWithinPartitions(IDENTITY, SEASON, INDEX)
-    return checkpoint(encoder.transform(ordered).select(LABEL, FEATURES, WEIGHT))
-
-
-def _classifier(boosting: Boosting, learning: _Part, trees: int) -> GBTClassifier:
-    # Merged rows stand for several, so the fewest rows in a leaf are stated as a share of the weight too.
-    leaf_share = max(boosting.min_leaf_share, boosting.min_leaf_rows / learning.class_rows.total())
-    return GBTClassifier(
+    spread = learning.weighted().repartition(task_count(learning.class_rows.total(), _TASK_ROWS), IDENTITY)
+    examples = encoder.transform(spread.sortWithinPartitions(IDENTITY, SEASON, INDEX))
+    classifier = GBTClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL,
         weightCol=WEIGHT,
-        maxIter=trees,
+        maxIter=boosting.max_trees,
         stepSize=boosting.learning_rate,
         maxDepth=boosting.max_depth,
-        minWeightFractionPerNode=min(leaf_share, math.nextafter(0.5, 0)),
+        minInstancesPerNode=boosting.min_leaf_rows,
         maxBins=boosting.max_bins,
         seed=boosting.seed,
     )
-
-
-def _grow_until_stale(
-    learning: _Part, validation: _Part, encoder: DesignEncoder, boosting: Boosting
-) -> tuple[GBTClassificationModel, list[float]]:
-    """Enough trees to see patience run out, or else the most allowed, and the validation loss after each.
-
-    A fit cannot be continued. Few customers, large steps and deep trees overfit soon, so where that promises to save
-    half of the trees a short fit is tried first. If it falls short, that costs time but does not change the result.
-    """
-    examples, held_back = _examples(learning, encoder, boosting), encoder.transform(validation.weighted())
-    pace = boosting.learning_rate * boosting.max_depth**2
-    guess = 2 * boosting.patience + math.ceil(0.55 * math.sqrt(learning.customers) / pace)
-    for length in (guess, boosting.max_trees) if 2 * guess <= boosting.max_trees else (boosting.max_trees,):
-        trees = _classifier(boosting, learning, length).fit(examples)
-        losses = _losses(trees, held_back)
-        if early_stop(losses, boosting.patience)[1]:
-            break
-    return trees, losses
+    return classifier.fit(checkpoint(examples.select(LABEL, FEATURES, WEIGHT)))
 
 
 def _losses(trees: GBTClassificationModel, weighted: DataFrame) -> list[float]:

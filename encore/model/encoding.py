@@ -3,11 +3,15 @@
 A category's levels are its values in the training set, in code point order. The first is the baseline, and each other
 level gets a 0/1 column. The levels are saved with the model, so a score never depends on who else is being scored,
 and a level unseen in training reads as the baseline.
+
+A missing number gets a stand-in. When that is rare it can share a bin with real values, so each input that is ever
+missing in the training set also gets a 0/1 indicator.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -15,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import CATEGORY_INPUTS, NUMERIC_INPUTS, TENANT
-from encore.errors import SchemaError
 from encore.operators.joins import Dimension
 
 FEATURES = "features"
@@ -23,59 +26,74 @@ FEATURES = "features"
 # Spark's trees reject NaN. A value below all real ones lets a split set missing numbers apart from 0.
 MISSING = -1e30
 
-# More levels than this mean that a category holds free text, which no dense vector can encode.
-MAX_LEVELS = 10_000
-
 
 class DesignEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """The pipeline stage that adds the ``features`` vector: the numeric inputs, then each category's dummies."""
+    """The pipeline stage that adds the ``features`` vector: numeric inputs, dummies, then missing indicators."""
 
     numbers = Param(Params._dummy(), "numbers", "the numeric input columns", TypeConverters.toListString)
     levels = Param(Params._dummy(), "levels", "pairs of a category column and its sorted levels")
+    flagged = Param(Params._dummy(), "flagged", "the numeric inputs with an indicator", TypeConverters.toListString)
     missing = Param(Params._dummy(), "missing", "the stand-in for a missing number", TypeConverters.toFloat)
 
     def __init__(
         self,
         levels: Mapping[str, Sequence[str]] | None = None,
         numbers: Sequence[str] = NUMERIC_INPUTS,
+        flagged: Sequence[str] = (),
         missing: float = MISSING,
     ):
         super().__init__()
         ordered = [[category, sorted(known)] for category, known in (levels or {}).items()]
-        self._set(numbers=list(numbers), levels=ordered, missing=missing)
+        self._set(numbers=list(numbers), levels=ordered, flagged=list(flagged), missing=missing)
 
     @classmethod
     def learn(
         cls, rows: DataFrame, numbers: Sequence[str] = NUMERIC_INPUTS, categories: Sequence[str] = CATEGORY_INPUTS
     ) -> "DesignEncoder":
-        """An encoder with the category levels that occur in ``rows``."""
-        found = rows.unpivot([], list(categories), "category", "level").dropna().distinct().take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise SchemaError(f"{', '.join(categories)} have more than {MAX_LEVELS} levels; is one of them free text?")
-        return cls({name: [row.level for row in found if row.category == name] for name in categories}, numbers)
+        """An encoder with the category levels that occur in ``rows``, and indicators for the numbers they lack."""
+        found = rows.select(*categories).distinct().unpivot([], list(categories), "category", "level")
+        levels = found.dropna().distinct().collect()
+        lacking = rows.agg(*(F.bool_or(F.isnull(name)).alias(name) for name in numbers)).first()
+        by_category = {name: [row.level for row in levels if row.category == name] for name in categories}
+        return cls(by_category, numbers, [name for name in numbers if lacking[name]])
 
     def filling(self, missing: float) -> "DesignEncoder":
-        """The same encoder with another stand-in for missing numbers."""
-        return self.copy({self.missing: missing})
+        """The same encoder with another stand-in for missing numbers, and without their indicators."""
+        return self.copy({self.missing: missing, self.flagged: []})
 
-    def inputs(self) -> list[str]:
-        """The columns that are encoded."""
-        return [*self.getOrDefault(self.numbers), *(category for category, _ in self.getOrDefault(self.levels))]
+    def indicators(self) -> dict[int, int]:
+        """For the position of each indicator in the vector, that of its number."""
+        numbers, flagged = self.getOrDefault(self.numbers), self.getOrDefault(self.flagged)
+        return dict(enumerate(map(numbers.index, flagged), start=len(self.feature_names())))
 
     def feature_names(self) -> list[str]:
-        """The name of each entry of the vector. A dummy is named like 'gender=M'."""
+        """The name of each entry of the vector up to the indicators. A dummy is named like 'gender=M'."""
         dummies = (f"{category}={level}" for category, known in self.getOrDefault(self.levels) for level in known[1:])
         return [*self.getOrDefault(self.numbers), *dummies]
 
     def values(self) -> Column:
-        """A row's vector as an array without nulls."""
+        """A row's vector up to the indicators, as an array without nulls."""
         missing = F.lit(self.getOrDefault(self.missing))
         numbers = F.array(*(F.coalesce(name, missing) for name in self.getOrDefault(self.numbers)))
         varying = ((category, known) for category, known in self.getOrDefault(self.levels) if len(known) > 1)
         return F.concat(numbers, *(_dummies(category, F.lit(known[1:]), "double") for category, known in varying))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(FEATURES, array_to_vector(self.values()))
+        numbers, flagged = self.getOrDefault(self.numbers), self.getOrDefault(self.flagged)
+        missing, dummies = F.lit(self.getOrDefault(self.missing)), self.feature_names()[len(numbers) :]
+        parts = {
+            "_numbers": array_to_vector(F.array(*(F.coalesce(name, missing) for name in numbers))),
+            "_levels": F.array(*(F.concat(F.lit(f"{name}="), name) for name, _ in self.getOrDefault(self.levels))),
+            "_indicators": array_to_vector(F.array(*map(F.isnull, flagged)).cast("array<double>")),
+        }
+        rows = dataset.withColumns(parts)
+        if dummies:
+            rows = CountVectorizerModel.from_vocabulary(dummies, "_levels", "_dummies").transform(rows)
+        sizes = {"_numbers": len(numbers), "_dummies": len(dummies), "_indicators": len(flagged)}
+        present = [name for name in sizes if sizes[name]]
+        for name in present:
+            rows = VectorSizeHint(inputCol=name, size=sizes[name], handleInvalid="optimistic").transform(rows)
+        return VectorAssembler(inputCols=present, outputCol=FEATURES).transform(rows).drop(*parts, "_dummies")
 
 
 def _dummies(category: str, levels: Column, kind: str) -> Column:

@@ -1,7 +1,5 @@
 """Permutation importance: how much precision falls when one model column is shuffled among the rows."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -11,10 +9,12 @@ from encore.columns import LABEL, PANEL_KEY
 from encore.functions.values import draw, ratio_or_zero
 from encore.model.renewal_model import RenewalModel
 from encore.model.splits import importance_sample
-from encore.model.tree_paths import swapped_margins, trees_of
-from encore.parallel import task_count
+from encore.model.tree_paths import swapped_margins
+from encore.parallel import shuffle_partitions, task_count
+
+# About how many values a block holds, which is some 10,000 rows of the usual inputs.
+_BLOCK_VALUES = 800_000
 
-_FEWEST_TASK_ROWS = 20_000
 _COUNTS = ("baseline_hits", "baseline_calls", "shuffled_hits", "shuffled_calls")
 _SPREAD = ("min_importance", "lower_quartile", "median_importance", "upper_quartile", "max_importance")
 
@@ -22,33 +22,34 @@ _SPREAD = ("min_importance", "lower_quartile", "median_importance", "upper_quart
 def permutation_importance(model: RenewalModel, rows: DataFrame, repeats: int = 5, seed: int = 0) -> DataFrame:
     """One row per model column and repeat, with the precision before and after shuffling and their difference.
 
-    Large sets are measured on a sample (see ``importance_sample``). One Spark shuffle puts the rows in random
-    order, so that every batch is a random subset, and each repeat permutes the batches within themselves. All
-    columns and repeats are then scored in that one pass, from which only counts come back.
+    Large sets are measured on a sample (see ``importance_sample``). A hash of their key deals the rows into random
+    blocks, and each repeat permutes the blocks within themselves. All columns and repeats are then scored in that one
+    pass, from which only counts come back. A number is shuffled together with its missing indicator.
     """
-    names, trees = model.encoder.feature_names(), trees_of(model.trees)
+    names, trees = model.encoder.feature_names(), model.plain_trees()
 
-    def count_calls(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            inputs = batch["inputs"].flatten().to_numpy().reshape(len(batch), len(names))
-            renewed = batch[LABEL].to_numpy() == 1
-            random = np.random.default_rng(int(batch["place"][0].as_py() * 2**53))
-            donors = np.stack([random.permutation(len(batch)) for _ in range(repeats)])
-            baseline, shuffled = (margins > 0 for margins in swapped_margins(trees, inputs, donors))
-            counts = baseline[renewed].sum(), baseline.sum(), shuffled[:, renewed].sum(axis=1), shuffled.sum(axis=1)
-            columns = np.broadcast_arrays(*np.indices((repeats, len(names)), dtype=np.int32), *counts)
-            yield pa.record_batch([column.ravel() for column in columns], ["repeat_index", "position", *_COUNTS])
+    def count_calls(block: pa.Table) -> pa.Table:
+        block = block.sort_by("place")
+        inputs = block["inputs"].combine_chunks().flatten().to_numpy().reshape(len(block), len(names))
+        renewed = block[LABEL].to_numpy() == 1
+        random = np.random.default_rng(int(block["place"][0].as_py() * 2**53))
+        donors = np.stack([random.permutation(len(block)) for _ in range(repeats)])
+        baseline, shuffled = (margins > 0 for margins in swapped_margins(trees, inputs, donors))
+        counts = baseline[renewed].sum(), baseline.sum(), shuffled[:, renewed].sum(axis=1), shuffled.sum(axis=1)
+        columns = np.broadcast_arrays(*np.indices((repeats, len(names)), dtype=np.int32), *counts)
+        return pa.table([column.ravel() for column in columns], ["repeat_index", "position", *_COUNTS])
 
-    mixed = (
+    blocks = (
         importance_sample(rows, seed)
         .select(draw(PANEL_KEY, "shuffle", seed).alias("place"), LABEL, model.encoder.values().alias("inputs"))
-        .repartition(task_count(rows.sparkSession, rows.count(), _FEWEST_TASK_ROWS), "place")
-        .sortWithinPartitions("place")
+        .withColumn("block", F.floor(F.col("place") * task_count(rows.count() * len(names), _BLOCK_VALUES)))
+        .repartition(shuffle_partitions(rows.sparkSession), "block")
+        .groupBy("block")
     )
     schema = ", ".join(["repeat_index int", "position int", *(f"{name} long" for name in _COUNTS)])
     before, after = (ratio_or_zero(F.sum(f"{side}_hits"), F.sum(f"{side}_calls")) for side in ("baseline", "shuffled"))
     return (
-        mixed.mapInArrow(count_calls, schema)
+        blocks.applyInArrow(count_calls, schema)
         .groupBy(F.get(F.lit(names), "position").alias("feature"), "repeat_index")
         .agg(before.alias("baseline_precision"), after.alias("shuffled_precision"))
         .withColumn("importance", F.col("baseline_precision") - F.col("shuffled_precision"))

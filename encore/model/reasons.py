@@ -7,12 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.columns import CUSTOMER, CUSTOMER_SORT_KEY
+from encore.columns import CUSTOMER, CUSTOMER_SORT_KEY, LABEL
 from encore.model.encoding import MISSING
 from encore.model.renewal_model import RenewalModel
-from encore.model.tree_paths import swapped_margins, trees_of
+from encore.model.tree_paths import swapped_margins
 from encore.operators.ranking import top_rows
 
+_CARRIED = {**dict.fromkeys(CUSTOMER, "string"), LABEL: "int"}
 _SWAP_COLUMNS = {"position": "long", "own": "double", "typical": "double", "margin": "double", "swapped": "double"}
 
 
@@ -20,10 +21,11 @@ def low_score_reasons(model: RenewalModel, rows: DataFrame, reasons: int = 3) ->
     """For rows of different customers, the model columns that cost each the most chance of renewal.
 
     ``probability_lost`` is how much higher the chance would be if that one column had its median over ``rows``,
-    with missing counted as the lowest value. Columns that cost nothing are not reasons.
+    with missing counted as the lowest value. Columns that cost nothing are not reasons. The label is kept, so
+    that staff can skip those who have already renewed.
     """
-    names, trees = model.encoder.feature_names(), trees_of(model.trees)
-    encoded = rows.select(*CUSTOMER, model.encoder.values().alias("inputs"))
+    names, trees = model.encoder.feature_names(), model.plain_trees()
+    encoded = rows.select(*_CARRIED, model.encoder.values().alias("inputs"))
     medians = encoded.select(F.posexplode("inputs")).groupBy("pos").agg(F.percentile_approx("col", 0.5))
     typical = np.array([median for _, median in sorted(medians.collect())])
 
@@ -33,12 +35,13 @@ def low_score_reasons(model: RenewalModel, rows: DataFrame, reasons: int = 3) ->
             margin, (swapped,) = swapped_margins(trees, inputs, np.full((1, len(inputs)), len(batch)))
             row, position = np.nonzero(swapped > margin[:, None])
             values = position, inputs[row, position], typical[position], margin[row], swapped[row, position]
-            yield pa.record_batch([*batch.select(CUSTOMER).take(row).columns, *values], [*CUSTOMER, *_SWAP_COLUMNS])
+            carried = batch.select(list(_CARRIED)).take(row).columns
+            yield pa.record_batch([*carried, *values], [*_CARRIED, *_SWAP_COLUMNS])
 
-    schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(CUSTOMER, "string") | _SWAP_COLUMNS).items())
+    schema = ", ".join(f"{name} {kind}" for name, kind in (_CARRIED | _SWAP_COLUMNS).items())
     own_chance, swapped_chance = (1 / (1 + F.exp(-2 * F.col(margin))) for margin in ("margin", "swapped"))
     candidates = encoded.mapInArrow(helpful_swaps, schema).select(
-        *CUSTOMER,
+        *_CARRIED,
         own_chance.alias("model_probability"),
         F.get(F.lit(names), "position").alias("feature"),
         *(F.nullif(side, F.lit(MISSING)).alias(f"{side}_value") for side in ("own", "typical")),

@@ -1,5 +1,6 @@
 """A fitted renewal model and its storage."""
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from encore.columns import PROBABILITY
 from encore.errors import MissingInputError
-from encore.model.encoding import FEATURES, DesignEncoder
+from encore.model.encoding import FEATURES, MISSING, DesignEncoder
+from encore.model.tree_paths import Split, Tree, trees_of
 from encore.sources.files import Location
 
 _COMPLETE_FILE = "_COMPLETE"
@@ -18,10 +20,14 @@ _COMPLETE_FILE = "_COMPLETE"
 
 @dataclass(frozen=True)
 class RenewalModel:
-    """Boosted trees together with the encoding they were fitted on."""
+    """Boosted trees together with the encoding they were fitted on.
+
+    ``validated`` says whether held-back customers chose the number of trees.
+    """
 
     encoder: DesignEncoder
     trees: GBTClassificationModel
+    validated: bool = True
 
     def predict(self, rows: DataFrame, output: str = PROBABILITY) -> DataFrame:
         """Add each row's chance of renewal as the column ``output``."""
@@ -30,16 +36,30 @@ class RenewalModel:
         scored = trees.transform(self.encoder.transform(rows), only_chances)
         return scored.withColumn(output, vector_to_array(F.col("_chances"))[1]).drop(FEATURES, "_chances")
 
+    def plain_trees(self) -> list[Tree]:
+        """The trees over ``encoder.values()``. A test of an indicator becomes the equivalent test of its number."""
+        numbers = self.encoder.indicators()
+
+        def plain(node: Split | int) -> Split | int:
+            if not isinstance(node, Split):
+                return node
+            if node.feature in numbers:
+                return Split(numbers[node.feature], MISSING, plain(node.high), plain(node.low))
+            return node._replace(low=plain(node.low), high=plain(node.high))
+
+        return [Tree(plain(tree.root), tree.leaves) for tree in trees_of(self.trees)]
+
     def save(self, folder: Location) -> None:
         """Store a new version as a plain ``PipelineModel``. The earlier one stays in use until this is complete."""
         version = folder.next_version("model")
         PipelineModel([self.encoder, self.trees]).save(str(version))
-        (version / _COMPLETE_FILE).create()
+        (version / _COMPLETE_FILE).create(json.dumps({"validated": self.validated}))
 
     @classmethod
     def load(cls, folder: Location) -> "RenewalModel":
         """The newest complete version in ``folder``."""
         for version in folder.versions():
             if (version / _COMPLETE_FILE).exists():
-                return cls(*PipelineModel.load(str(version)).stages)
+                facts = json.loads((version / _COMPLETE_FILE).read_text() or "{}")
+                return cls(*PipelineModel.load(str(version)).stages, **facts)
         raise MissingInputError(f"no model has been saved at {folder}; run the train stage first")

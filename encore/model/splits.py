@@ -7,7 +7,7 @@ Otherwise a model would be validated on rows that it has all but seen.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.columns import CUSTOMER, LABEL, PANEL_KEY, SEASON, TENANT, TENANT_SEASON
+from encore.columns import CUSTOMER, IDENTITY, LABEL, PANEL_KEY, SEASON, TENANT, TENANT_SEASON
 from encore.functions.values import draw
 from encore.operators.joins import Dimension
 
@@ -53,6 +53,15 @@ def is_validation(share: float = 0.1, seed: int = 0) -> Column:
     return draw(CUSTOMER, "validation", seed) < share
 
 
+def is_spare_customer(rows: DataFrame, seed: int = 0) -> Column:
+    """Whether a row is of the first customer, in random order, without whom one tenant's ``rows`` keep both labels."""
+    customers = rows.groupBy(LABEL).agg(F.count_distinct(IDENTITY)).collect()
+    is_needed = F.bool_or(F.col(LABEL).isin([label for label, count in customers if count == 1]))
+    spare = rows.groupBy(*CUSTOMER).agg(is_needed.alias("is_needed")).where("NOT is_needed")
+    first = spare.orderBy(draw(CUSTOMER, "validation", seed)).take(1)
+    return F.col(IDENTITY).isin([customer[IDENTITY] for customer in first])
+
+
 def fold_number(folds: int, seed: int = 0) -> Column:
     """The cross-validation fold of a row's customer, from 0."""
     return F.floor(draw(CUSTOMER, "fold", seed) * folds)

@@ -1,6 +1,7 @@
 """Choosing tree depth and learning rate by cross-validation."""
 
 import itertools
+import math
 import time
 from collections.abc import Sequence
 from dataclasses import replace
@@ -24,11 +25,18 @@ _LEARNING_RATES = (0.4, 0.2, 0.1, 0.05)
 
 
 def candidate_settings(trials: int, base: Boosting = Boosting()) -> list[Boosting]:
-    """``trials`` different pairs of tree depth and learning rate, the quickest to fit first."""
-    pairs = sorted(itertools.product(_DEPTHS, _LEARNING_RATES), key=lambda pair: (pair[0] / pair[1], pair))
-    if not 1 <= trials <= len(pairs):
-        raise ValueError(f"the number of trials must be from 1 to {len(pairs)}")
-    return [replace(base, max_depth=depth, learning_rate=rate) for depth, rate in pairs[:trials]]
+    """``base``, then each time the pair of depth and learning rate that is farthest from all tried so far."""
+    pairs = [(base.max_depth, base.learning_rate)]
+    grid = sorted({*pairs, *itertools.product(_DEPTHS, _LEARNING_RATES)})
+    if not 1 <= trials <= len(grid):
+        raise ValueError(f"the number of trials must be from 1 to {len(grid)}")
+
+    def novelty(pair: tuple[int, float]) -> float:
+        return min(math.hypot(pair[0] - depth, math.log2(pair[1] / rate)) for depth, rate in pairs)
+
+    while len(pairs) < trials:
+        pairs.append(max(grid, key=novelty))
+    return [replace(base, max_depth=depth, learning_rate=rate) for depth, rate in pairs]
 
 
 def cross_validate(

@@ -11,9 +11,6 @@ from pyspark.sql import SparkSession
 CONCURRENCY_SETTING = "spark.encore.concurrentJobs"
 DEFAULT_CONCURRENCY = 6
 
-# A model task holds its rows in memory, decoded, so it is sized in rows rather than in compressed bytes.
-MOST_TASK_ROWS = 500_000
-
 Result = TypeVar("Result")
 
 
@@ -22,10 +19,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, rows: int, fewest: int) -> int:
-    """How many tasks to give a model's pass over ``rows``: one per core, as far as each gets ``fewest`` rows."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
-    return max(1, worthwhile, math.ceil(rows / MOST_TASK_ROWS))
+def task_count(rows: int, task_rows: int) -> int:
+    """How many parts of about ``task_rows`` to cut ``rows`` into.
+
+    Seeded draws depend on the parts, so these must not depend on the cluster.
+    """
+    return max(1, math.ceil(rows / task_rows))
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

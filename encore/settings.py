@@ -16,10 +16,8 @@ class Boosting:
         learning_rate: The weight of each tree after the first.
         max_depth: The depth of each tree.
         min_leaf_rows: The fewest rows in a leaf.
-        min_leaf_share: The least share of all weight in a leaf. A customer season fills dozens of near-identical
-            rows, so a row count alone would let a leaf memorise one customer.
         max_bins: How many quantile bins of each input are tried as splits.
-        distance_bins: The same for the distance from the usual purchase period. With fewer, more rows merge.
+        max_fit_rows: About the most labelled rows to fit on. Beyond that, whole customers are sampled.
         validation_share: The share of customers set aside to decide when to stop.
         seed: Seeds every random choice.
     """
@@ -27,11 +25,10 @@ class Boosting:
     max_trees: int = 100
     patience: int = 15
     learning_rate: float = 0.1
-    max_depth: int = 4
+    max_depth: int = 5
     min_leaf_rows: int = 20
-    min_leaf_share: float = 0.005
-    max_bins: int = 64
-    distance_bins: int = 6
+    max_bins: int = 255
+    max_fit_rows: int = 50_000_000
     validation_share: float = 0.1
     seed: int = 0
 
@@ -49,7 +46,7 @@ class Settings:
         recode_categories: Count fine categories, such as 'Musicals', toward their product line.
         true_lead_delta: Give the model the real yearly change in purchase lead time.
         save_full_model: Score with the model fitted on all seasons instead of the held-out one.
-        diagnostics: Have the train stage also store ROC curves, thresholds, top features and a 2-D projection.
+        diagnostics: Have the train stage also store ROC curves, a threshold report and the top features.
         boosting: How the trees are fitted.
         trials: How many tree depths and learning rates to cross-validate before training; 0 uses ``boosting`` as is.
         tuning_timeout: The seconds after which no further trial is started.

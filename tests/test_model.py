@@ -6,24 +6,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from encore.columns import IDENTITY, INDEX, LABEL, PANEL_KEY, SEASON, TENANT
 from encore.errors import InsufficientHistoryError, MissingInputError
 from encore.model import importance, splits
 from encore.model.backtest import backtest
-from encore.model.boosting import early_stop, fit_model, loss_curve, merge_alike
+from encore.model.boosting import early_stop, fit_model, loss_curve
 from encore.model.encoding import MISSING, DesignEncoder
 from encore.model.holdout import Holdout
 from encore.model.projection import principal_components
 from encore.model.reasons import low_score_reasons
 from encore.model.renewal_model import RenewalModel
-from encore.model.tree_paths import swapped_margins, trees_of
+from encore.model.tree_paths import swapped_margins
 from encore.model.tuning import candidate_settings, cross_validate
 from encore.operators.metrics import classification_metrics, probability_auc
 from encore.settings import Boosting
 from encore.sources.scratch import materialize
-from tests.compare import rows_of
+from tests.compare import rows_of, session_with
 
 DISTANCE = "freq_distance_from_average_purchase_freq"
 NUMBERS = ("attendance", "gift", "noise", "constant", DISTANCE)
@@ -69,8 +70,9 @@ def matrix(rows, encoder) -> np.ndarray:
 
 def chances(spark, model, vectors: np.ndarray) -> np.ndarray:
     """Spark's own predictions for encoded rows, which lie along the last axis."""
-    table = pd.DataFrame(vectors.reshape(-1, vectors.shape[-1])).add_prefix("x")
-    plain = RenewalModel(DesignEncoder(numbers=list(table)), model.trees)
+    table = pd.DataFrame(vectors.reshape(-1, vectors.shape[-1])).add_prefix("x").replace(MISSING, np.nan)
+    flagged = [f"x{position}" for position in model.encoder.indicators().values()]
+    plain = RenewalModel(DesignEncoder(numbers=list(table), flagged=flagged), model.trees)
     scored = plain.predict(materialize(spark.createDataFrame(pa.Table.from_pandas(table.reset_index())), "vectors"))
     return scored.orderBy("index").select("probability").toArrow()[0].to_numpy().reshape(vectors.shape[:-1])
 
@@ -121,7 +123,7 @@ def test_patience_counts_from_the_earliest_best_loss(losses, expected):
 
 
 def test_the_model_is_cut_back_to_the_lowest_point_of_its_loss_curve(holdout):
-    overfitting = Boosting(max_trees=40, patience=2, learning_rate=0.9, max_depth=5, min_leaf_share=0)
+    overfitting = Boosting(max_trees=40, patience=2, learning_rate=0.9, max_depth=5)
     curve = loss_curve(holdout.fit_rows, holdout.encoder, overfitting)
     model = holdout.fit(overfitting)
     assert len(curve.train) == len(curve.validation) == curve.best_length + 2
@@ -134,25 +136,70 @@ def test_the_model_is_cut_back_to_the_lowest_point_of_its_loss_curve(holdout):
     assert [curve.train[best], curve.validation[best]] == pytest.approx(losses.tolist())
 
 
-def test_merging_rows_gives_the_model_that_unmerged_rows_give(holdout):
-    # Grouping by the period as well prevents merging without giving the trees another input.
-    class Unmerged(DesignEncoder):
-        def inputs(self):
-            return [*super().inputs(), "period"]
+def test_the_fit_equals_plain_boosting_on_the_untouched_rows(holdout):
+    rows = holdout.fit_rows.withColumn("attendance", F.round("attendance", 2))
+    encoder = DesignEncoder.learn(rows, ["attendance", "gift", DISTANCE], ["gender"])
+    fitted = fit_model(rows, encoder, replace(QUICK, max_trees=3, validation_share=0))
 
-    boosting = replace(QUICK, max_trees=3, max_bins=2000, validation_share=0)
-    rows = holdout.fit_rows.withColumns({"period": F.col(INDEX), "attendance": F.round("attendance", 2)})
-    levels, numbers = {"gender": ["F", "M", "f"]}, ["attendance", "gift", DISTANCE]
-    merged, unmerged = (fit_model(rows, kind(levels, numbers), boosting) for kind in (DesignEncoder, Unmerged))
-    both = merged.predict(unmerged.predict(holdout.test_rows), "merged").toPandas()
-    np.testing.assert_allclose(both.merged, both.probability)
+    share = rows.agg(F.avg(LABEL)).first()[0]
+    weighted = rows.withColumn("weight", F.when(F.col(LABEL) == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
+    settings = {"maxIter": 3, "stepSize": 0.3, "maxDepth": 3, "maxBins": 255, "minInstancesPerNode": 20}
+    trees = GBTClassifier(labelCol=LABEL, weightCol="weight", **settings).fit(encoder.transform(weighted))
+    both = fitted.predict(RenewalModel(encoder, trees).predict(holdout.test_rows), "fitted").toPandas()
+    np.testing.assert_allclose(both.fitted, both.probability)
 
 
-def test_merging_keeps_all_weight(holdout):
-    rows = holdout.rows.where(f"{IDENTITY} = '0' AND season < 2021").withColumn("weight", F.lit(1.0))
-    rows = rows.withColumn(DISTANCE, F.when(F.col(SEASON) == 2019, F.col(DISTANCE)))
-    merged = merge_alike(rows, holdout.encoder.inputs(), distance_step=4)
-    assert rows_of(merged, SEASON, DISTANCE, "weight") == [(2019, 2, 5), (2019, 6, 4), (2019, 10, 3), (2020, None, 12)]
+def test_default_settings_learn_a_narrow_rule_and_a_rare_missing_value(spark):
+    rows = planted_panel(customers=250, seasons=[2019, 2020], periods=52)
+    is_rare = (rows[DISTANCE] <= 2) & (rows[IDENTITY].astype(int) % 15 == 0)
+    rows["gift"] = np.where(is_rare, np.nan, rows.noise * (rows[DISTANCE] > 10))
+    rows[LABEL] = ((rows[DISTANCE] <= 2) & ~is_rare).astype("int32")
+    assert is_rare.mean() < 0.004
+
+    panel = materialize(spark.createDataFrame(pa.Table.from_pandas(rows)), "planted")
+    scored = fit_model(panel, DesignEncoder.learn(panel, NUMBERS, ["gender"])).predict(panel)
+    assert probability_auc(scored.withColumnRenamed(LABEL, "target"), [TENANT]).first().auc > 0.99
+    (_, missing), (_, zero) = rows_of(scored.where(F.col(DISTANCE) <= 2).groupBy("gift").avg("probability"))
+    assert missing < 0.1 and zero > 0.9
+
+
+def test_any_number_of_levels_is_encoded_sparsely(spark):
+    rows = spark.range(12_000).select(F.lit(1.0).alias("gift"), F.col("id").cast("string").alias("note"))
+    vector = DesignEncoder.learn(rows, ["gift"], ["note"]).transform(rows.where("note = '7'")).first().features
+    assert (vector.size, len(vector.indices)) == (12_000, 2)
+
+
+def test_a_tiny_tenant_stops_early_on_a_spare_customer_or_records_that_it_cannot(holdout, workspace, caplog):
+    unmarked = materialize(holdout.fit_rows.where(~splits.is_validation()).where(f"int({IDENTITY}) < 12"), "tiny")
+    spared = fit_model(unmarked, holdout.encoder, QUICK)
+    assert spared.validated and not caplog.records
+
+    pair = materialize(holdout.rows.dropDuplicates([LABEL]), "pair")
+    fit_model(pair, holdout.encoder, replace(QUICK, max_trees=2)).save(workspace.model("Broadway", "HALL"))
+    assert "all 2 trees are kept" in caplog.text
+    assert not RenewalModel.load(workspace.model("Broadway", "HALL")).validated
+
+
+def test_the_only_customer_with_an_outcome_is_never_spare(spark):
+    rows = [("HALL", str(number), int(number > 0)) for number in range(3)]
+    rows = spark.createDataFrame(rows, f"{TENANT} string, {IDENTITY} string, {LABEL} int")
+    assert {tuple(rows_of(rows.where(splits.is_spare_customer(rows, seed)), LABEL)) for seed in range(4)} == {((1,),)}
+
+
+def test_cores_partitions_and_batch_sizes_change_no_result(spark, monkeypatch):
+    panel = pa.Table.from_pandas(planted_panel(customers=30_000, seasons=range(2019, 2023), periods=1))
+
+    def results(cores, batch_rows):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        options = {"spark.sql.shuffle.partitions": cores, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+        rows = materialize(session_with(spark, options).createDataFrame(panel).repartition(cores), "planted")
+        fitted = fit_model(rows, DesignEncoder.learn(rows, NUMBERS, ["gender"]), replace(QUICK, max_trees=3))
+        scores = fitted.predict(rows).orderBy(*PANEL_KEY).select("probability").toArrow()[0].to_numpy()
+        return scores, rows_of(importance.permutation_importance(fitted, rows))
+
+    few, many = results(2, 1000), results(6, 7777)
+    np.testing.assert_allclose(few[0], many[0], atol=1e-9)
+    assert few[1] == many[1]
 
 
 def test_too_little_data_fails_clearly(holdout):
@@ -182,7 +229,7 @@ def test_a_model_without_any_split_has_no_important_features(holdout):
 def test_redoing_only_affected_subtrees_equals_predicting_every_swapped_row(spark, model, holdout):
     inputs = matrix(holdout.test_rows.where(f"{INDEX} = int({IDENTITY}) % 12"), model.encoder)
     donors = np.stack([np.random.default_rng(seed).permutation(len(inputs)) for seed in range(2)])
-    margin, swapped = swapped_margins(trees_of(model.trees), inputs, donors)
+    margin, swapped = swapped_margins(model.plain_trees(), inputs, donors)
 
     variants = np.where(np.eye(inputs.shape[1], dtype=bool), inputs[donors][:, :, None, :], inputs[None, :, None, :])
     np.testing.assert_allclose(1 / (1 + np.exp(-2 * margin)), chances(spark, model, inputs))
@@ -268,7 +315,10 @@ def test_cross_validation_prefers_the_better_settings_and_obeys_its_timeout(hold
     assert rows_of(cross_validate(holdout, candidates, timeout=0), "trial", "is_best") == [(1, True)]
 
 
-def test_trials_are_all_different():
+def test_trials_start_from_the_base_settings_and_spread_over_the_grid():
+    pairs = [(trial.max_depth, trial.learning_rate) for trial in candidate_settings(4)]
+    assert pairs == [(5, 0.1), (2, 0.4), (2, 0.05), (6, 0.4)]
+    assert candidate_settings(2, QUICK)[0] == QUICK
     assert len(set(candidate_settings(20))) == 20
     with pytest.raises(ValueError, match="from 1 to 20"):
         candidate_settings(21)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from encore.parallel import MOST_TASK_ROWS, side_by_side, task_count
+from encore.parallel import side_by_side, task_count
 from encore.queries.__main__ import main
 from encore.queries.catalog import all_queries
 from encore.queries.definitions import definition
@@ -35,9 +35,9 @@ def test_concurrent_jobs_keep_their_order_the_callers_properties_and_their_error
         side_by_side(spark, [lambda: 1, lambda: 1 / 0])
 
 
-def test_model_tasks_stay_bounded_however_many_rows_there_are(spark):
-    assert task_count(spark, rows=0, fewest=100) == task_count(spark, rows=100, fewest=100) == 1
-    assert task_count(spark, rows=10**11, fewest=100) * MOST_TASK_ROWS >= 10**11
+def test_model_tasks_stay_bounded_however_many_rows_there_are():
+    assert task_count(rows=0, task_rows=100) == task_count(rows=100, task_rows=100) == 1
+    assert task_count(rows=10**11 + 1, task_rows=100) == 10**9 + 1
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
