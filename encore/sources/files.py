@@ -5,7 +5,7 @@ from functools import cached_property
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"(\d{10})-\w+-\w+")
 
@@ -72,14 +72,24 @@ class Location:
         if not self._files.rename(draft, self._path) and not self.exists():
             raise OSError(f"could not create {self}")
 
+    def create_table(self, rows: DataFrame) -> None:
+        """Write ``rows`` as this new Parquet folder, which appears whole or not at all."""
+        draft = Location(self.spark, f"{self._text.rpartition('/')[0]}/_draft-{uuid4().hex}")
+        rows.write.parquet(str(draft))
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise OSError(f"could not create {self}")
+
     def versions(self) -> list["Location"]:
         """The numbered entries of this folder, newest first. They need not be complete."""
         return [self / name for name in reversed(self.names()) if _VERSION.fullmatch(name)]
 
+    def next_number(self) -> int:
+        """The number, from 1, that the next version in this folder will have."""
+        return max((int(match[1]) for match in map(_VERSION.fullmatch, self.names()) if match), default=0) + 1
+
     def next_version(self, kind: str) -> "Location":
         """An unused place that sorts after all versions so far, so that nothing has to be overwritten."""
-        numbers = [int(match[1]) for match in map(_VERSION.fullmatch, self.names()) if match]
-        return self / f"{max(numbers, default=0) + 1:010d}-{uuid4().hex[:8]}-{kind}"
+        return self / f"{self.next_number():010d}-{uuid4().hex[:8]}-{kind}"
 
 
 class TemporaryFolder(Location):

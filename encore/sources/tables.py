@@ -17,6 +17,7 @@ from encore.sources.schemas import check_schema
 
 _SCHEMA_FILE = "_schema.json"
 _RETIRED_FILE = "_RETIRED"
+_INHERITED_FILE = "_inherited.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # By default a task sorts all its rows by partition before writing them, which would spill the panel to disk.
@@ -96,7 +97,7 @@ class KeyedTable:
 
     Every write goes to a new numbered folder and counts only once it is complete. So an upsert costs as much as
     its changes, a stop at any point leaves the earlier table readable, and repeating an upsert changes no value.
-    One job at a time may write.
+    Several jobs may upsert and compact at once.
     """
 
     def __init__(self, folder: Location, keys: Sequence[str], compact_after: int = 16):
@@ -108,15 +109,7 @@ class KeyedTable:
         return bool(self._live_versions())
 
     def read(self) -> DataFrame:
-        versions = [version.read() for version in self._live_versions()]
-        if not versions:
-            raise MissingInputError(f"no table has been stored at {self.folder}")
-        snapshot, *change_sets = versions
-        if not change_sets:
-            return snapshot
-        changes = self._newest_per_key(change_sets)
-        unchanged = join_lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti")
-        return unchanged.unionByName(changes).select(*snapshot.columns)
+        return self._read(self._live_versions())
 
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may repeat keys or have null keys, which no change ever matches."""
@@ -128,31 +121,59 @@ class KeyedTable:
         if not versions:
             self.reset(changes)
             return
-        schema = versions[0].schema()
+        schema, stored = versions[0].schema(), TenantTable(self.folder.next_version("changes"))
         check_schema(f"changes for {self.folder}", changes.schema, schema)
-        TenantTable(self.folder.next_version("changes")).append(changes.select(*schema.names))
-        if len(versions) >= self._compact_after:
+        stored.append(changes.select(*schema.names))
+        if any(_is_snapshot(version) and version.name > stored.folder.name for version in self.folder.versions()):
+            # A compaction began while these changes were being written, and may not have seen them.
+            self.upsert(stored.read())
+        elif len(versions) >= self._compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new snapshot, which reads as a plain scan."""
-        if len(self._live_versions()) > 1:
-            self.reset(self.read())
+        """Fold the changes into a new snapshot. For tenants without any, it only points at their earlier files."""
+        if len(self._live_versions()) <= 1:
+            return
+        # The snapshot takes its place before the table is read, so every later upsert goes on top of it.
+        snapshot = self.folder.next_version("snapshot")
+        snapshot.make_folder()
+        versions = self._live_versions()
+        touched = {tenant for changes in versions[1:] for tenant in changes.tenants()}
+        inherited = {tenant: holder for tenant, holder in _holders(versions[0]).items() if tenant not in touched}
+        (snapshot / _INHERITED_FILE).create(json.dumps(inherited))
+        TenantTable(snapshot).append(self._read(versions, touched))
 
     def superseded_folders(self) -> list[str]:
-        """Versions older than the current snapshot, which a retention policy may remove."""
-        live = self._live_versions()
-        return [str(version) for version in self.folder.versions() if live and version.name < live[0].folder.name]
+        """Versions that the current snapshot has replaced in full, which a retention policy may remove."""
+        if not (live := self._live_versions()):
+            return []
+        older = (version for version in self.folder.versions() if version.name < live[0].folder.name)
+        in_use = set(_holders(live[0]).values())
+        return [str(version) for version in older if version.name not in in_use]
 
     def _live_versions(self) -> list[TenantTable]:
-        """The newest complete snapshot and the complete change sets after it, oldest first."""
+        """The newest complete snapshot and the complete change sets with any rows after it, oldest first."""
         live = []
-        for version in map(TenantTable, self.folder.versions()):
-            if version.exists():
+        for version in filter(TenantTable.exists, map(TenantTable, self.folder.versions())):
+            if _is_snapshot(version.folder):
+                return [version, *live]
+            if version.tenants():
                 live.insert(0, version)
-                if version.folder.name.endswith("snapshot"):
-                    break
-        return live
+        return []
+
+    def _read(self, versions: Sequence[TenantTable], tenants: Collection[str] | None = None) -> DataFrame:
+        if not versions:
+            raise MissingInputError(f"no table has been stored at {self.folder}")
+        held = {versions[0].folder.name: []}
+        for tenant, holder in _holders(versions[0]).items():
+            if tenants is None or tenant in tenants:
+                held.setdefault(holder, []).append(tenant)
+        snapshot = stack(TenantTable(self.folder / holder).read(own) for holder, own in held.items())
+        if not (change_sets := [version.read(tenants) for version in versions[1:]]):
+            return snapshot
+        changes = self._newest_per_key(change_sets)
+        unchanged = join_lookup(snapshot, changes.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(changes).select(*snapshot.columns)
 
     def _newest_per_key(self, change_sets: Sequence[DataFrame]) -> DataFrame:
         if len(change_sets) == 1:
@@ -160,3 +181,14 @@ class KeyedTable:
         values = F.struct(*(name for name in change_sets[0].columns if name not in self.keys))
         changes = stack(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(change_sets))
         return changes.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("_row")).select(*self.keys, "_row.*")
+
+
+def _is_snapshot(version: Location) -> bool:
+    return version.name.endswith("snapshot")
+
+
+def _holders(snapshot: TenantTable) -> dict[str, str]:
+    """For each tenant of a snapshot, the name of the version that holds its files."""
+    record = snapshot.folder / _INHERITED_FILE
+    inherited = json.loads(record.read_text()) if record.exists() else {}
+    return inherited | dict.fromkeys(snapshot.tenants(), snapshot.folder.name)

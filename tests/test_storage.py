@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from encore.errors import EncoreError, MissingInputError, SchemaError
 from encore.sources.files import Location, folder_name
-from encore.sources.scratch import materialize, shared_folder
+from encore.sources.scratch import materialize, shared_folder, working_tables
 from encore.sources.tables import KeyedTable, TenantTable
 from tests.compare import rows_of
 
@@ -67,7 +67,45 @@ def test_the_newest_change_replaces_all_rows_of_its_key(keyed, frame):
 
     keyed.upsert(frame(("A", "x", None)))
     assert rows_of(keyed.read()) == expected
-    assert [Path(folder).is_dir() for folder in keyed.superseded_folders()] == [True] * 4
+    assert [Path(folder).is_dir() for folder in keyed.superseded_folders()] == [True] * 3
+
+
+def test_compaction_rewrites_only_the_tenants_that_changed(keyed, frame):
+    def snapshots():
+        return [TenantTable(version).tenants() for version in keyed.folder.versions() if "snapshot" in version.name]
+
+    keyed.reset(frame(("A", "x", 1), ("B", "x", 1), ("", "x", 1)))
+    for changes in (frame(("A", "x", 2)), frame(), frame(("B", "y", 3))):
+        keyed.upsert(changes)
+        keyed.compact()
+    assert snapshots() == [["B"], ["A"], ["", "A", "B"]]
+    assert rows_of(keyed.read()) == [("", "x", 1), ("A", "x", 2), ("B", "x", 1), ("B", "y", 3)]
+    assert not any(folder.endswith("snapshot") for folder in keyed.superseded_folders())
+
+
+@pytest.mark.parametrize("interrupted", ["snapshot", "changes"])
+def test_an_upsert_survives_a_compaction_at_the_same_time(keyed, frame, monkeypatch, interrupted):
+    keyed.reset(frame(("A", "x", 1)))
+    keyed.upsert(frame(("A", "y", 2)))
+    writes = {"snapshot": keyed.compact, "changes": lambda: keyed.upsert(frame(("A", "x", 3)))}
+    first, append = writes.pop(interrupted), TenantTable.append
+
+    def append_after_the_other_write(table, rows):
+        table.folder.make_folder()
+        if writes:
+            writes.popitem()[1]()
+        append(table, rows)
+
+    monkeypatch.setattr(TenantTable, "append", append_after_the_other_write)
+    first()
+    assert rows_of(keyed.read()) == [("A", "x", 3), ("A", "y", 2)]
+
+
+def test_working_tables_last_until_the_end_of_their_block(spark):
+    with working_tables() as store:
+        files = [Location(spark, name) for name in store(spark.range(3), "test").inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
 
 
 def test_a_write_that_fails_leaves_the_earlier_table_readable(keyed, frame):
