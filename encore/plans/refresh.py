@@ -1,12 +1,15 @@
 """Keeping stored weekly activity up to date without rebuilding all history."""
 
+import json
 from datetime import datetime
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from encore.columns import CUSTOMER_PERIOD, LOADED_AT, PERIOD
+from encore.columns import CUSTOMER_PERIOD, LOADED_AT, PERIOD, TENANT
 from encore.functions.periods import WEEKLY
 from encore.functions.times import timestamp
+from encore.functions.values import filled
 from encore.operators import activity
 from encore.operators.joins import join_lookup, stack
 from encore.sources.extracts import Extracts
@@ -22,10 +25,19 @@ def _progress(workspace: Workspace) -> Location:
     return workspace.weekly_activity.folder / "_progress"
 
 
-def loaded_through(workspace: Workspace) -> datetime | None:
-    """The load time of the newest row that the stored weekly activity takes into account."""
+def loaded_through(workspace: Workspace) -> dict[tuple[str, str], datetime]:
+    """Per source table and tenant, the load time of the newest row that the stored weekly activity has counted."""
     records = _progress(workspace).versions()
-    return datetime.fromisoformat(records[0].read_text()) if records else None
+    entries = json.loads(records[0].read_text()) if records else []
+    return {(table, tenant): datetime.fromisoformat(time) for table, tenant, time in entries}
+
+
+def _is_new(table: str, progress: dict[tuple[str, str], datetime]) -> Column:
+    own = [(F.lit(tenant), timestamp(time)) for (source, tenant), time in progress.items() if source == table]
+    if not own:
+        return F.lit(True)
+    since = F.try_element_at(F.create_map(*(part for entry in own for part in entry)), TENANT)
+    return filled(F.col(LOADED_AT) > since, True)
 
 
 def refresh_weekly_activity(extracts: Extracts, workspace: Workspace, loaded_before: datetime | None = None) -> int:
@@ -34,16 +46,21 @@ def refresh_weekly_activity(extracts: Extracts, workspace: Workspace, loaded_bef
     New rows may belong to old weeks and repeat ids that are already counted, so each customer week that they touch
     is counted afresh from its facts. That also makes a refresh that stopped half-way safe to repeat. While a load
     is still arriving, pass its time as ``loaded_before``, so that it is left whole for the next refresh.
+    Tenants and source tables may be loaded and refreshed at different times.
     """
-    since = loaded_through(workspace)
-    is_new = F.lit(True) if since is None else F.col(LOADED_AT) > timestamp(since)
+    progress = loaded_through(workspace)
     is_due = F.lit(True) if loaded_before is None else F.col(LOADED_AT) < timestamp(loaded_before)
-    facts = {table: activity.in_periods(extracts[table].where(is_due), TIME_COLUMNS[table], WEEKLY) for table in _MARKS}
+    facts = {}
+    for table in _MARKS:
+        rows = extracts[table].withColumns({"source": F.lit(table), "is_new": _is_new(table, progress)})
+        facts[table] = activity.in_periods(rows.where(is_due | ~F.col("is_new")), TIME_COLUMNS[table], WEEKLY)
 
-    new_rows = stack(rows.where(is_new).select(*CUSTOMER_PERIOD, LOADED_AT) for rows in facts.values())
-    touched = materialize(new_rows.groupBy(*CUSTOMER_PERIOD).agg(F.max(LOADED_AT).alias("last_loaded_at")), "touched")
-    weeks, newest, oldest = touched.agg(F.count("*"), F.max("last_loaded_at"), WEEKLY.start(F.min(PERIOD))).first()
-    if since is not None:
+    new_rows = stack(rows.where("is_new").select("source", *CUSTOMER_PERIOD, LOADED_AT) for rows in facts.values())
+    newest = F.max(LOADED_AT).alias(LOADED_AT)
+    arrivals = materialize(new_rows.groupBy("source", *CUSTOMER_PERIOD).agg(newest), "touched")
+    touched = arrivals.groupBy(*CUSTOMER_PERIOD).agg(F.max(LOADED_AT).alias("last_loaded_at"))
+    weeks, oldest = touched.agg(F.count("*"), WEEKLY.start(F.min(PERIOD))).first()
+    if progress:
         if not weeks:
             return 0
         # The time filter reaches the scans, so files older than the oldest touched week are skipped.
@@ -53,5 +70,8 @@ def refresh_weekly_activity(extracts: Extracts, workspace: Workspace, loaded_bef
     totals = activity.period_totals(*(_MARKS[table](rows, WEEKLY) for table, rows in facts.items()))
     workspace.weekly_activity.upsert(activity.with_period_start(totals.join(touched, list(CUSTOMER_PERIOD)), WEEKLY))
     if weeks:
-        _progress(workspace).next_version("loaded").create(newest.isoformat())
+        for table, tenant, time in arrivals.groupBy("source", TENANT).agg(newest).collect():
+            progress[table, tenant] = time
+        entries = [[*key, time.isoformat()] for key, time in progress.items()]
+        _progress(workspace).next_version("loaded").create(json.dumps(entries))
     return weeks

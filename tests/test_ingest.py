@@ -137,12 +137,26 @@ def test_a_refresh_rewrites_only_the_weeks_that_late_rows_touch(spark, tmp_path,
     extracts, table = Extracts(spark, write_extracts(tmp_path, mobile_comms=messages)), workspace.weekly_activity
     assert refresh_weekly_activity(extracts, workspace, loaded_before=first_load) == 0
     assert refresh_weekly_activity(extracts, workspace, loaded_before=second_load) == 2
-    assert loaded_through(workspace) == first_load
+    assert loaded_through(workspace) == {("mobile_comms", TENANT): first_load}
 
     assert refresh_weekly_activity(extracts, workspace) == 1
     versions = table.folder.names()
     assert TenantTable(table.folder.versions()[0]).read().count() == 1
     assert refresh_weekly_activity(extracts, workspace) == 0
-    assert (table.folder.names(), loaded_through(workspace)) == (versions, second_load)
+    assert (table.folder.names(), loaded_through(workspace)) == (versions, {("mobile_comms", TENANT): second_load})
     counts = rows_of(table.read(), "org_mnemonic", "external_link_id", "count_of_mobile_comms")
     assert counts == [(TENANT, "A", 2), (TENANT, "B", 1)]
+
+
+def test_a_tenant_or_source_that_lags_is_not_skipped(spark, tmp_path, workspace):
+    monday, early, late = at("2024-01-01"), at("2024-01-02"), at("2024-01-09")
+    columns = "org_mnemonic external_link_id received_date payment_amount loaded_at"
+    gifts = records(columns, ("A", "x", monday, 1.0, late), ("B", "x", monday, 2.0, early))
+    notes = records("org_mnemonic external_link_id create_datetime note_id loaded_at", ("A", "x", monday, "n", early))
+    without_notes = Extracts(spark, write_extracts(tmp_path / "first", donor=gifts))
+    everything = Extracts(spark, write_extracts(tmp_path / "second", donor=gifts, touchpoints=notes))
+
+    loads = without_notes.limited_to(["A"]), without_notes, everything, everything
+    assert [refresh_weekly_activity(extracts, workspace) for extracts in loads] == [1, 1, 1, 0]
+    weeks = workspace.weekly_activity.read()
+    assert rows_of(weeks, "org_mnemonic", "payment_amount", "num_touchpoints") == [("A", 1, 1), ("B", 2, 0)]
