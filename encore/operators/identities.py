@@ -10,10 +10,14 @@ from encore.operators.joins import join_lookup
 from encore.sources.scratch import materialize
 
 
+def known_accounts(identity_map: DataFrame) -> DataFrame:
+    """The distinct complete pairs of account and identity."""
+    return identity_map.where(all_present(ACCOUNT, IDENTITY)).select(ACCOUNT, IDENTITY).distinct()
+
+
 def resolve_identities(rows: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Each row once per distinct identity of its account, or once with a null identity if there is none."""
-    known = identity_map.where(all_present(ACCOUNT, IDENTITY)).select(ACCOUNT, IDENTITY).distinct()
-    return join_lookup(rows, known, [ACCOUNT], "left")
+    return join_lookup(rows, known_accounts(identity_map), [ACCOUNT], "left")
 
 
 def identity_clusters(identity_map: DataFrame) -> DataFrame:

@@ -14,12 +14,19 @@ def subscription_purchases(purchases: DataFrame, tickets: DataFrame, performance
 
     Each has its season and ``purchase_days``, the whole days by which it preceded the show. It appears once per
     listing of its performance; the copies are made after the last join, so they are never shuffled.
-    ``purchases`` may be a stream.
     """
-    of_product = performances.attach(purchases.where(all_present(IDENTITY)), PERFORMANCE)
+    return per_listing(join_lookup(product_purchases(purchases, performances), tickets, TICKET))
+
+
+def product_purchases(purchases: DataFrame, performances: Dimension) -> DataFrame:
+    """Known customers' purchases for the given product ``performances``. ``purchases`` may be a stream."""
+    return performances.attach(purchases.where(all_present(IDENTITY)), PERFORMANCE)
+
+
+def per_listing(purchases: DataFrame) -> DataFrame:
+    """Product purchases with their ``purchase_days``, once per listing. ``purchases`` may be a stream."""
     return (
-        join_lookup(of_product, tickets, TICKET)
-        .withColumn("purchase_days", whole_days(F.col("transaction_datetime"), F.col("start_datetime")))
+        purchases.withColumn("purchase_days", whole_days(F.col("transaction_datetime"), F.col("start_datetime")))
         .withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
         .drop("listing", "listings")
     )

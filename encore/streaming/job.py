@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from encore.session import session_defaults
 from encore.sources.files import Location
+from encore.sources.scratch import working_tables
 from encore.sources.tables import KeyedTable
+from encore.streaming.lookup import StaticLookup
 
 # RocksDB keeps state on the executors' disks rather than on their heaps, and uploads only what a batch changed.
 _STATE_ON_DISK = {
@@ -80,3 +82,35 @@ class UpsertJob(StreamJob):
 
     def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
         yield self.current_rows(stream).writeStream.outputMode("update").foreachBatch(self.store)
+
+
+class LookupJob(UpsertJob):
+    """An upsert job whose stream is first joined to a large static table.
+
+    Inside a stateful query that join would shuffle the whole table for every batch, and could not split a hot key. So
+    a first query joins batch by batch and hands each one over exactly once, and a second query aggregates them.
+    """
+
+    def __init__(self, home: Location, lookup: StaticLookup):
+        super().__init__(home)
+        self._lookup = lookup
+
+    @abstractmethod
+    def to_look_up(self, stream: DataFrame) -> DataFrame:
+        """The stream whose joined rows ``current_rows`` is given."""
+
+    def hand_over(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's joined rows for the second query, unless an earlier attempt has."""
+        joined = self.home / "joined" / f"batch-{batch_id}"
+        with working_tables() as store:
+            # Even a repeated batch must be read in full, or its state would not be saved.
+            batch = store(batch, "batch")
+            if not joined.exists():
+                joined.create_table(self._lookup.join(batch, store))
+
+    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
+        rows, joined = self.to_look_up(stream), self.home / "joined"
+        joined.make_folder()
+        yield rows.writeStream.outputMode("update").foreachBatch(self.hand_over)
+        reader = stream.sparkSession.readStream.schema(rows.join(self._lookup.rows, list(self._lookup.keys)).schema)
+        yield from super().writers(reader.option("recursiveFileLookup", "true").parquet(str(joined)))

@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.columns import ATTRIBUTE, CUSTOMER, CUSTOMER_SEASON, LOADED_AT, SEASON
+from encore.columns import ATTRIBUTE, CUSTOMER, CUSTOMER_SEASON, LOADED_AT, SEASON, TICKET
 from encore.functions.values import all_present
-from encore.operators.purchases import season_rollup, subscription_purchases
+from encore.operators.purchases import per_listing, product_purchases, season_rollup
 from encore.operators.scores import attribute_name
 from encore.plans.features import FeaturePlan
 from encore.sources.files import Location
 from encore.sources.scratch import materialize
 from encore.sources.tables import KeyedTable
-from encore.streaming.job import UpsertJob
+from encore.streaming.job import LookupJob
+from encore.streaming.lookup import StaticLookup
 
 
-class _PurchaseJob(UpsertJob):
+class _PurchaseJob(LookupJob):
     """Selects the plan's subscription purchases. The ticket list is stored once, not derived for every batch."""
 
     def __init__(self, home: Location, plan: FeaturePlan):
-        super().__init__(home)
-        self._tickets = materialize(plan.tickets, "tickets")
+        super().__init__(home, StaticLookup(materialize(plan.tickets, "tickets"), TICKET))
         self._performances = plan.performances
 
-    def purchases(self, stream: DataFrame) -> DataFrame:
-        return subscription_purchases(stream, self._tickets, self._performances)
+    def to_look_up(self, stream: DataFrame) -> DataFrame:
+        return product_purchases(stream, self._performances)
 
 
 class SeasonRollup(_PurchaseJob):
@@ -32,7 +32,7 @@ class SeasonRollup(_PurchaseJob):
     keys = CUSTOMER_SEASON
 
     def current_rows(self, stream: DataFrame) -> DataFrame:
-        return season_rollup(self.purchases(stream))
+        return season_rollup(per_listing(stream))
 
 
 class RenewalOverride(_PurchaseJob):
@@ -50,7 +50,7 @@ class RenewalOverride(_PurchaseJob):
         self._season_on_sale = season_on_sale
 
     def current_rows(self, stream: DataFrame) -> DataFrame:
-        buyers = self.purchases(stream).where(F.col(SEASON) == self._season_on_sale).groupBy(*CUSTOMER)
+        buyers = stream.where(F.col(SEASON) == self._season_on_sale).groupBy(*CUSTOMER)
         return buyers.agg(F.min("transaction_datetime").alias("renewed_at"), F.max(LOADED_AT).alias(LOADED_AT))
 
     def store(self, changed: DataFrame, batch_id: int) -> None:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from encore.columns import CUSTOMER_WEEK, LOADED_AT, TENANT
+from encore.columns import ACCOUNT, CUSTOMER_WEEK, LOADED_AT, TENANT
 from encore.functions.codes import is_scan, is_subscription
 from encore.functions.periods import WEEKLY
 from encore.functions.values import all_present
 from encore.operators.activity import scan_marks
-from encore.operators.identities import resolve_identities
+from encore.operators.identities import known_accounts
 from encore.operators.tickets import HOLDING
 from encore.sources.files import Location
 from encore.sources.schemas import SCHEMAS
+from encore.sources.scratch import materialize
 from encore.streaming.activity import weekly_sums
-from encore.streaming.job import StreamJob, UpsertJob
+from encore.streaming.job import LookupJob, StreamJob
+from encore.streaming.lookup import StaticLookup
 from encore.streaming.state import first_arrivals
 
 _TRANSACTION = StructType([field for field in SCHEMAS["ticket_history"] if field.name != LOADED_AT])
@@ -35,32 +37,24 @@ class HistoryLanding(StreamJob):
         return rows.fillna("", [TENANT]).select(TENANT, *rows.drop(TENANT).columns)
 
 
-class SubscriptionScans(UpsertJob):
+class SubscriptionScans(LookupJob):
     """The subscription tickets each customer used per week, when a scan may arrive before or after its sale.
 
     The first query remembers, per ticket and account, whether the sale has arrived and in which weeks there were
-    scans. It passes those weeks on once both are known. The second counts them per customer, and ignores the ones
-    that it is told again.
+    scans. It passes those weeks on, with the account's identities, once both are known. The second counts them per
+    customer, and ignores the ones that it is told again.
     """
 
     keys = CUSTOMER_WEEK
 
     def __init__(self, home: Location, identity_map: DataFrame):
-        super().__init__(home)
-        self._identity_map = identity_map
+        super().__init__(home, StaticLookup(materialize(known_accounts(identity_map), "accounts"), (ACCOUNT,)))
 
-    def writers(self, stream: DataFrame) -> Iterator[DataStreamWriter]:
-        confirmed, handover = _confirmed_scans(stream), self.home / "confirmed_scans"
-
-        def pass_on(scans: DataFrame, batch_id: int) -> None:
-            scans.write.parquet(str(handover), mode="append")
-
-        handover.make_folder()
-        yield confirmed.writeStream.outputMode("update").foreachBatch(pass_on)
-        yield from super().writers(stream.sparkSession.readStream.schema(confirmed.schema).parquet(str(handover)))
+    def to_look_up(self, stream: DataFrame) -> DataFrame:
+        return _confirmed_scans(stream)
 
     def current_rows(self, stream: DataFrame) -> DataFrame:
-        return weekly_sums(scan_marks(resolve_identities(stream, self._identity_map), WEEKLY).dropDuplicates())
+        return weekly_sums(scan_marks(stream, WEEKLY).dropDuplicates())
 
 
 def _confirmed_scans(history: DataFrame) -> DataFrame:
