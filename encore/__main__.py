@@ -33,12 +33,12 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--tenants", nargs="+", help="tenants to cover (default: all)")
     run.add_argument("--product-line", default=Settings.product_line, help="default: %(default)s")
     run.add_argument("--frequency", default=Settings.frequency, choices=FREQUENCIES, help="default: %(default)s")
-    run.add_argument("--as-of", type=datetime.fromisoformat, help="time to score at (default: now)")
+    run.add_argument("--as-of", type=datetime.fromisoformat, help="time to score at (default: when the run began)")
     run.add_argument("--publish", action="store_true", help="store the scores and update the profile attributes")
     run.add_argument("--recode-categories", action="store_true", help="count e.g. Musicals as Broadway")
     run.add_argument("--true-lead-delta", action="store_true", help="use the real yearly change in lead time")
     run.add_argument("--save-full-model", action="store_true", help="score with the model of all seasons")
-    run.add_argument("--diagnostics", action="store_true", help="also store curves, top features and a projection")
+    run.add_argument("--diagnostics", action="store_true", help="also store curves, thresholds and top features")
     run.add_argument("--trials", type=int, default=Settings.trials, help="boosting settings to cross-validate")
     run.add_argument("--tuning-timeout", type=float, help="seconds after which no further trial starts")
 
@@ -50,10 +50,9 @@ def parser() -> argparse.ArgumentParser:
 
 
 def settings_from(arguments: argparse.Namespace) -> Settings:
-    """The settings that parsed arguments stand for. This is the only place where the clock is read."""
+    """The settings that parsed arguments stand for."""
     given = vars(arguments) | {
         "tenants": tuple(arguments.tenants) if arguments.tenants else None,
-        "as_of": arguments.as_of or datetime.now(),
         "boosting": Boosting(**{setting.name: getattr(arguments, setting.name) for setting in fields(Boosting)}),
     }
     return Settings(**{setting.name: given[setting.name] for setting in fields(Settings)})
@@ -75,7 +74,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         JdbcDatabase(arguments.jdbc_url) if arguments.jdbc_url else None,
     )
     try:
-        run.execute(*arguments.stages)
+        run.started_at(datetime.now()).execute(*arguments.stages)
     except EncoreError as error:
         print(f"encore: {error}", file=sys.stderr)
         return 1

@@ -54,4 +54,4 @@ def update_db_job(spark: SparkSession, data_dir: str) -> DataFrame:
     logged, workspace = scores.as_scores(Extracts(spark, data_dir)["score_log"]), Workspace.temporary(spark)
     publish.publish_latest(workspace, scores.latest_runs(logged), Settings(publish=True))
     publish.update_db_stage(workspace, ParquetDatabase(workspace.product_scores))
-    return workspace.product_scores.read()
+    return workspace.product_scores.read() if workspace.product_scores.exists() else logged.limit(0)
