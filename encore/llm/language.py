@@ -26,7 +26,10 @@ MODEL_BYTES = 64 * 2**20
 # A long text would soon copy from itself instead of from the dictionary, so it is compressed block by block.
 _BLOCK_BYTES = 2048
 _EXCERPT_CHARS = 256
-_LEVEL = 3
+_LEVEL = 6
+
+# A block that barely shrinks is stored as it is, whatever the dictionary. With this ending even a tiny one shrinks.
+_FILLER = bytes(64)
 
 # A lead of this many compressed bytes multiplies a language's odds by e.
 _BYTES_PER_LOG_ODDS = 3.0
@@ -55,7 +58,7 @@ class LanguageModel:
         def judge(texts: pa.Array) -> pa.Array:
             if not compressors:
                 compressors.extend(map(_compressor, shared.value))
-            sizes = compressed_sizes(texts, compressors)
+            sizes = compressed_sizes(_plain_words(texts), compressors)
             ranked = np.sort(sizes, axis=1)
             score = 1 / np.exp((ranked[:, :1] - ranked) / _BYTES_PER_LOG_ODDS).sum(axis=1)
             margin = (ranked[:, 1] - ranked[:, 0]) / ranked[:, 1].clip(1) if len(names) > 1 else np.ones(len(texts))
@@ -95,13 +98,13 @@ def fit_languages(docs: DataFrame, excerpts: int = 512, seed: int = 0) -> Langua
     return LanguageModel({language: b" ".join(found) for language, found in parts.items()})
 
 
-def compressed_sizes(texts: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
+def compressed_sizes(texts: list[bytes], compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
     """The compressed size of each text (rows) with each compressor (columns)."""
     owners, blocks = [], []
-    for number, text in enumerate(_plain_words(texts)):
+    for number, text in enumerate(texts):
         for start in range(0, len(text), _BLOCK_BYTES):
             owners.append(number)
-            blocks.append(text[start : start + _BLOCK_BYTES])
+            blocks.append(text[start : start + _BLOCK_BYTES] + _FILLER)
     sizes = ([len(compressor.compress(block)) for block in blocks] for compressor in compressors)
     return np.column_stack([np.bincount(np.array(owners, int), own, len(texts)) for own in sizes])
 
