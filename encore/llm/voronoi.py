@@ -5,8 +5,9 @@ puts each at most 2ε farther from the other's pivot than from its own. So a set
 whose window of 2ε it lies, and the cells are then divided in the same way (Jacox and Samet, "Metric Space Similarity
 Joins", 2008). Two sets that were both guests at one level are not compared, so each link is found exactly once.
 
-No pivot divides a tight cluster of near copies. It is cut into tiles of bounded size instead, and each tile reports one
-row per set rather than its pairs.
+No pivot divides a tight cluster of near copies. But the sets within ε/2 of its centre, its core, all link with each
+other and need only be counted. The rest is compared in tiles of bounded size, and each tile reports one row per set
+rather than its pairs.
 """
 
 import numpy as np
@@ -41,44 +42,48 @@ def voronoi_join(sets: DataFrame, percent: int, region_sets: int, chunk_sets: in
     ``node``, ``links`` and ``root``: a node's links add up to the copies of all its partners, and the pairs of node and
     root connect just the nodes that the links connect.
     """
-    members, finished = sets.withColumn("guest", F.lit(0).cast("long")).select(*_MEMBER), []
-    members = members.withColumn("parent", F.lit(None).cast("string"))
+    members = sets.withColumns({"guest": F.lit(0).cast("long"), "parent": F.lit(None).cast("string")})
+    small, large = [], []
     for level in range(_MOST_LEVELS + 1):
-        members = store(members, "regions")
         regions = store(_region_plan(members, level, region_sets, chunk_sets), "regions")
         planned = Lookup(regions).attach(members, ["region"])
-        finished.append(planned.where(~F.col("divide")))
-        if regions.where("divide").isEmpty():
+        steps = set(regions.agg(F.collect_set("step")).first()[0])
+        small.append(planned.where("step = 'compare'").select(*_MEMBER))
+        if "tile" in steps:
+            large.append(planned.where("step = 'tile'").select(*_MEMBER))
+        if "divide" not in steps:
             break
-        members = _divide(planned.where("divide"), level, 1 - percent / 100)
+        members = store(_divide(planned.where("step = 'divide'"), level, 1 - percent / 100), "regions")
+
+    tiles, counted = [stack(small).withColumns(dict.fromkeys(("chunk", "low", "high"), F.lit(0)))], []
+    if large:
+        clusters = store(_with_core(stack(large), 1 - percent / 100, store), "clusters")
+        clusters = Lookup(store(_cluster_plan(clusters, chunk_sets), "clusters")).attach(clusters, ["region"])
+        tiles.append(_in_tiles(clusters))
+        counted.append(clusters.where("in_core").selectExpr("node", "core_copies - copies AS links", "root"))
 
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, percent)
 
-    chunk, other = F.col("chunk"), F.col("other")
-    return (
-        stack(finished)
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(*_MEMBER, chunk, F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high"))
-        .groupBy("region", "low", "high")
-        .applyInArrow(join, "node long, links long, root long")
-    )
+    compared = stack(tiles).groupBy("region", "low", "high").applyInArrow(join, "node long, links long, root long")
+    return stack([compared, *counted])
 
 
 def _region_plan(members: DataFrame, level: int, region_sets: int, chunk_sets: int) -> DataFrame:
-    """Whether to ``divide`` each region, and otherwise into how many ``chunks`` to cut it."""
-    residents = F.count_if(F.col("guest") < 2 ** max(level - 1, 0))
-    sizes = members.groupBy("parent", "region").agg(
-        F.count("*").alias("sets"), residents.alias("residents"), F.sum(F.size("shingles")).alias("elements")
-    )
+    """Each region's next ``step``: to 'divide' it by pivots, to 'compare' its sets at once, or to 'tile' it."""
+    residents = F.count_if(F.col("guest") < 2 ** max(level - 1, 0)).alias("residents")
+    chunks = _chunk_count(F.lit(True), chunk_sets).alias("chunks")
+    sizes = members.groupBy("parent", "region").agg(F.count("*").alias("sets"), residents, chunks)
     sets = F.col("sets")
     shrank = sets <= _LEAST_PROGRESS * F.sum("residents").over(Window.partitionBy("parent")) if level else F.lit(True)
-    return sizes.select(
-        "region",
-        ((sets > region_sets) & shrank & F.lit(level < _MOST_LEVELS)).alias("divide"),
-        F.least(sets, F.ceil(F.greatest(sets / chunk_sets, F.col("elements") / _CHUNK_ELEMENTS))).alias("chunks"),
-    )
+    step = F.when((sets > region_sets) & shrank & F.lit(level < _MOST_LEVELS), "divide")
+    return sizes.select("region", step.when(F.col("chunks") <= 2, "compare").otherwise("tile").alias("step"))
+
+
+def _chunk_count(included: Column, chunk_sets: int) -> Column:
+    """How many chunks the included sets of a group fill. A tile holds two."""
+    sets, elements = F.count_if(included), F.sum(F.when(included, F.size("shingles")))
+    return F.least(sets, F.ceil(F.greatest(sets / chunk_sets, elements / _CHUNK_ELEMENTS)))
 
 
 def _distance(left: Column, right: Column) -> Column:
@@ -115,6 +120,39 @@ def _divide(members: DataFrame, level: int, radius: float) -> DataFrame:
     )
 
 
+def _with_core(members: DataFrame, radius: float, store: Store) -> DataFrame:
+    """Add ``in_core``: whether a set is at home, and within half the radius of the shingles that most sets have."""
+    sizes = Lookup(store(members.groupBy("region").agg(F.count("*").alias("sets")), "centres"))
+    postings = sizes.attach(members, ["region"]).select("region", "sets", F.explode("shingles").alias("shingle"))
+    usual = postings.groupBy("region", "sets", "shingle").count().where(2 * F.col("count") > F.col("sets"))
+    centres = Lookup(store(usual.groupBy("region").agg(F.collect_list("shingle").alias("centre")), "centres"))
+    is_close = F.col("centre").isNotNull() & (_distance(F.col("shingles"), F.col("centre")) < radius / 2 - _ROUNDING)
+    in_core = (is_close & (F.col("guest") == 0)).alias("in_core")
+    return centres.attach(members, ["region"], "left").select(*_MEMBER, in_core)
+
+
+def _cluster_plan(members: DataFrame, chunk_sets: int) -> DataFrame:
+    in_core = F.col("in_core")
+    return members.groupBy("region").agg(
+        _chunk_count(~in_core, chunk_sets).alias("rim_chunks"),
+        _chunk_count(in_core, chunk_sets).alias("core_chunks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(in_core, F.col("node"))).alias("root"),
+    )
+
+
+def _in_tiles(members: DataFrame) -> DataFrame:
+    """Each set once for every tile of a ``low`` and a ``high`` chunk that holds its own, bar those of the core alone."""
+    rim, core, in_core, chunk, other = map(F.col, ("rim_chunks", "core_chunks", "in_core", "chunk", "other"))
+    dealt = F.xxhash64("node")
+    return (
+        members.withColumn("chunk", F.when(in_core, rim + F.pmod(dealt, core)).otherwise(F.pmod(dealt, rim)))
+        .where(rim > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, rim).otherwise(rim + core) - 1)))
+        .select(*_MEMBER, chunk, F.least(chunk, other).alias("low"), F.greatest(chunk, other).alias("high"))
+    )
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Compare the sets of one chunk with those of another, or with each other."""
     tile = tile.sort_by("node")

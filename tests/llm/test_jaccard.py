@@ -78,14 +78,24 @@ def test_regions_are_divided_recursively_and_each_link_is_counted_once(spark):
     sets, levels = [set(range(start, start + 100)) for start in range(250)], []
 
     def store(rows, purpose):
-        levels.append(materialize(rows, purpose))
-        return levels[-1]
+        stored = materialize(rows, purpose)
+        if "parent" in stored.columns:
+            levels.append(stored)
+        return stored
 
     rows = [("0", number, 1, sorted(own)) for number, own in enumerate(sets)]
     members = frame(spark, rows, "region string, node long, copies long, shingles array<long>")
-    links = voronoi_join(members, 90, 40, 30, store).groupBy("node").agg(F.sum("links"))
+    links = voronoi_join(members, 90, 40, 10, store).groupBy("node").agg(F.sum("links"))
     assert dict(links.collect()) == {number: len(own) for number, own in enumerate(partners_of(sets, 90))}
-    assert not levels[-2].where("region LIKE '0/%/%' AND guest > 0").isEmpty()
+    assert not levels[-1].where("region LIKE '0/%/%' AND guest > 0").isEmpty()
+
+
+def test_a_large_cluster_of_close_copies_is_counted_rather_than_compared(spark):
+    # Comparing them in chunks of 10 would take 50 million tiles.
+    shingles = F.array_append(F.sequence(F.lit(-30).cast("long"), F.lit(-1)), F.col("id")).alias("shingles")
+    members = spark.range(100_000).select(F.lit("0").alias("region"), F.col("id").alias("node"), shingles)
+    joined = voronoi_join(members.withColumn("copies", F.lit(1)), 80, 10**6, 10, materialize)
+    assert joined.groupBy("links", "root").count().collect() == [(99_999, 0, 100_000)]
 
 
 def test_empty_table(spark):
