@@ -57,7 +57,8 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SHORT_LINE_WORDS = 4
 _SENTENCE_ENDS = ".?!\"”»…。？！"
 
-# Training sequences are cut after this many lines, which bounds the depth of the recursions.
+# For training, the documents are laid end to end and cut into sequences of this many lines. Their labels seldom change
+# within a document, so the model would otherwise learn that content and boilerplate never follow each other.
 _TRAINING_CHAIN = 64
 
 
@@ -162,8 +163,7 @@ def fit_line_model(
     _, wording = np.unique(sample["wording"].to_numpy(), return_inverse=True)
     holders = np.bincount(wording, 1 - features[:, LINE_FEATURES.index("repeats_earlier_line")])
     is_content = (sample["label"].to_numpy() == 1) & (holders[wording] < shared_by)
-    is_first = changes(sample["sequence"].to_numpy(), sample["number"].to_numpy() // _TRAINING_CHAIN)
-    return LineModel(fit_crf(features, is_content, is_first))
+    return LineModel(fit_crf(features, is_content, np.arange(len(sample)) % _TRAINING_CHAIN == 0))
 
 
 def describe_lines(texts: pa.Array) -> Lines:
