@@ -99,8 +99,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
     shards = max(1, math.ceil((sizes.agg(F.sum("bytes")).first()[0] or 0) / ftrl.shard_bytes))
 
     def learn(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("place")
-        weights = learn_weights(list(_vectors(shard, ftrl.hash_bits)), shard["label"].to_pylist(), ftrl)
+        vectors, order = list(_vectors(shard, ftrl.hash_bits)), shard["place"].to_numpy().argsort()
+        weights = learn_weights([vectors[number] for number in order], shard["label"].to_numpy()[order], ftrl)
         features = np.flatnonzero(weights)
         return pa.table({"feature": features, "weight": weights[features]})
 
@@ -146,21 +146,22 @@ def learn_weights(vectors: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequ
 
     for _ in range(ftrl.epochs):
         for (features, values), label in zip(vectors, labels):
-            features = features.astype(np.intp)
+            features, values = features.astype(np.intp), values.astype(float)
             own_pull, own_norm = pull[features], gradient_norm[features]
             weights = weights_of(own_pull, own_norm)
             gradient = (_sigmoid(weights @ values) - label) * values
             new_norm = np.sqrt(own_norm**2 + gradient**2)
             pull[features] = own_pull + gradient - (new_norm - own_norm) / ftrl.alpha * weights
             gradient_norm[features] = new_norm
-    return weights_of(pull, gradient_norm)
+    active = np.flatnonzero((pull > ftrl.l1) | (pull < -ftrl.l1))
+    return np.bincount(active, weights_of(pull[active], gradient_norm[active]), len(pull)).astype(float, copy=False)
 
 
 def _vectors(shard: pa.Table, hash_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in sliced_batches(shard.to_batches()):
         owners, features, values = hashed_features(batch["text"], hash_bits)
         cuts = np.searchsorted(owners, np.arange(1, len(batch)))
-        yield from zip(np.split(features.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts))
+        yield from zip(np.split(features.astype(np.int32), cuts), np.split(values.astype(np.float16), cuts))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
