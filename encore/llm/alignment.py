@@ -91,7 +91,8 @@ class PatternIndex(NamedTuple):
         texts = np.repeat(bounds.searchsorted(places, "right") - 1, counts)
         bins = (np.repeat(places, counts) - self.gram_offsets[hits] + reach) // step
         shape = len(bounds), len(self.lengths), (stop + reach) // step + 1
-        keys, votes = np.unique(np.ravel_multi_index((texts, self.gram_patterns[hits], bins), shape), return_counts=True)
+        keys = np.ravel_multi_index((texts, self.gram_patterns[hits], bins), shape)
+        keys, votes = np.unique(keys, return_counts=True)
         # A bin of diagonals is the lower half of one band and the upper half of the one before.
         bands, which = np.unique(np.column_stack([keys - 1, keys]), return_inverse=True)
         votes = np.bincount(which.ravel(), np.repeat(votes, 2))

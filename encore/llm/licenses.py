@@ -82,7 +82,7 @@ class LicenseModel:
 
         # Every weighted n-gram has one of these words. A paragraph without any has only the intercepts, and is unknown.
         telling = sorted({word for gram in self.weights for word in gram.split() if _is_telling(word)})
-        paragraphs = F.transform(_paragraphs(), lambda text, n: F.struct(n.alias("number"), _words(text).alias("words")))
+        paragraphs = F.transform(_paragraphs(), lambda own, n: F.struct(n.alias("number"), _words(own).alias("words")))
         weighted = F.filter(paragraphs, lambda paragraph: F.exists(paragraph.words, lambda word: word.isin(telling)))
         findings = F.filter(
             F.transform(weighted, classified),
@@ -113,7 +113,8 @@ def fit_licenses(
     spark, families = docs.sparkSession, [UNKNOWN, *sorted(notices)]
     known = _worded(spark, notices).select("family", _pairs(F.col("words")).alias("pairs"), "words").collect()
     templates = {family: [sorted(set(row.pairs)) for row in known if row.family == family] for family in notices}
-    vocabulary = sorted({gram for row in known for gram in row.words + row.pairs if any(map(_is_telling, gram.split()))})
+    grams = {gram for row in known for gram in row.words + row.pairs}
+    vocabulary = sorted(gram for gram in grams if any(map(_is_telling, gram.split())))
 
     with working_tables() as store:
         variants = _damaged(_worded(spark, {**notices, UNKNOWN: LOOKALIKES}), seed)
@@ -129,7 +130,8 @@ def fit_licenses(
             family="multinomial", regParam=penalty, elasticNetParam=0.5, standardization=False, maxIter=40
         )
         fitted = learner.fit(vectorizer.transform(examples.where("NOT held_out").withColumn("grams", _grams("words"))))
-        weights = {gram: own for gram, own in zip(vocabulary, fitted.coefficientMatrix.toArray().T.tolist()) if any(own)}
+        coefficients = fitted.coefficientMatrix.toArray().T.tolist()
+        weights = {gram: own for gram, own in zip(vocabulary, coefficients) if any(own)}
         model = LicenseModel(families, fitted.interceptVector.toArray().tolist(), weights, templates)
         return _calibrated(model, examples.where("held_out"))
 

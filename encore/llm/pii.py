@@ -56,11 +56,8 @@ class PiiModel:
         def is_taken(span: Column) -> Column:
             return span.certain | (let(features(span), self.chance) >= F.get(F.lit(self.thresholds), span.kind))
 
-        def named(span: Column) -> Column:
-            return span.withField("kind", F.get(F.lit(list(KINDS)), span.kind))
-
         taken = F.filter(candidates(text_or_empty()), is_taken)
-        return F.transform(F.sort_array(_outermost(taken)), named)
+        return F.transform(F.sort_array(_outermost(taken)), lambda span: span.withField("kind", _kind_name(span)))
 
 
 def fit_pii(examples: DataFrame, trees: int = 16, depth: int = 6, miss_cost: float = 2.0, seed: int = 0) -> PiiModel:
@@ -71,7 +68,7 @@ def fit_pii(examples: DataFrame, trees: int = 16, depth: int = 6, miss_cost: flo
     Without any candidate to learn from, the model takes only base spans.
     """
     span = F.col("span")
-    exact = F.struct(F.get(F.lit(list(KINDS)), span.kind).alias("kind"), span.start.alias("start"), span.end.alias("end"))
+    exact = F.struct(_kind_name(span).alias("kind"), span.start.alias("start"), span.end.alias("end"))
     proposed = examples.withColumn("span", F.explode_outer(candidates(text_or_empty()))).where(~span.certain)
     described = proposed.select(
         F.coalesce(F.array_contains("spans", exact), F.lit(False)).cast("int").alias("label"),
@@ -85,10 +82,16 @@ def fit_pii(examples: DataFrame, trees: int = 16, depth: int = 6, miss_cost: flo
             return PiiModel([], [1.0] * len(KINDS))
         learning = learning.repartition(count // _TASK_EXAMPLES + 1).sortWithinPartitions("place", "features")
         fitted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=seed).fit(checkpoint(learning))
-        return PiiModel(trees_of(fitted), _cheapest_thresholds(fitted.transform(described.where(is_held_out)), miss_cost))
+        thresholds = _cheapest_thresholds(fitted.transform(described.where(is_held_out)), miss_cost)
+    return PiiModel(trees_of(fitted), thresholds)
+
+
+def _kind_name(span: Column) -> Column:
+    return F.get(F.lit(list(KINDS)), span.kind)
 
 
 def _cheapest_thresholds(scored: DataFrame, miss_cost: float) -> list[float]:
+    # The features begin with one flag for each kind.
     kind = F.array_position(vector_to_array(F.col("features")), 1.0) - 1
     is_taken, is_true = vector_to_array(F.col("probability"))[1] >= F.col("threshold"), F.col("label") == 1
     cheapest = (

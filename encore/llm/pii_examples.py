@@ -36,6 +36,8 @@ _PLAIN_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "+1 (###) ###
 _LOOSE_PHONES = ("##########", "0## #######", "0# ## ## ## ##", "0#### ######", "### ### ####")
 _CARDS = ("4##############!", "4### #### #### ###!", "51##-####-####-###!", "37## ###### ####!", "34############!")
 _HASHES = ("%" * 18, "%" * 24, "%" * 32, "%" * 40, "%" * 64)
+_KEYS = ("AKIA" + "^" * 16, "AKIA^^#^^^#^^^^#^^^^", "ghp_" + "*" * 36, "sk-" + "*" * 32)
+_SETTINGS = ("Note: ", "name=", 'lang="', "color: ", "size = ", "https:")
 _SECRET_LEADS = ("password=", "Password: ", "pwd = '", 'token = "', "api_key=", '"secret": "', "access token: ")
 
 RECIPES = (
@@ -49,7 +51,7 @@ RECIPES = (
     Recipe("ssn", (*_BARE, "SSN "), ("###-##-####",)),
     Recipe("ssn", ("SSN: ", "social security number ", "taxpayer no. "), ("#########", "### ## ####")),
     Recipe("iban", (*_BARE, "IBAN ", "transfer to "), ("DE## #### #### #### #### ##", "GB##^^^^##############")),
-    Recipe("secret", (*_BARE, "key "), ("AKIA" + "^" * 16, "AKIA^^#^^^#^^^^#^^^^", "ghp_" + "*" * 36, "sk-" + "*" * 32)),
+    Recipe("secret", (*_BARE, "key "), _KEYS),
     Recipe("secret", _SECRET_LEADS, (*_HASHES, "*" * 8, "*" * 20, "^?????##", "????????")),
     Recipe("secret", ("Bearer ", "the API key is ", "auth token "), (*_HASHES, "*" * 24, "*" * 40)),
     Recipe(None, _REFERENCES, (*_LOOSE_PHONES, "###-###-####", "###-##-####", "#########", "####-####-####")),
@@ -61,7 +63,7 @@ RECIPES = (
     Recipe(None, (*_BARE, "ISBN "), ("978-#-##-######-#", "978##########")),
     Recipe(None, (*_BARE, "commit ", "sha256: ", "checksum="), (*_HASHES, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%")),
     Recipe(None, _BARE, ("^E^^A^^I^^O^^E^^", "^" * 20, "annual_report_20##_final", "????-????-?????-20##")),
-    Recipe(None, ("Note: ", "name=", 'lang="', "color: ", "size = ", "https:"), ("???????", "^????????", "//?????.org")),
+    Recipe(None, _SETTINGS, ("???????", "^????????", "//?????.org")),
 )
 
 _OPENINGS = ("", "Hello, ", "As agreed. ", "????? ??? ???????? ", "Thanks!\n")
@@ -82,7 +84,8 @@ def annotated_examples(spark: SparkSession, count: int = 8000, seed: int = 0) ->
             alphabet = F.coalesce(F.try_element_at(constant(_ALPHABETS, "map<string, string>"), mark), mark)
             return F.substring(alphabet, place(F.length(alphabet), F.struct(F.lit(purpose), number)) + 1, 1)
 
-        return F.array_join(F.transform(F.regexp_extract_all(one_of(choices, purpose), F.lit("(?s)."), 0), character), "")
+        marks = F.regexp_extract_all(one_of(choices, purpose), F.lit("(?s)."), 0)
+        return F.array_join(F.transform(marks, character), "")
 
     schema = "array<struct<kind: string, leads: array<string>, shapes: array<string>>>"
     recipes = constant([recipe._asdict() for recipe in RECIPES], schema)

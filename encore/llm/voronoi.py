@@ -142,7 +142,7 @@ def _cluster_plan(members: DataFrame, chunk_sets: int) -> DataFrame:
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
-    """Each set once for every tile of a ``low`` and a ``high`` chunk that holds its own, bar those of the core alone."""
+    """Each set once for every tile of a ``low`` and a ``high`` chunk that has its own and one of the rim."""
     rim, core, in_core, chunk, other = map(F.col, ("rim_chunks", "core_chunks", "in_core", "chunk", "other"))
     dealt = F.xxhash64("node")
     return (

@@ -36,7 +36,7 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, q, edit
 
     index = PatternIndex.build([np.array(pattern, np.uint32) for pattern in patterns], q, edit_rate)
     found = index.search(np.array(sum(texts, []), np.uint32), np.cumsum([0, *map(len, texts)]))
-    distances = ((t, p, fewest_edits(pattern, text)) for t, text in enumerate(texts) for p, pattern in enumerate(patterns))
+    distances = ((t, p, fewest_edits(own, text)) for t, text in enumerate(texts) for p, own in enumerate(patterns))
     assert list(zip(*found[:3])) == [(t, p, edits) for t, p, edits in distances if edits <= index.budgets[p]]
 
 

@@ -64,7 +64,7 @@ def test_groups_equal_brute_force_and_one_of_each_stays(spark, rows):
 
     kept = one_per_group(docs, groups)
     assert kept.columns == docs.columns
-    firsts = [(doc_id, 1 if links else count) for (doc_id, _, first, links), count in expected.items() if doc_id == first]
+    firsts = [(key, 1 if links else count) for (key, _, first, links), count in expected.items() if key == first]
     assert Counter(row.doc_id for row in kept.collect()) == Counter(key for key, count in firsts for _ in range(count))
 
 

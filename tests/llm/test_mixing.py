@@ -23,7 +23,8 @@ def sized():
 def mixed(spark, sized):
     totals = {name: sum(size or 0 for _, source, size in sized if source == name) for name in SHARES}
     targets = frame(spark, [*((name, totals[name] * share) for name, share in SHARES.items()), ("blank", 5.0)], TARGETS)
-    return with_copies(with_clashes(frame(spark, sized, SIZED), "rate", "target", "copies", "tilt", "count"), targets, 3)
+    docs = with_clashes(frame(spark, sized, SIZED), "rate", "target", "copies", "tilt", "count")
+    return with_copies(docs, targets, 3)
 
 
 @pytest.fixture(scope="module")

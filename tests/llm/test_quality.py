@@ -41,7 +41,8 @@ def model(spark):
     makers = [prose if number % 4 else junk for number in range(200)]
     docs = [(n, "\n".join(make(rng, rng.randint(2, 40)) for _ in range(5))) for n, make in enumerate(makers)]
     labels = [(number, int(make is prose)) for number, make in enumerate(makers)] + [(9001, 1), (None, 0), (9002, None)]
-    return fit_line_model(with_clashes(frame(spark, docs + ODD_ROWS), "label", "sequence"), frame(spark, labels, LABELS))
+    docs = with_clashes(frame(spark, docs + ODD_ROWS), "label", "sequence")
+    return fit_line_model(docs, frame(spark, labels, LABELS))
 
 
 def test_counts_equal_brute_force(spark, model):
@@ -60,7 +61,7 @@ def test_counts_equal_brute_force(spark, model):
 def test_the_share_of_content_decides(spark, model):
     rng = random.Random(3)
     article = [prose(rng, 60), "", prose(rng, 50)]
-    texts = ["\n".join(article), "\n".join([junk(rng, 8), *article, junk(rng, 9)]), f"{junk(rng, 90)}\n{prose(rng, 20)}"]
+    texts = list(map("\n".join, (article, [junk(rng, 8), *article, junk(rng, 9)], [junk(rng, 90), prose(rng, 20)])))
     judged = by_id(without_boilerplate(model.judge(frame(spark, [*enumerate(texts), (3, None)]))))
     assert [judged[key].kept for key in range(4)] == [True, True, False, False]
     assert [judged[key].boilerplate_lines for key in range(4)] == [[], [0, 4], [0], []]
