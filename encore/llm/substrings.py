@@ -46,9 +46,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_pieces: int = 8192
     with working_tables() as store:
         counted = rows.groupBy("digest", F.lit(0).alias("start"), F.length("text").alias("end")).count()
         copied = store(counted.where(F.col("count") > 1), "copies")
-        is_copied = Lookup(copied.select("digest"))
-        originals = store(is_copied.attach(rows, ["digest"], "left_semi").distinct(), "copies")
-        texts = is_copied.attach(rows, ["digest"], "left_anti").unionByName(originals)
+        texts = _distinct_texts(rows, Lookup(copied.select("digest")), store)
 
         schema = "digest binary, bucket long, start int, end int, before int"
         runs = store(texts.mapInArrow(partial(_runs, length=length), schema), "anchors")
@@ -71,6 +69,14 @@ def _text_bytes() -> Column:
     return text_or_empty().cast("binary")
 
 
+def _distinct_texts(rows: DataFrame, copied: Lookup, store: Store) -> DataFrame:
+    """Each text once. While the list of copied ones can be broadcast, only those are shuffled and stored."""
+    if not copied.can_broadcast:
+        return store(rows.distinct(), "texts")
+    originals = store(copied.attach(rows, ["digest"], "left_semi").distinct(), "texts")
+    return copied.attach(rows, ["digest"], "left_anti").unionByName(originals)
+
+
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` before, between and after the sorted, disjoint ``spans``."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
