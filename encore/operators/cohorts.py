@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import BOUGHT, FEATURE_SET, INDEX, LABEL, SEASON, TENANT_SEASON
+from encore.functions.periods import Frequency
 from encore.functions.times import timestamp
 from encore.operators.joins import Dimension
 
@@ -26,13 +27,23 @@ def is_past_subscriber() -> Column:
     return (F.col(BOUGHT) == 1) & (F.col(SEASON) <= F.col("last_season") - 2)
 
 
+def _has_known_outcome() -> Column:
+    """In the current season only a renewal is known: the others may still renew."""
+    return is_past_subscriber() | (is_current_subscriber() & (F.col(LABEL) == 1))
+
+
 def is_training_row() -> Column:
-    """Whether a panel row has a known outcome and its period began after the purchase.
+    """Whether a panel row has a known outcome and its period began after the purchase."""
+    return _has_known_outcome() & (F.col("date_purchased") < F.col("start_of_freq"))
 
-    In the current season only a renewal is known: the others may still renew.
-    """
-    outcome_known = is_past_subscriber() | (is_current_subscriber() & (F.col(LABEL) == 1))
-    return outcome_known & (F.col("date_purchased") < F.col("start_of_freq"))
+
+def with_set_sizes(season_rows: DataFrame, frequency: Frequency) -> DataFrame:
+    """Add how many ``train_rows`` and ``score_rows`` each season row stands for, without generating them."""
+    periods, bought_at = F.col("period_count"), F.col("date_purchased")
+    until_bought = F.greatest(frequency.period_of(bought_at) - F.col("first_period") + 1, F.lit(0))
+    training = F.when(_has_known_outcome() & bought_at.isNotNull(), periods - until_bought)
+    scoring = F.when(is_current_subscriber(), F.coalesce(periods, F.lit(1))).otherwise(0)
+    return season_rows.withColumns({"train_rows": F.greatest(training, F.lit(0)), "score_rows": scoring})
 
 
 def feature_sets(panel: DataFrame) -> DataFrame:
@@ -52,11 +63,8 @@ def last_finished_period(periods: DataFrame, as_of: datetime) -> DataFrame:
     return current.select(*TENANT_SEASON, (F.col(INDEX) - 1).alias(INDEX)).distinct()
 
 
-def snapshot(scoring_set: DataFrame, as_of: datetime, calendar: DataFrame | None = None) -> DataFrame:
-    """Each current subscriber's row for the last finished period, stamped with ``scoring_date``.
-
-    The period is looked up in ``calendar`` if one is given, which spares a pass over the scoring set.
-    """
-    finished = Dimension(last_finished_period(scoring_set if calendar is None else calendar, as_of))
+def snapshot(scoring_set: DataFrame, as_of: datetime) -> DataFrame:
+    """Each current subscriber's row for the last finished period, stamped with ``scoring_date``."""
+    finished = Dimension.stored(last_finished_period(scoring_set, as_of), "finished")
     rows = finished.attach(scoring_set, (*TENANT_SEASON, INDEX), "left_semi")
     return rows.withColumn("scoring_date", timestamp(as_of))

@@ -36,7 +36,7 @@ def season_grid(rollup: DataFrame) -> DataFrame:
     bought = F.map_from_entries(F.collect_list(F.struct(SEASON, F.struct(*values))))
     buyers = rollup.groupBy(*CUSTOMER_SORT_KEY).agg(bought.alias("bought"))
     this_season = F.try_element_at("bought", SEASON)
-    grid = Dimension(sold_seasons(rollup)).attach(buyers, [TENANT])
+    grid = Dimension.stored(sold_seasons(rollup), "seasons").attach(buyers, [TENANT])
     all_seasons = by_season().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return grid.select(
         *CUSTOMER_SEASON,

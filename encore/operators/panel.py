@@ -31,8 +31,9 @@ def by_customer(rows: DataFrame) -> DataFrame:
 def place_in_seasons(totals: DataFrame, spans: Dimension) -> DataFrame:
     """Give per-period totals their season and period index, dropping periods that belong to no season."""
     values = [name for name in totals.columns if name not in CUSTOMER_PERIOD]
-    placed = spans.attach(totals, [TENANT]).withColumn(INDEX, F.col(PERIOD) - F.col("first_period"))
-    return placed.where(F.col(INDEX).between(0, F.col("period_count") - 1)).select(*PANEL_KEY, *values)
+    periods = F.sequence("first_period", F.col("first_period") + F.col("period_count") - 1)
+    calendar = Dimension(spans.rows.select(TENANT, SEASON, F.posexplode(periods).alias(INDEX, PERIOD)))
+    return calendar.attach(totals, [TENANT, PERIOD]).select(*PANEL_KEY, *values)
 
 
 def lay_out(
@@ -41,13 +42,15 @@ def lay_out(
     frequency: Frequency,
     quiet_values: Mapping[str, object],
     running: Sequence[str] = (),
+    only: Column | None = None,
 ) -> DataFrame:
     """One row per season row and period of its span, with the measures of ``activity``.
 
     ``season_rows`` has one row per customer season, with the columns of its span; one without a span stays once,
     with null periods. ``activity`` has at most one row per panel key. ``quiet_values`` names its measures and what
     they are where it has none. Each measure X in ``running`` also gets ``cumulative_X`` over the customer's whole
-    panel and ``cumulative_season_X`` within the season; both are null where X is, and resume afterwards.
+    panel and ``cumulative_season_X`` within the season; both are null where X is, and resume afterwards. With
+    ``only``, a season row gets just the period of that index, or none where it is null.
 
     Each season opens with a step at index 0 and has a further step for each active period. Totals are accumulated
     over the steps, and each step is then repeated up to the next one.
@@ -78,8 +81,12 @@ def lay_out(
     )
 
     # An opening gives way if its season has activity in period 0.
-    indexes = F.sequence(filled(F.col("_step"), 0), F.coalesce("_next_step", "period_count") - 1)
-    periods = steps.where(~F.col("_next_step").eqNullSafe(0)).withColumn(INDEX, F.explode_outer(indexes))
+    steps = steps.where(~F.col("_next_step").eqNullSafe(0))
+    first, last = filled(F.col("_step"), 0), F.coalesce("_next_step", "period_count") - 1
+    if only is None:
+        periods = steps.withColumn(INDEX, F.explode_outer(F.sequence(first, last)))
+    else:
+        periods = steps.where(only.between(first, last)).withColumn(INDEX, only)
     measures = _outside_active_periods(quiet_values, running)
     return periods.withColumns({**measures, **period_columns(frequency)}).drop("_season", "_step", "_next_step")
 

@@ -41,12 +41,15 @@ def feature_statistics(sets: DataFrame) -> DataFrame:
     return statistics.select(*(_feature_at(name) if name == "position" else name for name in statistics.columns))
 
 
-def category_drift(sets: DataFrame) -> DataFrame:
-    """How often each category level occurs in the training and the scoring set, and whether training lacks it."""
-    levels = sets.unpivot([TENANT, FEATURE_SET], list(CATEGORY_INPUTS), "feature", "feature_level")
-    counted = levels.groupBy(TENANT, "feature", "feature_level").agg(
-        *(F.count_if(F.col(FEATURE_SET) == name).alias(f"{name}_rows") for name in (TRAIN, SCORE))
-    )
+def category_drift(season_rows: DataFrame) -> DataFrame:
+    """How often each category level occurs in the training and the scoring set, and whether training lacks it.
+
+    Each of ``season_rows`` says how many ``train_rows`` and ``score_rows`` it stands for.
+    """
+    amounts = [f"{name}_rows" for name in (TRAIN, SCORE)]
+    in_any_set = season_rows.where(F.greatest(*amounts) > 0)
+    levels = in_any_set.unpivot([TENANT, *amounts], list(CATEGORY_INPUTS), "feature", "feature_level")
+    counted = levels.groupBy(TENANT, "feature", "feature_level").agg(*(F.sum(name).alias(name) for name in amounts))
     counts = materialize(counted, "levels")
     sizes = counts.groupBy(TENANT, "feature").agg(*(F.sum(f"{name}_rows").alias(name) for name in (TRAIN, SCORE)))
     shares = (F.try_divide(f"{name}_rows", name).alias(f"{name}_share") for name in (TRAIN, SCORE))

@@ -36,7 +36,7 @@ def running_totals(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {name: F.col(f"_before_{name}") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     helpers = ["_range", *(f"_before_{name}" for name in amounts)]
-    return Dimension(offsets).attach(ranged, keys).withColumns(totals).drop(*helpers)
+    return Dimension.stored(offsets, "offsets").attach(ranged, keys).withColumns(totals).drop(*helpers)
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """The features stage: from the raw extracts to the stored training and scoring sets."""
 
+from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import (
     ACTIVITY_INPUTS,
     CATEGORY_INPUTS,
     FEATURE_SET,
+    INDEX,
     NUMERIC_INPUTS,
     PANEL_CONTEXT,
     PANEL_KEY,
@@ -17,6 +19,7 @@ from encore.columns import (
 )
 from encore.errors import MissingInputError
 from encore.functions.periods import frequency_named
+from encore.functions.times import timestamp
 from encore.operators import activity, cohorts, history, panel, purchases, seasons, tickets
 from encore.operators.identities import resolve_identities
 from encore.operators.joins import Dimension
@@ -128,10 +131,19 @@ class FeaturePlan:
     def expand(self, rows: DataFrame, *, with_activity: bool = True) -> DataFrame:
         """The panel of some season rows. A column that is fixed within a season is cheapest to add before this."""
         if with_activity:
-            active = panel.place_in_seasons(self.activity, self.spans)
-            periods = panel.lay_out(rows, active, self.frequency, activity.QUIET_VALUES, running=ACTIVITY_INPUTS)
-        else:
-            periods = seasons.expand_to_periods(panel.by_customer(rows), self.frequency)
+            return self._lay_out(rows)
+        return panel.with_purchase_timing(seasons.expand_to_periods(panel.by_customer(rows), self.frequency))
+
+    def snapshot(self, as_of: datetime) -> DataFrame:
+        """Each current subscriber's panel row for the last finished period. No other period is generated."""
+        finished = cohorts.last_finished_period(self.calendar, as_of).withColumnRenamed(INDEX, "finished_index")
+        rows = Dimension(finished).attach(self.profiled_rows, TENANT_SEASON, "left")
+        only = F.when(cohorts.is_current_subscriber(), F.col("finished_index"))
+        return self._lay_out(rows, only).withColumn("scoring_date", timestamp(as_of))
+
+    def _lay_out(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        active = panel.place_in_seasons(self.activity, self.spans)
+        periods = panel.lay_out(rows, active, self.frequency, activity.QUIET_VALUES, ACTIVITY_INPUTS, only)
         return panel.with_purchase_timing(periods)
 
     def feature_sets(self) -> DataFrame:

@@ -15,7 +15,7 @@ from encore.columns import (
     TENANT_SEASON,
     TIMING_INPUTS,
 )
-from encore.operators import cohorts, season_to_date
+from encore.operators import season_to_date
 from encore.operators.panel import attach_period_aggregates
 from encore.operators.purchases import season_rollup
 from encore.queries.common import AS_OF, packed, plan_of
@@ -45,9 +45,7 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_snapshot(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each current subscriber's model inputs for the last week that was finished at ``as_of``."""
-    plan = plan_of(spark, data_dir)
-    rows = cohorts.snapshot(plan.panel().where(cohorts.is_current_subscriber()), as_of, plan.calendar)
-    return packed(rows, *PANEL_KEY, "start_of_freq", "scoring_date", LABEL)
+    return packed(plan_of(spark, data_dir).snapshot(as_of), *PANEL_KEY, "start_of_freq", "scoring_date", LABEL)
 
 
 def custom_period_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from encore.columns import CATEGORY_INPUTS, CUSTOMER, FEATURE_SET, LABEL, PANEL_
 from encore.model import splits
 from encore.model.encoding import with_dummies
 from encore.operators import profiling
-from encore.operators.cohorts import feature_sets, is_training_row
+from encore.operators.cohorts import feature_sets, is_training_row, with_set_sizes
 from encore.queries.common import plan_of
 
 
@@ -25,8 +25,9 @@ def weighted_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training customers, with the random tenth marked that early stopping is judged on."""
-    customers = _labelled_rows(spark, data_dir).groupBy(*CUSTOMER)
-    sizes = customers.agg(F.count("*").alias("n_rows"), F.sum(LABEL).alias("positives"))
+    plan, rows = plan_of(spark, data_dir), F.col("train_rows")
+    customers = with_set_sizes(plan.season_rows, plan.frequency).where(rows > 0).groupBy(*CUSTOMER)
+    sizes = customers.agg(F.sum(rows).alias("n_rows"), F.sum(rows * F.col(LABEL)).alias("positives"))
     return sizes.withColumn("is_validation", splits.is_validation())
 
 
@@ -38,7 +39,7 @@ def importance_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature sets as numbers, with each category's dummies fixed by the tenant's training set."""
     plan = plan_of(spark, data_dir)
-    training_set = plan.panel(with_activity=False).where(is_training_row())
+    training_set = with_set_sizes(plan.profiled_rows, plan.frequency).where(F.col("train_rows") > 0)
     encoded = feature_sets(plan.expand(with_dummies(plan.profiled_rows, training_set)))
     dummies = (f"{name}_dummies" for name in CATEGORY_INPUTS)
     return encoded.select(FEATURE_SET, *PANEL_KEY, F.col(LABEL).alias(TARGET), profiling.numeric_inputs(), *dummies)
@@ -51,7 +52,8 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category levels in the training set beside the scoring set, flagging those that no model has seen."""
-    return profiling.category_drift(feature_sets(plan_of(spark, data_dir).panel(with_activity=False)))
+    plan = plan_of(spark, data_dir)
+    return profiling.category_drift(with_set_sizes(plan.profiled_rows, plan.frequency))
 
 
 def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
