@@ -15,6 +15,7 @@ CATEGORY = "updated_event_category"
 PROBABILITY = "probability"
 RISK_SCORE = "renewal_risk_score"
 LOADED_AT = "loaded_at"
+MODEL_VERSION = "model_version"
 
 CUSTOMER = (TENANT, IDENTITY)
 # Spark sorts fastest when the first column tells rows apart, which the tenant does not.

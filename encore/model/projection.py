@@ -1,5 +1,7 @@
 """A two-dimensional view of the model's inputs, to see whether classes and seasons separate."""
 
+import threading
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import vector_to_array
@@ -11,6 +13,9 @@ from encore.model.encoding import FEATURES, DesignEncoder
 # Missing numbers take this value here; the trees' far-off stand-in would swamp all real variance.
 MISSING_IN_PROJECTION = 0.65
 
+# Spark's pure-Java LAPACK is not thread-safe: of two decompositions that start together, one may never end.
+_one_decomposition = threading.Lock()
+
 
 def principal_components(rows: DataFrame, fit_rows: DataFrame, encoder: DesignEncoder) -> DataFrame:
     """Add ``pc1`` and ``pc2``: coordinates along the two directions in which the standardised fit rows vary most."""
@@ -19,6 +24,7 @@ def principal_components(rows: DataFrame, fit_rows: DataFrame, encoder: DesignEn
         StandardScaler(inputCol=FEATURES, outputCol="_standard", withMean=True, withStd=True),
         PCA(k=2, inputCol="_standard", outputCol="_components"),
     ]
-    projected = Pipeline(stages=stages).fit(fit_rows).transform(rows)
+    with _one_decomposition:
+        projected = Pipeline(stages=stages).fit(fit_rows).transform(rows)
     coordinates = projected.withColumn("_components", vector_to_array(F.col("_components")))
     return coordinates.select(*rows.columns, *(F.col("_components")[axis].alias(f"pc{axis + 1}") for axis in (0, 1)))

@@ -49,6 +49,11 @@ def classification_metrics(scored: DataFrame, by: Sequence[str], predicted: Colu
     )
 
 
+def with_sizes(metrics: DataFrame) -> DataFrame:
+    """Add how many rows each confusion matrix counts, as ``n_rows``, and how many of them are ``positives``."""
+    return metrics.withColumns({"n_rows": F.expr("tp + fp + fn + tn"), "positives": F.expr("tp + fn")})
+
+
 def metric_rows(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     """The four metrics as ``metric`` and ``value`` rows, the form in which they are stored."""
     return metrics.unpivot(list(by), list(METRICS), "metric", "value")

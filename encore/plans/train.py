@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.columns import PANEL_KEY, PROBABILITY, SEASON, TARGET, TENANT
+from encore.columns import MODEL_VERSION, PANEL_KEY, PROBABILITY, PRODUCT_LINE, SEASON, TARGET, TENANT
 from encore.errors import InsufficientHistoryError
 from encore.model.boosting import fit_model
 from encore.model.holdout import Holdout
@@ -19,7 +19,14 @@ from encore.model.splits import FIT, TEST
 from encore.model.tuning import candidate_settings, cross_validate
 from encore.operators.cohorts import TRAIN
 from encore.operators.joins import stack
-from encore.operators.metrics import classification_metrics, metric_rows, probability_auc, roc_curves, threshold_report
+from encore.operators.metrics import (
+    classification_metrics,
+    metric_rows,
+    probability_auc,
+    roc_curves,
+    threshold_report,
+    with_sizes,
+)
 from encore.parallel import side_by_side
 from encore.plans.features import stored_set, stored_tenants
 from encore.settings import Boosting, Settings
@@ -44,17 +51,41 @@ class Trainer:
         self.model_folder = workspace.model(settings.product_line, tenant)
 
     def train(self) -> None:
-        """Fit on all seasons and on the early ones, store how both did and what matters, and save one of them."""
-        holdout = self.holdout.require_history()
-        boosting = self.tune()[0] if self.settings.trials else self.settings.boosting
-        fits = [partial(fit_model, rows, holdout.encoder, boosting) for rows in (holdout.rows, holdout.fit_rows)]
-        full, held_out = side_by_side(self.workspace.spark, fits)
+        """Fit on all seasons and on the early ones, store how both did and what matters, and save one of them.
 
-        reports = [partial(self.store_metrics, full, held_out), partial(self.store_importances, held_out)]
-        if self.settings.diagnostics:
-            reports.append(partial(self.store_diagnostics, held_out))
-        side_by_side(self.workspace.spark, reports)
+        The test season's importances, the projection and the probability AUCs carry the saved model's version.
+        """
+        holdout, spark = self.holdout.require_history(), self.workspace.spark
+        boosting = self.tune()[0] if self.settings.trials else self.settings.boosting
+        encoder, version = holdout.encoder, F.lit(self.model_folder.next_number()).alias(MODEL_VERSION)
+
+        def store_versioned(report: str, rows: DataFrame) -> DataFrame:
+            return self._store(report, rows.select(version, "*"))
+
+        def judged(evaluation: str, model: RenewalModel, rows: DataFrame) -> DataFrame:
+            scored = model.predict(rows).select(TENANT, F.lit(evaluation).alias("evaluation"), PROBABILITY, TARGET)
+            return materialize(scored, "judged")
+
+        def on_all_seasons() -> tuple[RenewalModel, DataFrame]:
+            model = fit_model(holdout.rows, encoder, boosting)
+            return model, judged("model_eval", model, holdout.rows)
+
+        def on_early_seasons() -> tuple[RenewalModel, DataFrame]:
+            model = holdout.fit(boosting)
+            tested = judged("test_eval", model, holdout.test_rows)
+            self.store_importances(model)
+            repeats = store_versioned("test_importances", self.test_importances(model))
+            if self.settings.diagnostics:
+                self.store_plot_tables(tested, repeats)
+            return model, tested
+
+        jobs = [on_all_seasons, on_early_seasons, lambda: store_versioned("projection", self.projection())]
+        (full, in_sample), (held_out, tested), _ = side_by_side(spark, jobs)
+        scored = stack([in_sample, tested])
+        store_versioned("probability_auc", probability_auc(scored, ["evaluation"]))
+        metrics = self.store_metrics(scored)
         (full if self.settings.save_full_model else held_out).save(self.model_folder)
+        self.workspace.metric_history(self.settings.product_line).replace(metrics.select(version, "*"))
 
     def train_held_out(self, boosting: Boosting | None = None) -> RenewalModel:
         """Fit and save the held-out model alone, which is all that scoring needs."""
@@ -68,32 +99,28 @@ class Trainer:
         trials = self._store("trials", cross_validate(self.holdout, candidates, timeout=self.settings.tuning_timeout))
         return candidates[trials.where("is_best").first().trial - 1], trials
 
-    def store_metrics(self, full: RenewalModel, held_out: RenewalModel) -> None:
+    def store_metrics(self, scored: DataFrame) -> DataFrame:
         """Judge the full model on its own rows ('model_eval') and the held-out one on the test season ('test_eval').
 
-        The 'evaluation' report has the confusion matrices, and 'metrics' has values named like 'test_eval_auc'.
+        The 'evaluation' report has the confusion matrices. 'metrics' has values named like 'test_eval_auc', and is
+        returned.
         """
-        judged = {"model_eval": full.predict(self.holdout.rows), "test_eval": held_out.predict(self.holdout.test_rows)}
-        scored = stack(
-            rows.select(F.lit(name).alias("evaluation"), PROBABILITY, TARGET) for name, rows in judged.items()
-        )
         evaluation = self._store("evaluation", classification_metrics(scored, ["evaluation"]))
+        values = metric_rows(with_sizes(evaluation), ["evaluation", "n_rows", "positives"])
         name = F.concat_ws("_", "evaluation", "metric").alias("metric")
-        self._store("metrics", metric_rows(evaluation, ["evaluation"]).select(name, "value"))
+        test_season = F.lit(self.holdout.test_season).alias("test_season")
+        return self._store("metrics", values.select(name, test_season, "n_rows", "positives", "value"))
 
     def store_importances(self, model: RenewalModel) -> DataFrame:
         """Rank the model's features over the whole training set."""
         repeats = permutation_importance(model, self.holdout.rows, seed=self.settings.boosting.seed)
         return self._store("importances", importance_ranking(repeats))
 
-    def store_diagnostics(self, model: RenewalModel) -> None:
-        """Store the tables behind the usual plots of a model, all but the projection for the test season."""
-        scored = materialize(model.predict(self.holdout.test_rows).select(TENANT, PROBABILITY, TARGET), "tested")
-        self._store("probability_auc", probability_auc(scored, [TENANT]))
-        self._store("roc_curves", roc_curves(scored, [TENANT]))
-        self._store("thresholds", threshold_report(scored, [TENANT]))
-        self._store("top_importances", top_importances(self.test_importances(model)))
-        self._store("projection", self.projection())
+    def store_plot_tables(self, tested: DataFrame, repeats: DataFrame) -> None:
+        """Store the tables behind further plots of the test season."""
+        self._store("roc_curves", roc_curves(tested, [TENANT]))
+        self._store("thresholds", threshold_report(tested, [TENANT]))
+        self._store("top_importances", top_importances(repeats))
 
     def test_importances(self, model: RenewalModel) -> DataFrame:
         """Every repeat of the permutation importances on the test season."""
@@ -137,6 +164,36 @@ def train_stage(workspace: Workspace, settings: Settings = Settings()) -> DataFr
     return workspace.report(settings.product_line, "evaluation").read(trained)
 
 
+def metric_history(workspace: Workspace, settings: Settings) -> DataFrame:
+    """The metrics of every training of the covered tenants, each beside its value in the training before."""
+    earlier = F.lag("value").over(Window.partitionBy(TENANT, "metric").orderBy(MODEL_VERSION))
+    stored = workspace.metric_history(settings.product_line).read(settings.tenants)
+    return stored.select(
+        TENANT,
+        F.lit(settings.product_line).alias(PRODUCT_LINE),
+        *stored.drop(TENANT, "value").columns,
+        F.col("value").alias("metric_value"),
+        earlier.alias("previous_value"),
+    )
+
+
+def diagnostics_summary(workspace: Workspace, product_line: str, tenant: str) -> DataFrame:
+    """One ``item_value`` for each feature, projected axis and AUC that the tenant's last training stored."""
+
+    def stored(report: str) -> DataFrame:
+        return workspace.report(product_line, report).read([tenant])
+
+    axes = stored("projection").unpivot(["holdout_role"], ["pc1", "pc2"], "axis", "coordinate")
+    by_axis = axes.groupBy(F.concat_ws("_", "holdout_role", "axis"))
+    artifacts = {
+        "test_importance": stored("test_importances").groupBy("feature").agg(F.count("*"), F.avg("importance")),
+        "projection": by_axis.agg(F.count("*"), F.stddev_samp("coordinate")),
+        "probability_auc": stored("probability_auc").selectExpr("evaluation", "positives + negatives", "auc"),
+    }
+    columns = "artifact", "item", "n_rows", "item_value"
+    return stack(rows.select(F.lit(artifact), "*").toDF(*columns) for artifact, rows in artifacts.items())
+
+
 def train_held_out_models(
     workspace: Workspace, settings: Settings, tenants: Sequence[str], product_lines: Sequence[str]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from encore.sources.extracts import Extracts
 from encore.sources.workspace import Workspace
 
 AS_OF = datetime(2025, 10, 15, 12)
+YEAR_BEFORE = datetime(2024, 10, 15, 12)
 
 # The settings of the queries that are about a single tenant, unless the caller passes others.
 ONE_TENANT = Settings(tenants=("OPAL",), as_of=AS_OF, publish=True)

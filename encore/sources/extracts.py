@@ -2,12 +2,14 @@
 
 import copy
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.columns import TENANT
+from encore.columns import LOADED_AT, TENANT
 from encore.errors import MissingInputError
+from encore.functions.times import timestamp
 from encore.functions.values import nan_to_null
 from encore.sources.category_sheet import read_category_sheet
 from encore.sources.files import Location
@@ -44,12 +46,16 @@ class Extracts:
         self._folder = Location(spark, folder)
         self._category_sheet = category_sheet
         self._tenants: Sequence[str] | None = None
+        self._loaded_before: datetime | None = None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = without_nan(self._open(table))
-        return of_tenants(self._opened[table], self._tenants)
+        rows = of_tenants(self._opened[table], self._tenants)
+        if self._loaded_before is None or LOADED_AT not in rows.columns:
+            return rows
+        return rows.where(F.col(LOADED_AT) < timestamp(self._loaded_before))
 
     def __contains__(self, table: str) -> bool:
         return (self._folder / f"{table}.parquet").exists()
@@ -62,6 +68,12 @@ class Extracts:
         view._tenants = tenants if self._tenants is None else self.covered(tenants)
         return view
 
+    def loaded_before(self, time: datetime) -> "Extracts":
+        """A view of these extracts as they were at ``time``. Tables that record no load time stay whole."""
+        view = copy.copy(self)
+        view._loaded_before = min(time, self._loaded_before or time)
+        return view
+
     def covered(self, tenants: Sequence[str]) -> list[str]:
         """Those of ``tenants`` that these extracts speak for: the ones asked for, or else those with performances."""
         if not tenants:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from encore.columns import ATTRIBUTE, CUSTOMER_WEEK, FEATURE_SET, PRODUCT_LINE, TICKET
+from encore.columns import ATTRIBUTE, CUSTOMER_WEEK, FEATURE_SET, MODEL_VERSION, PRODUCT_LINE, TICKET
 from encore.sources.files import Location, folder_name
 from encore.sources.scratch import scratch_folder
 from encore.sources.tables import KeyedTable, TenantTable
@@ -38,6 +38,10 @@ class Workspace:
     def feature_sets(self, product_line: str) -> TenantTable:
         return TenantTable(self.root / "features" / folder_name(product_line), [FEATURE_SET])
 
+    def scored_snapshot(self, product_line: str) -> TenantTable:
+        """The last published scores, with the period and the model inputs behind each."""
+        return TenantTable(self.root / "scored_snapshot" / folder_name(product_line))
+
     def model(self, product_line: str, tenant: str) -> Location:
         return self.root / "models" / folder_name(product_line) / folder_name(tenant)
 
@@ -45,6 +49,10 @@ class Workspace:
         """A by-product of training or evaluation, such as 'metrics' or 'importances'."""
         return TenantTable(self.root / "reports" / folder_name(product_line) / name)
 
+    def metric_history(self, product_line: str) -> TenantTable:
+        """The metrics of every training. Each version has its own partition, so tenants can add theirs at once."""
+        return TenantTable(self.report(product_line, "metric_history").folder, [MODEL_VERSION])
+
     def stream(self, name: str) -> Location:
         return self.root / "streams" / name
 

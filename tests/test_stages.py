@@ -16,6 +16,7 @@ from encore.plans.stages import STAGES, Run
 from encore.plans.train import Trainer, train_stage
 from encore.queries.common import AS_OF
 from encore.queries.definitions import definition
+from encore.queries.publishing import update_db_job
 from encore.settings import Boosting, Settings
 from encore.sources.extracts import Extracts
 from encore.sources.workspace import Workspace
@@ -58,6 +59,24 @@ def test_a_restart_goes_back_to_the_first_stage_whose_settings_changed(spark, da
     assert restart(frequency="M") == restart() == list(STAGES)
 
 
+def test_a_repeated_command_without_a_time_repeats_no_stage(spark, data_dir, workspace, monkeypatch):
+    executed = []
+    monkeypatch.setattr(Run, "_execute", lambda self, stage: executed.append((stage, self.settings.as_of)))
+    for _ in range(2):
+        assert main([*STAGES, "--data", data_dir, "--workspace", str(workspace.root), "--run-id", "autumn"]) == 0
+    assert [stage for stage, as_of in executed if as_of is not None] == list(STAGES)
+
+
+def test_an_empty_score_log_loads_no_rows(spark, tmp_path):
+    assert update_db_job(spark, write_extracts(tmp_path / "extracts")).isEmpty()
+
+
+def test_diagnostics_are_stored_by_default_with_their_models_version(run):
+    reports = [run.workspace.report("Broadway", name) for name in ("test_importances", "projection", "probability_auc")]
+    for table in (*reports, run.workspace.metric_history("Broadway")):
+        assert rows_of(table.read().select(TENANT, "model_version").distinct()) == [("OPAL", 1), ("WREN", 1)]
+
+
 def test_unknown_stages_are_rejected_before_any_work(spark, data_dir, workspace):
     with pytest.raises(ValueError, match="unknown stage 'deploy'"):
         Run(Extracts(spark, data_dir), workspace).execute("features", "deploy")
@@ -157,7 +176,7 @@ def test_the_command_line_runs_the_optional_steps_and_reports_errors(spark, data
 
     options = ["--max-trees", "2", "--trials", "1", "--diagnostics", "--save-full-model"]
     assert main(["features", "train", *arguments, *options]) == 0
-    sizes = {"trials": 1, "top_importances": 10, "thresholds": 19, "probability_auc": 1}
+    sizes = {"trials": 1, "top_importances": 10, "thresholds": 19, "probability_auc": 2}
     assert {name: workspace.report("Broadway", name).read().count() for name in sizes} == sizes
     assert rows_of(workspace.report("Broadway", "roc_curves").read(), "recall", "false_positive_rate")[-1] == (1, 1)
     trainer = Trainer(workspace, Settings(), "OPAL")
