@@ -10,6 +10,7 @@ Only counts per source and size are iterated on, and the documents themselves ar
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,15 +60,39 @@ def source_targets(docs: DataFrame, weights: DataFrame, scale: float, max_repeat
         level = higher
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, max_repeats: int, seed: int = 0) -> DataFrame:
-    """Add ``source_size``, ``target``, ``rate`` and ``copies`` to rows with a ``doc_id``, ``source`` and ``size``.
+@dataclass(frozen=True)
+class Mix:
+    """Each source's size, target, tilt and rounding cutoff, from which a row's copies follow by themselves."""
 
-    ``copies`` is the rate rounded down or up, such that each source misses its target, where ``max_repeats`` lets it
+    plans: Dimension
+    max_repeats: int
+    seed: int
+
+    def with_copies(self, docs: DataFrame) -> DataFrame:
+        """Add ``source_size``, ``target``, ``rate`` and ``copies`` to the rows that the mix was planned for.
+
+        Columns that have these names are replaced.
+        """
+        own, rate = F.col(_PLAN), F.col("rate")
+        rounds_up = F.coalesce(_priority(self.seed) <= own["cutoff"], F.lit(False))
+        return (
+            self.plans.attach(docs.drop(_PLAN).withColumn(_KEY, _source_key()), [_KEY])
+            .withColumns({"source_size": own["source_size"], "target": own["target"]})
+            .withColumn("rate", _rate(own["tilt"], self.max_repeats))
+            .withColumn("copies", F.floor(rate).cast("int") + rounds_up.cast("int"))
+            .drop(_KEY, _PLAN)
+        )
+
+
+def plan_mix(docs: DataFrame, targets: DataFrame, max_repeats: int, seed: int = 0) -> Mix:
+    """Decide how often to take each row, by its ``doc_id``, ``source`` and ``size``.
+
+    Its copies are its rate rounded down or up, such that each source misses its target, where ``max_repeats`` lets it
     be reached, by at most half a document. The same input and seed always give the same copies.
 
     Null is a source like any other, and a source that ``targets`` lacks gets no copies. Nor does a row whose size is
-    0 or null. Rows that are equal in id, source and size all count, and are rounded together as one document.
-    Columns that have the names of the results are replaced.
+    0 or null. Rows that are equal in id, source and size all count, and are rounded together as one document. An empty
+    table gives an empty mix.
     """
     wanted = targets.groupBy(_source_key()).agg(F.sum("target").cast("double").alias("target"))
     with working_tables() as store:
@@ -77,17 +102,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, max_repeats: int, seed: int
         rated = Dimension(tilts).attach(units, [_KEY]).withColumn("rate", _rate(F.col("tilt"), max_repeats))
         plan = tilts.join(_rounding_cutoffs(rated, seed), _KEY, "left")
         plan = plan.select(_KEY, F.struct("source_size", "target", "tilt", "cutoff").alias(_PLAN))
-        plans = Dimension.stored(plan, "mix")
-
-    own, rate = F.col(_PLAN), F.col("rate")
-    rounds_up = F.coalesce(_priority(seed) <= own["cutoff"], F.lit(False))
-    return (
-        plans.attach(docs.drop(_PLAN).withColumn(_KEY, _source_key()), [_KEY])
-        .withColumns({"source_size": own["source_size"], "target": own["target"]})
-        .withColumn("rate", _rate(own["tilt"], max_repeats))
-        .withColumn("copies", F.floor(rate).cast("int") + rounds_up.cast("int"))
-        .drop(_KEY, _PLAN)
-    )
+        return Mix(Dimension.stored(plan, "mix"), max_repeats, seed)
 
 
 def repeat_rows(docs: DataFrame) -> DataFrame:

@@ -33,10 +33,15 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(docs, labels.where(~_in_fold(5, 0)))
 
 
-def planned_mix(sized: DataFrame) -> DataFrame:
-    """Add how many ``copies`` the production mix takes of each row, going by its ``size``."""
-    weights = mixing.cyclic_weights(sized, SOURCE_WEIGHTS)
-    return mixing.with_copies(sized, mixing.source_targets(sized, weights, MIX_SCALE, MAX_REPEATS), MAX_REPEATS)
+def word_sizes(docs: DataFrame) -> DataFrame:
+    """A stored table of each row's ``doc_id``, ``source`` and ``size`` in words."""
+    return materialize(docs.select("doc_id", "source", word_count().alias("size")), "sizes")
+
+
+def planned_mix(sizes: DataFrame) -> mixing.Mix:
+    """The production mix of documents with these sizes."""
+    weights = mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)
+    return mixing.plan_mix(sizes, mixing.source_targets(sizes, weights, MIX_SCALE, MAX_REPEATS), MAX_REPEATS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +54,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the mix takes, repeats included."""
-    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    sizes = word_sizes(read_table(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    mix = planned_mix(materialize(sizes, "sizes"))
+    mix = planned_mix(sizes).with_copies(sizes)
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from encore.llm.mixing import cyclic_weights, repeat_rows, source_targets, with_copies
+from encore.llm.mixing import cyclic_weights, plan_mix, repeat_rows, source_targets
 from encore.llm.queries import planned_mix
 from tests.compare import NO_BROADCASTS, rows_of, session_with
 from tests.llm.corpora import frame, with_clashes
@@ -24,7 +24,7 @@ def mixed(spark, sized):
     totals = {name: sum(size or 0 for _, source, size in sized if source == name) for name in SHARES}
     targets = frame(spark, [*((name, totals[name] * share) for name, share in SHARES.items()), ("blank", 5.0)], TARGETS)
     docs = with_clashes(frame(spark, sized, SIZED), "rate", "target", "copies", "tilt", "count")
-    return with_copies(docs, targets, 3)
+    return plan_mix(docs, targets, 3).with_copies(docs)
 
 
 @pytest.fixture(scope="module")
@@ -70,4 +70,5 @@ def test_rows_are_repeated_by_their_copies(spark):
 
 
 def test_empty_table(spark):
-    assert planned_mix(frame(spark, [], SIZED)).isEmpty()
+    nothing = frame(spark, [], SIZED)
+    assert planned_mix(nothing).with_copies(nothing).isEmpty()
