@@ -14,8 +14,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.values import draw
 from encore.llm.batches import blanked, per_text, valid_text
 from encore.llm.expressions import text_or_empty
+from encore.operators.joins import Dimension
 from encore.operators.ranking import top_rows
 
 UNDETERMINED = "und"
@@ -81,16 +83,16 @@ def fit_languages(docs: DataFrame, excerpts: int = 512, seed: int = 0) -> Langua
 
     Rows without a language or without a letter are ignored, and equal excerpts are used once.
     """
-    known = docs.where(F.col("lang").isNotNull())
-    languages = known.select("lang").distinct().count()
-    excerpts = min(excerpts, MODEL_BYTES // (4 * _EXCERPT_CHARS * max(languages, 1)))
-
-    place = F.xxhash64(F.lit(seed), "text")
-    start = F.pmod(place, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
-    excerpt = F.substring(valid_text(), start, _EXCERPT_CHARS)
-    candidates = known.where(_has_letter()).select("lang", excerpt.alias("excerpt")).distinct()
-    order = [F.xxhash64(F.lit(seed), "excerpt"), F.col("excerpt")]
-    chosen = top_rows(candidates, ["lang"], order, excerpts, "rank").toArrow().sort_by("rank")
+    starts = F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))
+    excerpt = F.substring(valid_text(), F.pmod(F.hash(F.lit(seed), "text"), starts) + 1, _EXCERPT_CHARS)
+    known = docs.where(F.col("lang").isNotNull() & _has_letter()).select("lang", excerpt.alias("excerpt"))
+    sizes = Dimension.stored(known.groupBy("lang").agg(F.approx_count_distinct("excerpt").alias("size")), "languages")
+    excerpts = min(excerpts, MODEL_BYTES // (4 * _EXCERPT_CHARS * max(sizes.rows.count(), 1)))
+
+    # Thinning first leaves each language few rows to rank, however large it is.
+    place = draw(["excerpt"], "dictionary", seed)
+    likely = sizes.attach(known, ["lang"]).where(place * F.col("size") < 2 * excerpts + 100).distinct()
+    chosen = top_rows(likely, ["lang"], [place, F.col("excerpt")], excerpts, "rank").toArrow().sort_by("rank")
 
     parts: dict[str, list[bytes]] = {}
     for language, words in zip(chosen["lang"].to_pylist(), _plain_words(chosen["excerpt"].combine_chunks())):
