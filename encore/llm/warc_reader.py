@@ -1,18 +1,21 @@
-"""Reading uncompressed WARC archives of any size in parallel.
+"""Reading WARC archives of any size in parallel.
 
 A task that starts in the middle of a file cannot know whether 'WARC/1.1' begins a record or is part of a payload,
 which may itself be an archive. So each task lists every candidate in its byte range with the offset at which, by its
 declared length, the next record would start. The true records are those that this chain reaches from offset 0. Pointer
 jumping finds them, first within each range and then across ranges, in a number of steps logarithmic in a file's size.
+A file named '.gz' has one gzip member per record, and its candidates are the places where a member inflates.
 
 Tasks open the files through ``pyarrow.fs``, which reaches local folders, HDFS, S3, GCS and Azure.
 """
 
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -26,7 +29,9 @@ from encore.operators.joins import join_lookup
 from encore.sources.scratch import Store, materialize, working_tables
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAGIC_BYTES = 10
+_INFLATE_BYTES = 2**14
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile("[0-9]{1,18}")
 
@@ -93,10 +98,12 @@ def _reachable(candidates: DataFrame, most_hops: int, store: Store) -> DataFrame
 def _candidates(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     """Each candidate's offset, and the ``exit`` at which its chain of successors leaves the range or breaks."""
     for path, length, start in _rows(batches, "path", "length", "start"):
+        is_gzip = path.endswith(".gz")
         with _open(path) as stream:
             stream.seek(start)
-            places = [start + magic.start() for magic in _MAGIC.finditer(stream.read(range_bytes + _MAGIC_BYTES - 1))]
-            links = [(place, _successor(stream, place, length)) for place in places]
+            magics = (_GZIP_MAGIC if is_gzip else _MAGIC).finditer(stream.read(range_bytes + _MAGIC_BYTES))
+            places = [start + magic.start() for magic in magics if magic.start() < range_bytes]
+            links = [(at, _inflate(stream, at)[1] if is_gzip else _successor(stream, at, length)) for at in places]
         offsets, successors = np.array([link for link in links if link[1]], np.int64).reshape(-1, 2).T
 
         last = np.where(np.isin(successors, offsets), offsets.searchsorted(successors), np.arange(len(offsets)))
@@ -110,12 +117,13 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = []
         with _open(path) as stream:
             while offset < end:
-                header = _read_header(stream, offset)
-                payload = stream.read(header.block_bytes)
+                source, member_end = _inflate(stream, offset) if path.endswith(".gz") else (stream, None)
+                header = _read_header(source, 0 if member_end else offset)
+                payload = source.read(header.block_bytes)
                 if header.fields.get("content-type", "").lower().startswith("application/http"):
                     payload = payload.partition(_BLANK_LINE)[2]
                 records.append({"path": path, "offset": offset, "headers": header.fields, "payload": payload})
-                offset = header.successor
+                offset = member_end or header.successor
         yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
@@ -129,7 +137,19 @@ def _open(path: str) -> io.BufferedReader:
     return io.BufferedReader(files.open_input_file(name), 2**18)
 
 
-def _successor(stream: io.BufferedReader, offset: int, file_bytes: int) -> int | None:
+def _inflate(stream: BinaryIO, offset: int) -> tuple[BinaryIO, int | None]:
+    """The content of the gzip member at ``offset``, and where the member ends if it is one well-formed record."""
+    content, inflater = io.BytesIO(), zlib.decompressobj(16 + zlib.MAX_WBITS)
+    stream.seek(offset)
+    with suppress(zlib.error):
+        while not inflater.eof and (packed := stream.read(_INFLATE_BYTES)):
+            content.write(inflater.decompress(packed))
+    size = content.tell()
+    is_record = inflater.eof and _MAGIC.match(content.getvalue()) and _successor(content, 0, size) == size
+    return content, stream.tell() - len(inflater.unused_data) if is_record else None
+
+
+def _successor(stream: BinaryIO, offset: int, file_bytes: int) -> int | None:
     """Where the record at ``offset`` ends, if there is a well-formed one."""
     header = _read_header(stream, offset)
     if header is None or header.successor > file_bytes:
@@ -138,7 +158,7 @@ def _successor(stream: io.BufferedReader, offset: int, file_bytes: int) -> int |
     return header.successor if stream.read(len(_BLANK_LINE)) == _BLANK_LINE else None
 
 
-def _read_header(stream: io.BufferedReader, offset: int) -> _Header | None:
+def _read_header(stream: BinaryIO, offset: int) -> _Header | None:
     """Parse the header after the magic at ``offset`` and leave the stream at the block; ``None`` if it is malformed."""
     stream.seek(offset + _MAGIC_BYTES)
     fields, name = {}, None

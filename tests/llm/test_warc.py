@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 import random
 
@@ -53,6 +54,15 @@ def test_records_inside_payloads_are_not_records(spark, tmp_path, range_bytes):
     assert [payload.decode() for _, payload in found] == blocks
 
 
+def test_members_inside_a_compressed_archives_payloads_are_not_records(spark, tmp_path):
+    inner = gzip.compress(record("inner").encode()).decode("latin-1")
+    blocks = [inner * 3, "plain " * 500, "\x1f\x8b\x08 is no member", inner]
+    members = (gzip.compress(record(block).encode("latin-1"), level) for block, level in zip(blocks, (0, 9, 0, 0)))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    found = rows_of(read_archives(spark, str(tmp_path), range_bytes=300), "offset", "payload")
+    assert [payload.decode("latin-1") for _, payload in found] == blocks
+
+
 def test_a_damaged_archive_is_reported_or_read_up_to_the_damage(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes((record("whole") + record(record("inner") + "cut short")[:-7]).encode())
     with pytest.raises(BrokenArchiveError, match="cut.warc"):
