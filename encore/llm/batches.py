@@ -1,5 +1,8 @@
 """Arrow and numpy helpers for the work that tasks do on their texts."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,8 +30,22 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise hold on to every step's peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy().astype(np.int64), SLICE_BYTES)
+    """Ranges of about ``SLICE_BYTES``. Memory is released before and after the work on more than one."""
+    parts = list(slices(pc.binary_length(texts).to_numpy().astype(np.int64), SLICE_BYTES))
+    if len(parts) > 1:
+        release_memory()
+    yield from parts
+    if len(parts) > 1:
+        release_memory()
 
 
 def sliced_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from encore.llm.batches import (
     changes,
     gram_hashes,
     per_text,
+    release_memory,
     sliced_batches,
     split_words,
     valid_text,
@@ -101,6 +102,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
     def learn(shard: pa.Table) -> pa.Table:
         vectors, order = list(_vectors(shard, ftrl.hash_bits)), shard["place"].to_numpy().argsort()
         weights = learn_weights([vectors[number] for number in order], shard["label"].to_numpy()[order], ftrl)
+        del vectors
+        release_memory()
         features = np.flatnonzero(weights)
         return pa.table({"feature": features, "weight": weights[features]})
 
