@@ -12,10 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.batches import (
+    Words,
     blanked,
     changes,
     gram_hashes,
@@ -33,6 +35,11 @@ from encore.llm.sampling import labelled_sample
 GRAMS = {(0,): 1.0, (0, 1): 0.3, (0, 2): 0.3, (0, 3): 0.3}
 _INTERCEPT_VALUE = 0.3
 
+# A longer word also counts as its stem of so many characters. An insult's inflected forms may each be too rare to get
+# past the L1 penalty, but together they are not.
+_STEM_CHARS = 6
+_STEM_VALUE = 0.7
+
 # Values are divided by the root of the text's word count plus this, so that one word cannot decide a tiny text.
 _LENGTH_PRIOR = 10
 
@@ -122,22 +129,36 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl()) -> Tox
 
 
 def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, bucket and value of each distinct feature of each text, in the order of the texts."""
+    """The text number, bucket and value of each distinct feature of each text, in the order of the texts.
+
+    Repeats raise a value to at most its double, which sets abuse apart from a stray word without favouring common ones.
+    """
     words = split_words(blanked(texts, string.punctuation))
-    hashes, kind_bits = word_hashes(words), len(GRAMS).bit_length()
+    kind_values = [*GRAMS.values(), _STEM_VALUE]
+    kind_bits = len(kind_values).bit_length()
     owner_shift = hash_bits + 1 + kind_bits
-    keys = [np.arange(len(texts)) << owner_shift | 2**hash_bits << kind_bits | len(GRAMS)]
-    for kind, offsets in enumerate(GRAMS):
-        grams, whole = gram_hashes(hashes, words.owners, offsets)
+    keys = [np.arange(len(texts)) << owner_shift | 2**hash_bits << kind_bits | len(kind_values)]
+    for kind, (grams, whole) in enumerate(_grams(words)):
         buckets = (grams >> np.uint64(64 - hash_bits)).view(np.int64)
         keys.append((words.owners[: len(grams)] << owner_shift | buckets << kind_bits | kind)[whole])
     keys = np.sort(np.concatenate(keys))
-    keys = keys[changes(keys >> kind_bits)]
+    firsts = np.flatnonzero(changes(keys >> kind_bits))
+    keys, repeats = keys[firsts], np.diff(firsts, append=len(keys))
 
-    values = np.outer((words.counts + _LENGTH_PRIOR) ** -0.5, [*GRAMS.values(), 0])
+    values = np.outer((words.counts + _LENGTH_PRIOR) ** -0.5, [*kind_values, 0])
     values[:, -1] = _INTERCEPT_VALUE
-    owners = keys >> owner_shift
-    return owners, (keys & (2**owner_shift - 1)) >> kind_bits, values[owners, keys & (2**kind_bits - 1)]
+    owners, buckets = keys >> owner_shift, (keys & (2**owner_shift - 1)) >> kind_bits
+    return owners, buckets, values[owners, keys & (2**kind_bits - 1)] * (2 * repeats / (repeats + 1))
+
+
+def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of each kind of feature from each word on, and which count. A stem hashes like the word it spells."""
+    hashes = word_hashes(words)
+    for offsets in GRAMS:
+        yield gram_hashes(hashes, words.owners, offsets)
+    stems = words._replace(vocabulary=pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_CHARS))
+    is_longer = pc.utf8_length(words.vocabulary).to_numpy() > _STEM_CHARS
+    yield gram_hashes(word_hashes(stems), words.owners, [0])[0], is_longer[words.ids]
 
 
 def learn_weights(vectors: Sequence[tuple[np.ndarray, np.ndarray]], labels: Sequence[int], ftrl: Ftrl) -> np.ndarray:

@@ -79,6 +79,22 @@ def test_features_stay_within_their_text():
     assert features[owners == 0].tolist() == features[owners == 2].tolist()
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem(spark, labels):
+    rng = random.Random(3)
+    # Made-up words: no ending occurs twice, so only the stem can be learned.
+    stems = ("Grübnak", "Sélvorn", "Tamblor")
+    rows = [(number, f"{prose(rng, 12)} {stems[number % 3]}{number} {prose(rng, 12)}") for number in range(2000)]
+    held_out = fit_toxicity(frame(spark, rows), labels, SMALL).score(frame(spark, rows[1700:])).collect()
+    assert np.mean([(row.score >= 0.5) == (row.doc_id % 3 == 0) for row in held_out]) > 0.98
+
+
+def test_repeats_raise_a_value_to_at_most_its_double():
+    texts = pa.array([" ".join(["a"] * repeats + ["b"] * (99 - repeats)) for repeats in (1, 3, 99)])
+    _, features, values = hashed_features(texts, 20)
+    own = values[features == hashed_features(pa.array(["a"]), 20)[1][0]]
+    np.testing.assert_allclose(own / own[0], [1, 1.5, 1.98])
+
+
 def test_updates_equal_the_published_algorithm():
     rng, ftrl = np.random.default_rng(0), Ftrl(hash_bits=3, alpha=0.5, beta=1.0, l1=0.3, l2=0.1, epochs=1)
     vectors = [(rng.choice(9, 3, replace=False), rng.random(3)) for _ in range(200)]
