@@ -32,6 +32,8 @@ _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _MAGIC_BYTES = 10
 _INFLATE_BYTES = 2**14
+_FIRST_LOOK_BYTES = 2**20
+_BATCH_BYTES = 2**22
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile("[0-9]{1,18}")
 
@@ -114,16 +116,19 @@ def _candidates(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, offset, end in _rows(batches, "path", "offset", "exit"):
-        records = []
+        records, held = [], 0
         with _open(path) as stream:
             while offset < end:
+                if held > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, _RECORD)
+                    records, held = [], 0
                 source, member_end = _inflate(stream, offset) if path.endswith(".gz") else (stream, None)
                 header = _read_header(source, 0 if member_end else offset)
                 payload = source.read(header.block_bytes)
                 if header.fields.get("content-type", "").lower().startswith("application/http"):
                     payload = payload.partition(_BLANK_LINE)[2]
                 records.append({"path": path, "offset": offset, "headers": header.fields, "payload": payload})
-                offset = member_end or header.successor
+                offset, held = member_end or header.successor, held + header.block_bytes
         yield pa.RecordBatch.from_pylist(records, _RECORD)
 
 
@@ -138,17 +143,31 @@ def _open(path: str) -> io.BufferedReader:
 
 
 def _inflate(stream: BinaryIO, offset: int) -> tuple[BinaryIO, int | None]:
-    """The content of the gzip member at ``offset``, and where the member ends if it is one well-formed record."""
-    content, inflater = io.BytesIO(), zlib.decompressobj(16 + zlib.MAX_WBITS)
+    """The content of the gzip member at ``offset``, and where the member ends if it is one well-formed record.
+
+    Any other member, such as a whole archive compressed at once, is given up early rather than held in memory.
+    """
+    content, inflater, next_look = io.BytesIO(), zlib.decompressobj(16 + zlib.MAX_WBITS), _FIRST_LOOK_BYTES
     stream.seek(offset)
     with suppress(zlib.error):
         while not inflater.eof and (packed := stream.read(_INFLATE_BYTES)):
             content.write(inflater.decompress(packed))
+            if content.tell() > next_look:
+                if not _may_be_one_record(content.getvalue()):
+                    return content, None
+                next_look = 2 * content.tell()
     size = content.tell()
     is_record = inflater.eof and _MAGIC.match(content.getvalue()) and _successor(content, 0, size) == size
     return content, stream.tell() - len(inflater.unused_data) if is_record else None
 
 
+def _may_be_one_record(start: bytes) -> bool:
+    if not _MAGIC.match(start):
+        return False
+    header = _read_header(io.BytesIO(start), 0)
+    return len(start) <= header.successor if header else _BLANK_LINE not in start
+
+
 def _successor(stream: BinaryIO, offset: int, file_bytes: int) -> int | None:
     """Where the record at ``offset`` ends, if there is a well-formed one."""
     header = _read_header(stream, offset)

@@ -1,11 +1,12 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 
 import pytest
 
-from encore.llm.warc_reader import BrokenArchiveError, read_archives
+from encore.llm.warc_reader import BrokenArchiveError, _inflate, read_archives
 from encore.llm.warc_writer import archived_pages, write_archives
 from tests.compare import NO_BROADCASTS, assert_same_table, rows_of, session_with
 from tests.llm.corpora import frame, prose, with_clashes
@@ -63,6 +64,20 @@ def test_members_inside_a_compressed_archives_payloads_are_not_records(spark, tm
     assert [payload.decode("latin-1") for _, payload in found] == blocks
 
 
+def test_large_compressed_records_are_read_whole(spark, tmp_path):
+    blocks = [random.Random(1).randbytes(1_500_000).hex(), "a" * 5_000_000, "last"]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(gzip.compress(record(block).encode()) for block in blocks))
+    found = rows_of(read_archives(spark, str(tmp_path)), "offset", "payload")
+    assert [payload.decode() for _, payload in found] == blocks
+
+
+@pytest.mark.parametrize("start", ["", record("first"), "WARC/1.1\r\nno header\r\n\r\n"])
+def test_a_member_that_is_not_one_record_is_not_inflated_whole(start):
+    member = gzip.compress(start.encode() + random.Random(1).randbytes(8_000_000), 0)
+    content, end = _inflate(io.BytesIO(member), 0)
+    assert end is None and len(content.getvalue()) < 2_000_000
+
+
 def test_a_damaged_archive_is_reported_or_read_up_to_the_damage(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes((record("whole") + record(record("inner") + "cut short")[:-7]).encode())
     with pytest.raises(BrokenArchiveError, match="cut.warc"):
