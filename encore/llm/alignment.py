@@ -1,124 +1,231 @@
-"""Approximate search for many short patterns: a q-gram filter, then banded alignment.
+"""Approximate search for any long enough part of many patterns: a q-gram filter, then local banded alignment.
 
-By the q-gram lemma, a pattern of m characters that occurs with at most k edits leaves at least m + 1 - q(k + 1) of its
-q-grams intact, on at most k + 1 neighbouring diagonals. Counting shared q-grams in overlapping diagonal bands thus
-misses no occurrence (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All ε-Matches", 2006).
+By the q-gram lemma, a part of m characters that occurs with at most k edits leaves at least m + 1 - q(k + 1) of its
+q-grams intact, on at most k + 1 neighbouring diagonals. A part of twice the least length or more has a half with no
+higher rate of edits, so it is enough to look for the shorter ones. Counting shared q-grams in a window of that size,
+which slides along overlapping diagonal bands, thus misses no occurrence (Rasmussen, Stoye and Myers, "Efficient q-Gram
+Filters for Finding All ε-Matches", 2006).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from encore.llm.batches import changes, ranges
+from encore.llm.batches import changes, ranges, slices
 
-# The most q-gram hits, and the most bands, that are held at once.
+# The most q-gram hits that are held at once, and about how many pattern characters are aligned at once.
 _MOST_HITS = 2**21
-_MOST_BANDS = 4096
+_MOST_ROWS = 4096
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_NO_CHARACTER = np.uint32(2**32 - 1)
 
 
 class Occurrences(NamedTuple):
-    """For each occurrence: the number of its text and its pattern, its edits, and where in all texts it ends."""
+    """Passages of patterns that occur in texts. A passage joins the occurring parts that overlap at their least length.
+
+    Attributes:
+        texts: The number of the text.
+        patterns: The number of the pattern.
+        edits: The edits of the passage's best part, which is the one that stays farthest below the edit rate.
+        ends: Where in all texts that part ends.
+        offsets: Where in the pattern that part starts.
+        lengths: The length of that part in the pattern.
+        firsts: Where in the pattern the passage's first part starts.
+        lasts: Where its last part starts.
+    """
 
     texts: np.ndarray
     patterns: np.ndarray
     edits: np.ndarray
     ends: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
 
 
 class PatternIndex(NamedTuple):
-    """Patterns as padded rows of code points, and all their q-grams in the order of their hashes."""
+    """Patterns as code points end to end, whose places are called rows, and their q-grams in the order of hashes."""
 
     q: int
+    edit_rate: float
     codes: np.ndarray
-    lengths: np.ndarray
+    starts: np.ndarray
+    least: np.ndarray
     budgets: np.ndarray
+    needed: np.ndarray
     occupied: np.ndarray
     gram_hashes: np.ndarray
-    gram_patterns: np.ndarray
-    gram_offsets: np.ndarray
+    gram_rows: np.ndarray
 
     @classmethod
-    def build(cls, patterns: Sequence[np.ndarray], q: int, edit_rate: float) -> "PatternIndex":
-        """Index patterns of at least ``q`` code points. A budget is lowered where the lemma would promise no hit."""
-        lengths = np.array([len(pattern) for pattern in patterns])
-        codes = np.zeros((len(patterns), lengths.max()), np.uint32)
-        codes[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(patterns)
-        budgets = np.minimum((lengths * edit_rate).astype(int), lengths // q - 1)
+    def build(
+        cls, patterns: Sequence[np.ndarray], q: int, edit_rate: float, least_length: int | None = None
+    ) -> "PatternIndex":
+        """Index patterns of at least ``q`` code points, to find their parts of ``least_length`` or more.
 
-        owners, offsets = np.nonzero(np.arange(lengths.max()) <= lengths[:, None] - q)
-        hashes = _qgram_hashes(codes.ravel(), q)[owners * lengths.max() + offsets]
+        A shorter pattern must occur whole, as must all if no such length is given.
+        """
+        lengths = np.array([len(pattern) for pattern in patterns])
+        codes, starts = np.concatenate(patterns), np.cumsum([0, *lengths])
+        least = np.minimum(lengths, least_length or lengths)
+        longest = np.minimum(lengths, 2 * least - 1)
+        sizes = np.arange(longest.max() + 1)
+        intact = sizes + 1 - q * (_budgets(sizes, q, edit_rate) + 1)
+        needed = np.array([intact[low : high + 1].min() for low, high in zip(least, longest)])
+
+        rows = ranges(starts[:-1], lengths - q + 1)
+        hashes = _qgram_hashes(codes, q)[rows]
         order = np.argsort(hashes, kind="stable")
         occupied = np.zeros(2 ** min(len(hashes).bit_length() + 5, 25), bool)
         occupied[_slots(hashes, occupied)] = True
-        grams = hashes[order], owners[order].astype(np.int32), offsets[order].astype(np.int32)
-        return cls(q, codes, lengths, budgets, occupied, *grams)
+        budgets = _budgets(longest, q, edit_rate)
+        return cls(q, edit_rate, codes, starts, least, budgets, needed, occupied, hashes[order], rows[order])
 
     @property
     def step(self) -> int:
         """Bands start this many diagonals apart and are twice as wide, so one of them holds any whole alignment."""
         return int(self.budgets.max()) + 1
 
+    @property
+    def window(self) -> int:
+        """The length of the longest part that has to be looked for."""
+        return 2 * int(self.least.max()) - 1
+
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Occurrences:
-        """Each pattern's best occurrence in each text. Text t is ``codes[bounds[t] : bounds[t + 1]]``."""
-        found = [np.zeros((4, 0), np.int64)]
-        for bands in self._promising_bands(codes, bounds, 0, len(codes)):
-            for first in range(0, bands.shape[1], _MOST_BANDS):
-                found.append(self._align(codes, bounds, *bands[:, first : first + _MOST_BANDS]))
-        found = np.concatenate(found, axis=1)
-        found = found[:, np.lexsort(found[::-1])]
-        return Occurrences(*found[:, changes(*found[:2])])
-
-    def _promising_bands(self, codes: np.ndarray, bounds: np.ndarray, start: int, stop: int) -> Iterator[np.ndarray]:
-        """Text, pattern and lowest diagonal of each band with enough hits in ``codes[start:stop]``."""
-        hashes, step = _qgram_hashes(codes[start:stop], self.q), self.step
+        """The passages of each pattern that occur in each text. Text t is ``codes[bounds[t] : bounds[t + 1]]``."""
+        found = [np.zeros((len(Occurrences._fields), 0), np.int64)]
+        for rows, diagonals in self._hits(codes, 0, len(codes)):
+            for shift in (0, self.step):
+                bands = self._promising_bands(bounds, rows, diagonals, shift)
+                dense = np.zeros(bands.shape[1], bool)
+                for part in slices(bands[-1], 4 * _MOST_ROWS):
+                    dense[part] = self._is_dense(codes, bands[:, part])
+                bands = bands[:, dense]
+                for part in slices(bands[-1], _MOST_ROWS):
+                    found.append(self._joined(self._align(codes, bounds, bands[:, part])))
+        return Occurrences(*self._joined(np.concatenate(found, axis=1)))
+
+    def _hits(self, codes: np.ndarray, start: int, stop: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row and diagonal of the q-grams shared with ``codes[start:stop]``, in lots that overlap by a window."""
+        hashes = _qgram_hashes(codes[start:stop], self.q)
         places = np.flatnonzero(self.occupied.take(_slots(hashes, self.occupied)))
         places = places[np.argsort(hashes[places])]
-        firsts = self.gram_hashes.searchsorted(hashes[places])
-        counts = self.gram_hashes.searchsorted(hashes[places], "right") - firsts
+        hashes = hashes[places]
+        runs = np.flatnonzero(changes(hashes))
+        firsts = self.gram_hashes.searchsorted(hashes[runs])
+        counts = self.gram_hashes.searchsorted(hashes[runs], "right") - firsts
+        firsts, counts = np.repeat([firsts, counts], np.diff(runs, append=len(hashes)), axis=1)
 
-        reach = self.codes.shape[1] + step
+        reach = self.window + self.step
         if counts.sum() > _MOST_HITS and stop - start > 4 * reach:
             middle = (start + stop) // 2
-            yield from self._promising_bands(codes, bounds, start, middle + reach)
-            yield from self._promising_bands(codes, bounds, middle, stop)
-            return
-
-        hits, places = ranges(firsts, counts), places + start
-        texts = np.repeat(bounds.searchsorted(places, "right") - 1, counts)
-        bins = (np.repeat(places, counts) - self.gram_offsets[hits] + reach) // step
-        shape = len(bounds), len(self.lengths), (stop + reach) // step + 1
-        keys = np.ravel_multi_index((texts, self.gram_patterns[hits], bins), shape)
-        keys, votes = np.unique(keys, return_counts=True)
-        # A bin of diagonals is the lower half of one band and the upper half of the one before.
-        bands, which = np.unique(np.column_stack([keys - 1, keys]), return_inverse=True)
-        votes = np.bincount(which.ravel(), np.repeat(votes, 2))
-        texts, patterns, bins = np.unravel_index(bands, shape)
-        needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        yield np.stack([texts, patterns, bins * step - reach])[:, votes >= needed[patterns]]
-
-    def _align(
-        self, codes: np.ndarray, bounds: np.ndarray, texts: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray
-    ) -> np.ndarray:
-        """The bands in which the whole pattern aligns within its budget, as the rows of ``Occurrences``."""
-        width, lengths = 2 * self.step, self.lengths[patterns]
-        places = diagonals + np.arange(lengths.max() + width)[:, None]
-        inside = (places >= bounds[texts]) & (places < bounds[texts + 1])
-        window, wanted = np.where(inside, codes.take(places, mode="clip"), _NO_CHARACTER), self.codes[patterns].T
-
-        # cost[d] is the fewest edits that align the pattern so far and end on the band's diagonal d.
-        cost, final = np.zeros((2, width, len(patterns)), np.int32)
-        sideways = np.arange(width, dtype=np.int32)[:, None]
-        for row in range(lengths.max()):
-            reached = cost + (window[row : row + width] != wanted[row])
-            np.minimum(reached[:-1], cost[1:] + 1, out=reached[:-1])
-            cost = np.minimum.accumulate(reached - sideways) + sideways
-            np.copyto(final, cost, where=lengths == row + 1)
-        edits, ends = final.min(axis=0), np.minimum(diagonals + lengths + final.argmin(axis=0), bounds[texts + 1])
-        return np.stack([texts, patterns, edits, ends])[:, edits <= self.budgets[patterns]]
+            yield from self._hits(codes, start, middle + reach)
+            yield from self._hits(codes, middle, stop)
+        else:
+            rows = self.gram_rows[ranges(firsts, counts)]
+            yield rows, np.repeat(places + start, counts) - rows
+
+    def _promising_bands(self, bounds: np.ndarray, rows: np.ndarray, diagonals: np.ndarray, shift: int) -> np.ndarray:
+        """Text, pattern, lowest diagonal, first row and height of each stretch of a band with enough hits in a window.
+
+        The bands are those that lie side by side when the diagonals are moved up by ``shift``.
+        """
+        width, window, origin = 2 * self.step, self.window, len(self.codes) + shift
+        height, diagonals = len(self.codes) + window, diagonals + origin
+        # Keys order the hits by band, row and diagonal. A hit leads a full window if the last one needed is near.
+        keys = np.sort((diagonals // width * (height - 1) + rows) * width + diagonals)
+        ahead = np.append(keys, np.full(self.needed.max(), np.iinfo(np.int64).max))
+        leads = np.flatnonzero(ahead[self.needed.min() - 1 :][: len(keys)] - keys < window * width)
+        patterns = self.starts.searchsorted(keys[leads] // width % height, "right") - 1
+        full = ahead[leads + self.needed[patterns] - 1] - keys[leads] < window * width
+        keys, patterns = keys[leads[full]], patterns[full]
+
+        rows, lowest = keys // width % height, keys // (width * height) * width - origin
+        texts = bounds.searchsorted(rows + lowest + keys % width, "right") - 1
+        order = np.argsort(texts, kind="stable")
+        texts, patterns, lowest, rows = texts[order], patterns[order], lowest[order], rows[order]
+        runs = np.flatnonzero(changes(texts, patterns, lowest, (rows - self.starts[patterns]) // _MOST_ROWS))
+        tops = np.maximum(rows[runs] - window, self.starts[patterns[runs]])
+        bottoms = np.minimum(np.maximum.reduceat(rows, runs) + window, self.starts[patterns[runs] + 1])
+        return np.stack([texts[runs], patterns[runs], lowest[runs], tops, bottoms - tops])
+
+    def _is_dense(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Which bands also meet the lemma with grams of half the length, as a few common phrases do not."""
+        q, width, (patterns, lowest, tops, heights) = (self.q + 1) // 2, 2 * self.step, bands[1:]
+        rows, firsts = ranges(tops, heights + width), np.cumsum(heights + width) - heights - width
+        text = codes.take(rows + np.repeat(lowest, heights + width), mode="clip")
+        wanted = self.codes.take(rows[: 1 - width], mode="clip")
+        intact = sliding_window_view(text, len(wanted)) == wanted
+        for _ in range(q - 1):
+            intact = intact[:, :-1] & intact[:, 1:]
+        # An edit breaks the grams of at most q rows, which bounds how far this sum can rise within an occurrence.
+        excess = np.append(0.0, np.cumsum(~intact.any(axis=0) - q * self.edit_rate))
+        # Lifting each band above those before it makes the running peak start anew.
+        excess += np.repeat(firsts * q, heights + width)[: len(excess)]
+        peaks, counts = np.maximum.accumulate(excess), heights - self.least[patterns] + 1
+        starts = ranges(firsts, counts)
+        rises = excess[starts + np.repeat(self.least[patterns] - q + 1, counts)] - peaks[starts]
+        return np.minimum.reduceat(rises, np.cumsum(counts) - counts) < q * (q - 1) * self.edit_rate + 0.5
+
+    def _align(self, codes: np.ndarray, bounds: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """The best part within its budget that starts on each row of the bands, as the rows of ``Occurrences``."""
+        width, (tops, heights) = 2 * self.step, bands[3:]
+        # The bands lie end to end, each closed by one more row that no alignment gets past.
+        texts, patterns, lowest = np.repeat(bands[:3], heights + 1, axis=1)
+        rows, closing = ranges(tops, heights + 1), np.cumsum(heights + 1) - 1
+        along, across = np.arange(len(rows), dtype=np.int32), np.arange(width, dtype=np.int32)[:, None]
+        places = rows + lowest + across
+        same = codes.take(places, mode="clip") == self.codes.take(rows, mode="clip")
+        same &= (places >= bounds[texts]) & (places < bounds[texts + 1])
+        same[:, closing] = False
+        mismatches = np.flatnonzero(~same)
+        next_mismatch = np.repeat(mismatches, np.diff(mismatches, prepend=-1)).reshape(same.shape)
+
+        # reached[d, i] is the farthest cell that so many edits lead to from row i of the band's diagonal d.
+        onward, least = along * width + across[::-1], self.least[patterns]
+        best, best_slack = np.zeros((2, len(rows)), np.int64), np.full(len(rows), -np.inf)
+        for edits in range(self.budgets[patterns].max() + 1):
+            reached = onward.take(next_mismatch)
+            farthest = reached.max(axis=0)
+            lengths = farthest // width - along
+            budgets = np.minimum(_budgets(lengths, self.q, self.edit_rate), self.budgets[patterns])
+            slack = lengths * self.edit_rate - edits
+            better = np.flatnonzero((lengths >= least) & (edits <= budgets) & (slack > best_slack))
+            best[0, better], best[1, better], best_slack[better] = edits, farthest[better], slack[better]
+            # One more edit replaces a character of the pattern, drops one, or skips one of the text.
+            onward[:, :-1] = reached[:, 1:]
+            np.maximum(onward[1:, :-1], reached[:-1, 1:], out=onward[1:, :-1])
+            np.maximum(onward[:-1], reached[1:], out=onward[:-1])
+            onward[:, closing] = reached[:, closing]
+
+        offsets, lengths = rows - self.starts[patterns], best[1] // width - along
+        ends = np.minimum(rows + lengths + lowest + width - 1 - best[1] % width, bounds[texts + 1])
+        return np.stack([texts, patterns, best[0], ends, offsets, lengths, offsets, offsets])[:, best_slack > -np.inf]
+
+    def _joined(self, found: np.ndarray) -> np.ndarray:
+        """The rows of ``Occurrences`` with one column for each passage."""
+        found = Occurrences(*found)
+        origins = found.texts * len(self.codes) + self.starts[found.patterns]
+        order = np.argsort(origins + found.firsts)
+        found, origins = Occurrences(*(field[order] for field in found)), origins[order]
+        covered = np.maximum.accumulate(origins + found.lasts + self.least[found.patterns])
+        is_new = origins + found.firsts >= np.append(0, covered)[:-1]
+        runs, excess = np.flatnonzero(is_new), found.edits - found.lengths * self.edit_rate
+        best = np.lexsort([found.offsets, found.ends, found.edits, excess, is_new.cumsum()])[runs]
+        return np.vstack([np.stack(found[:-2])[:, best], found.firsts[runs], np.maximum.reduceat(found.lasts, runs)])
+
+
+def longest_gram(lengths: Iterable[int], edit_rate: float) -> int:
+    """The greatest q with which the lemma allows the full rate of edits at all these lengths."""
+    return max(min(length // (int(length * edit_rate) + 1) for length in lengths), 1)
+
+
+def _budgets(lengths: np.ndarray, q: int, edit_rate: float) -> np.ndarray:
+    """The edits allowed at each length, lowered where the lemma would promise no hit."""
+    return np.minimum((lengths * edit_rate).astype(int), lengths // q - 1)
 
 
 def _qgram_hashes(codes: np.ndarray, q: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Finding and removing documents that quote a benchmark, even with small changes.
 
-Items are cut into overlapping passages, so that quoting a part is enough. Texts and passages are compared in lower
-case with every run of other characters than letters and digits as one space. The search itself is in ``alignment``.
+Quoting a part of an item is enough, wherever that part starts. Texts and items are compared in lower case with every
+run of other characters than letters and digits as one space. The search itself is in ``alignment``.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.alignment import PatternIndex
+from encore.llm.alignment import PatternIndex, longest_gram
 from encore.llm.batches import sliced_batches, valid_text
 from encore.llm.expressions import row_key
 from encore.operators.joins import Lookup, stack
@@ -33,15 +33,15 @@ class Matching:
     """What counts as a quotation.
 
     Attributes:
-        passage_chars: The length of a passage. Passages overlap by half, and a shorter item is one passage.
+        passage_chars: The least length of a passage, which may start anywhere. A shorter item is one passage.
         edit_rate: The edits allowed per character of a passage.
-        q: The length of the q-grams. At most one edit per ``q`` characters, less one, can be allowed.
+        q: The greatest length of the q-grams. Shorter ones are used where the allowed edits could break them all.
         min_chars: Items shorter than this occur by chance, and so are no evidence of a leak.
-        block_passages: About how many passages are broadcast at once, at some 2 KB each. Each further block of a
-            larger benchmark takes another pass over the documents.
+        block_passages: About how much of the benchmark is broadcast at once, in passages of the least length at some
+            2 KB each. Each further block of a larger benchmark takes another pass over the documents.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 80
     edit_rate: float = 0.1
     q: int = 9
     min_chars: int = 24
@@ -55,8 +55,9 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document row and benchmark passage that it holds within the edit budget.
 
-    The passage is given by ``item_id``, ``item_offset`` and ``length`` in the simplified item. ``edits`` is the fewest
-    that any occurrence needs, and ``end`` the code point of the original text before which the first such one ends.
+    Overlapping passages of an item count as one. As evidence, the row gives the aligned part that stays farthest below
+    the edit rate: its ``item_id``, its ``item_offset`` and ``length`` in the simplified item, its ``edits``, and as
+    ``end`` the code point of the original text before which its first occurrence ends.
     ``row_key`` tells apart rows that share a ``doc_id`` or lack one.
 
     Null and empty texts match nothing. Null ids are carried along, and repeated benchmark rows count once.
@@ -64,18 +65,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     context = docs.sparkSession.sparkContext
     folding = context.broadcast(folding_table())
     items = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
-    cut = partial(_passages, folding=folding, matching=matching)
-    passages = materialize(items.mapInArrow(cut, "item_id long, item_offset long, codes binary"), "passages")
+    fold = partial(_folded_items, folding=folding, matching=matching)
+    items = materialize(items.mapInArrow(fold, "item_id long, chars long, codes binary"), "items")
     texts = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), valid_text().alias("text"))
 
     found = [texts.limit(0).select(F.from_json(F.lit(None).cast("string"), _LEAKS).alias("leak")).select("leak.*")]
-    blocks = math.ceil(passages.count() / matching.block_passages)
+    chars = items.agg(F.sum("chars")).first()[0] or 0
+    blocks = math.ceil(chars / (matching.block_passages * matching.passage_chars))
     for number in range(blocks):
-        block = passages.where(F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == number).toArrow()
+        block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         if len(block):
             patterns = [np.frombuffer(codes, np.uint32) for codes in block["codes"].to_pylist()]
-            index = PatternIndex.build(patterns, matching.q, matching.edit_rate)
-            shared = context.broadcast((tuple(index), block.drop_columns("codes").combine_chunks().to_batches()[0]))
+            lengths = range(min(matching.passage_chars, *map(len, patterns)), 2 * matching.passage_chars)
+            q = min(matching.q, longest_gram(lengths, matching.edit_rate))
+            index = PatternIndex.build(patterns, q, matching.edit_rate, matching.passage_chars)
+            shared = context.broadcast((tuple(index), block["item_id"].combine_chunks()))
             found.append(materialize(texts.mapInArrow(partial(_leaks, folding=folding, block=shared), _LEAKS), "leaks"))
             shared.destroy()
     return stack(found)
@@ -131,31 +135,31 @@ def simplified(texts: list[str], folding: np.ndarray) -> tuple[np.ndarray, np.nd
     return codes[places], places, starts
 
 
-def _passages(batches: Iterator[pa.RecordBatch], folding: Broadcast, matching: Matching) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"item_id": pa.int64(), "item_offset": pa.int64(), "codes": pa.binary()})
+def _folded_items(
+    batches: Iterator[pa.RecordBatch], folding: Broadcast, matching: Matching
+) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema({"item_id": pa.int64(), "chars": pa.int64(), "codes": pa.binary()})
     for batch in sliced_batches(batches):
         rows = []
         for item in batch.to_pylist():
             codes = simplified([f" {item['text']} "], folding.value)[0][1:-1]
             if len(codes) >= matching.min_chars:
-                last = max(len(codes) - matching.passage_chars, 0)
-                for start in (*range(0, last, (matching.passage_chars + 1) // 2), last):
-                    passage = codes[start : start + matching.passage_chars].tobytes()
-                    rows.append({"item_id": item["item_id"], "item_offset": start, "codes": passage})
+                rows.append({"item_id": item["item_id"], "chars": len(codes), "codes": codes.tobytes()})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _leaks(batches: Iterator[pa.RecordBatch], folding: Broadcast, block: Broadcast) -> Iterator[pa.RecordBatch]:
-    index, passages = PatternIndex(*block.value[0]), block.value[1]
+    index, item_ids = PatternIndex(*block.value[0]), block.value[1]
     for batch in sliced_batches(batches):
         codes, places, starts = simplified(batch["text"].to_pylist(), folding.value)
-        texts, patterns, edits, ends = index.search(codes, places.searchsorted(starts))
+        found = index.search(codes, places.searchsorted(starts))
         yield pa.record_batch(
             {
-                **{name: batch[name].take(texts) for name in ("doc_id", "row_key")},
-                **{name: passages[name].take(patterns) for name in ("item_id", "item_offset")},
-                "length": index.lengths[patterns],
-                "edits": edits,
-                "end": places[ends - 1] + 1 - starts[texts],
+                **{name: batch[name].take(found.texts) for name in ("doc_id", "row_key")},
+                "item_id": item_ids.take(found.patterns),
+                "item_offset": found.offsets,
+                "length": found.lengths,
+                "edits": found.edits,
+                "end": places[found.ends - 1] + 1 - starts[found.texts],
             }
         )

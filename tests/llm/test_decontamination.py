@@ -40,6 +40,64 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, q, edit
     assert list(zip(*found[:3])) == [(t, p, edits) for t, p, edits in distances if edits <= index.budgets[p]]
 
 
+def holds_a_part(pattern: list[int], text: list[int], least: int, edit_rate: float) -> bool:
+    least, places = min(least, len(pattern)), np.arange(len(text) + 1)
+    differs = np.not_equal.outer(pattern, text)
+    costs = np.zeros((len(pattern) + 1, len(text) + 1), int)
+    for length in range(1, len(pattern) + 1):
+        above, costs = costs[:-1], costs[:-1] + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + differs[length - 1 :])
+        costs = np.minimum.accumulate(costs - places, axis=1) + places
+        if length >= least and costs.min() <= length * edit_rate:
+            return True
+    return False
+
+
+@pytest.mark.parametrize(
+    ("q", "edit_rate", "least", "most"), [(8, 0.1, 80, 4096), (3, 0.2, 20, 4096), (4, 0.1, 20, 16), (5, 0, 12, 16)]
+)
+def test_parts_are_found_exactly_when_full_alignment_finds_them(monkeypatch, q, edit_rate, least, most):
+    monkeypatch.setattr(alignment, "_MOST_HITS", most)
+    monkeypatch.setattr(alignment, "_MOST_ROWS", most)
+    rng = random.Random(q)
+    patterns = [rng.choices(range(5), k=rng.randint(least // 2, 4 * least)) for _ in range(5)] + [[1] * 2 * least]
+    texts = [[], [1] * 300]
+    for pattern in patterns * 10:
+        text = pattern[rng.randint(0, max(len(pattern) - least, 0)) :][: rng.randint(least - 5, 3 * least)]
+        for _ in range(rng.randint(0, int(3 * edit_rate * len(text)) + 1)):
+            place = rng.randrange(len(text))
+            text[place : place + rng.randint(0, 1)] = rng.choices(range(5), k=rng.randint(0, 1))
+        texts.append(rng.choices(range(5), k=rng.choice([0, 25])) + text + rng.choices(range(5), k=rng.choice([0, 9])))
+
+    index = PatternIndex.build([np.array(pattern, np.uint32) for pattern in patterns], q, edit_rate, least)
+    found = index.search(np.array(sum(texts, []), np.uint32), np.cumsum([0, *map(len, texts)]))
+    pairs = np.ndindex(len(texts), len(patterns))
+    assert set(zip(*found[:2])) == {(t, p) for t, p in pairs if holds_a_part(patterns[p], texts[t], least, edit_rate)}
+    for t, p, edits, _, offset, length in zip(*found[:6]):
+        assert fewest_edits(patterns[p][offset : offset + length], texts[t]) == edits <= length * edit_rate
+
+
+def test_quotations_are_found_at_every_offset(spark):
+    rng = random.Random(2)
+    item = prose(rng, 70).lower().replace(".", "")
+    quotes = []
+    for length in (80, 128, 150):
+        for start in range(len(item) - length + 1):
+            exact, edits = item[start : start + length], length // 10
+            # The typos are made up for the test: all that are allowed, spread evenly or bunched in the middle.
+            spread = "".join("x" if place % 10 == 8 else letter for place, letter in enumerate(exact))
+            quotes += [exact, spread, exact[: length // 2] + "x" * edits + exact[length // 2 + edits :]]
+    docs = frame(spark, enumerate(f"{prose(rng, 9, 'east')}ю{quote}ю{prose(rng, 9, 'east')}" for quote in quotes))
+    assert without_leaks(docs, find_leaks(docs, frame(spark, [(1, item)], ITEMS))).count() == 0
+
+
+def test_separate_passages_of_a_long_item_are_all_given(spark):
+    item = prose(random.Random(3), 3000).lower().replace(".", "")
+    docs = frame(spark, [(1, f"{item[9001:9101]}ю{item[4050:4140]}")])
+    leaks = find_leaks(docs, frame(spark, [(1, item)], ITEMS))
+    assert rows_of(leaks, "item_offset", "length", "edits", "end") == [(4050, 90, 0, 191), (9001, 100, 0, 100)]
+
+
 @pytest.fixture(scope="module")
 def planted():
     rng = random.Random(1)
