@@ -22,8 +22,10 @@ from encore.llm.batches import (
     changes,
     gram_hashes,
     per_text,
+    ranges,
     release_memory,
     sliced_batches,
+    slices,
     split_words,
     valid_text,
     word_hashes,
@@ -43,6 +45,11 @@ _STEM_VALUE = 0.7
 # Values are divided by the root of the text's word count plus this, so that one word cannot decide a tiny text.
 _LENGTH_PRIOR = 10
 
+# Repeats saturate while that root keeps growing, so a long text's margin fades however abusive it is. It is therefore
+# also scored in windows of so many words, which overlap by half. About _MOST_WORDS of them are held at once.
+_WINDOW_WORDS = 2000
+_MOST_WORDS = 2**17
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -84,15 +91,17 @@ class ToxicityModel:
         return docs.withColumn("score", self.chance(docs.sparkSession))
 
     def chance(self, spark: SparkSession) -> Column:
-        """The chance that the whole ``text`` is toxic. A null or empty text gets that of the intercept."""
+        """The chance that ``text`` is toxic: the highest of the whole text and of the windows that cover a long one.
+
+        A null or empty text gets that of the intercept.
+        """
         bits, sparse = self.hash_bits, spark.sparkContext.broadcast((self.features, self.weights))
         dense = []
 
         def chances(texts: pa.Array) -> pa.Array:
             if not dense:
                 dense.append(np.bincount(*sparse.value, minlength=2**bits + 1).astype(np.float32))
-            owners, features, values = hashed_features(texts, bits)
-            return pa.array(_sigmoid(np.bincount(owners, dense[0][features] * values)))
+            return pa.array(_sigmoid(_highest_margins(texts, dense[0], bits)))
 
         return per_text(chances, "double")
 
@@ -133,11 +142,42 @@ def hashed_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.nda
 
     Repeats raise a value to at most its double, which sets abuse apart from a stray word without favouring common ones.
     """
-    words = split_words(blanked(texts, string.punctuation))
+    return _features(_words(texts), hash_bits)
+
+
+def _highest_margins(texts: pa.Array, weights: np.ndarray, hash_bits: int) -> np.ndarray:
+    def margins(words: Words) -> np.ndarray:
+        owners, features, values = _features(words, hash_bits)
+        return np.bincount(owners, weights[features] * values)
+
+    words = _words(texts)
+    highest = margins(words)
+    for owners, windows in _windows(words):
+        np.maximum.at(highest, owners, margins(windows))
+    return highest
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(blanked(texts, string.punctuation))
+
+
+def _windows(words: Words) -> Iterator[tuple[np.ndarray, Words]]:
+    """The text number and the words of each window of the long texts. A text's last window ends with its last word."""
+    stride, spare = _WINDOW_WORDS // 2, words.counts - _WINDOW_WORDS
+    counts = np.where(spare > 0, -(-spare // stride) + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    offsets = np.minimum(ranges(np.zeros_like(counts), counts) * stride, spare[owners])
+    starts, sizes = (np.cumsum(words.counts) - words.counts)[owners] + offsets, np.full(len(owners), _WINDOW_WORDS)
+    for part in slices(sizes, _MOST_WORDS):
+        ids = words.ids[ranges(starts[part], sizes[part])]
+        yield owners[part], Words(words.vocabulary, ids, np.arange(len(ids)) // _WINDOW_WORDS, sizes[part])
+
+
+def _features(words: Words, hash_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kind_values = [*GRAMS.values(), _STEM_VALUE]
     kind_bits = len(kind_values).bit_length()
     owner_shift = hash_bits + 1 + kind_bits
-    keys = [np.arange(len(texts)) << owner_shift | 2**hash_bits << kind_bits | len(kind_values)]
+    keys = [np.arange(len(words.counts)) << owner_shift | 2**hash_bits << kind_bits | len(kind_values)]
     for kind, (grams, whole) in enumerate(_grams(words)):
         buckets = (grams >> np.uint64(64 - hash_bits)).view(np.int64)
         keys.append((words.owners[: len(grams)] << owner_shift | buckets << kind_bits | kind)[whole])

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from encore.llm.sampling import labelled_sample
-from encore.llm.toxicity import Ftrl, fit_toxicity, hashed_features, learn_weights
+from encore.llm.toxicity import Ftrl, ToxicityModel, fit_toxicity, hashed_features, learn_weights
 from tests.compare import physical_plan, rows_of
 from tests.llm.corpora import ODD_ROWS, by_id, frame, prose, with_clashes
 
@@ -59,6 +59,18 @@ def test_every_odd_row_gets_a_score(spark, model):
     assert scores[2].score > scores[1].score
 
 
+def test_abuse_does_not_fade_in_a_very_long_text(spark):
+    rng = random.Random(4)
+    # The insult is made up for the test.
+    word_stem_and_intercept = hashed_features(pa.array(["grobnak"]), 22)[1]
+    model = ToxicityModel(22, word_stem_and_intercept, np.array([50.0, 50.0, -10.0]))
+    toxic = [f"{prose(rng, 19)} grobnak" for _ in range(10_000)]
+    half, rant = prose(rng, 100_000), " ".join(toxic[:35])
+    texts = [[half, half], toxic, [rant, half, half], [half, rant, half], [half, half, rant]]
+    scored = model.score(frame(spark, enumerate(map(" ".join, texts))))
+    assert [score >= 0.5 for _, score in rows_of(scored, "doc_id", "score")] == [False, True, True, True, True]
+
+
 def test_a_filter_on_the_score_runs_the_model_once(spark, model):
     assert physical_plan(model.score(frame(spark, ODD_ROWS)).where("score < 0.5")).count("ArrowEvalPython") == 1
 
