@@ -1,5 +1,6 @@
 """Comparing results as unordered tables."""
 
+import time
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -80,3 +81,13 @@ def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark will run, or the one it ended up with if the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes the application's shuffles have written so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    # The totals are brought up to date when a task ends, at most ten times a second.
+    spark.sparkContext.parallelize([0.2], 1).foreach(time.sleep)
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from encore.llm.expressions import WORD
 from encore.llm.jaccard import Similarity, jaccard_groups, one_per_group
+from encore.llm.postings import shared_shingles
 from encore.llm.voronoi import voronoi_join
 from encore.sources.scratch import materialize
-from tests.compare import NO_BROADCASTS, session_with
+from tests.compare import NO_BROADCASTS, session_with, shuffled_bytes
 from tests.llm.corpora import ODD_ROWS, edited, frame, prose, with_clashes
 
 
@@ -98,6 +99,23 @@ def test_a_large_cluster_of_close_copies_is_counted_rather_than_compared(spark):
     assert joined.groupBy("links", "root").count().collect() == [(99_999, 0, 100_000)]
 
 
+def test_near_copies_are_found_with_few_shuffled_bytes_per_word(spark):
+    rng = random.Random(2)
+    texts = [prose(rng, 2000) for _ in range(100)]
+    docs = materialize(frame(spark, list(enumerate([*texts, *(f"{text} encore" for text in texts)]))), "docs")
+    before = shuffled_bytes(spark)
+    groups = jaccard_groups(docs)
+    assert shuffled_bytes(spark) - before < 20 * 200 * 2000
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {key: key % 100 for key in range(200)}
+
+
+def test_a_shingle_with_more_holders_than_a_slice_is_counted_whole(spark):
+    shingles = F.array(F.lit(-7).cast("long"), F.shiftleft("id", 1)).alias("shingles")
+    sets = spark.range(5, 600_005).select(F.col("id").alias("node"), shingles)
+    counts = shared_shingles(sets, 1_200_000).groupBy("holders", "low").agg(F.sum("count"), F.count_distinct("node"))
+    assert counts.collect() == [(600_000, 5, 600_000, 600_000)]
+
+
 def test_empty_table(spark):
     docs = frame(spark, [])
     groups = jaccard_groups(docs)
