@@ -79,6 +79,14 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(cluster):
     assert largest_task_share(copies) < 0.4
 
 
+def test_more_activity_is_shared_by_more_tasks(spark, odd_dir, monkeypatch):
+    extracts = Extracts(spark, odd_dir)
+    facts = sum(extracts[table].count() for table in ("donor", "mobile_comms", "ticket_history", "touchpoints"))
+    monkeypatch.setattr("encore.plans.features._TASK_FACTS", facts // 20)
+    plan = FeaturePlan(extracts)
+    assert plan.activity.rdd.getNumPartitions() >= 20 and plan.panel().rdd.getNumPartitions() >= 20
+
+
 @pytest.fixture(scope="module")
 def panel_plan(spark, data_dir):
     plan = FeaturePlan(Extracts(spark, data_dir), Settings(tenants=("WREN",)))
