@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import ACCOUNT, IDENTITY, LOADED_AT
-from encore.functions.values import filled
-from encore.operators.joins import stack
+from encore.operators.joins import Lookup, stack
 from encore.parallel import shuffle_partitions
 
 # For each fact table, the verdict for lacking each column that a row needs, in order of precedence.
@@ -22,21 +21,45 @@ def _defect(table: str) -> Column:
     return F.coalesce(*(F.when(F.isnull(column), verdict) for verdict, column in REQUIRED_COLUMNS[table].items()))
 
 
-def accepted_rows(rows: DataFrame, table: str) -> DataFrame:
+def count_deliveries(rows: DataFrame, table: str) -> DataFrame:
+    """The first delivery of each complete row, with the number of its deliveries and the time of the second of two.
+
+    This is the only step that shuffles the whole table. Store its result, from which both verdicts follow.
+    """
+    content, deliveries = [name for name in rows.columns if name != LOADED_AT], F.count("*")
+    second = F.when((deliveries == 2) & (F.count(LOADED_AT) == 2), F.max(LOADED_AT))
+    complete = rows.where(_defect(table).isNull()).groupBy(*content)
+    return complete.agg(F.min(LOADED_AT).alias(LOADED_AT), deliveries.alias("_deliveries"), second.alias("_second"))
+
+
+def accepted_rows(counted: DataFrame) -> DataFrame:
     """The complete rows of a fact table. Of those that differ only in load time, the first delivery is kept."""
-    content = [name for name in rows.columns if name != LOADED_AT]
-    return rows.where(_defect(table).isNull()).groupBy(*content).agg(F.min(LOADED_AT).alias(LOADED_AT))
+    return counted.drop("_deliveries", "_second")
 
 
-def rejected_rows(rows: DataFrame, accepted: DataFrame, table: str) -> DataFrame:
-    """Every row that is not among ``accepted``, with ``table_name`` and its ``verdict``.
+def rejected_rows(rows: DataFrame, counted: DataFrame, table: str) -> DataFrame:
+    """Every row that is not accepted, with ``table_name`` and its ``verdict``."""
+    labelled = rows.withColumns({"table_name": F.lit(table), "verdict": _defect(table)})
+    later = _later_deliveries(rows.where(_defect(table).isNull()), counted)
+    repeated = later.withColumns({"table_name": F.lit(table), "verdict": F.lit("repeated")})
+    return labelled.where(F.col("verdict").isNotNull()).unionByName(repeated)
 
-    This is ``exceptAll``, except that Spark's own would write all copies of a row from a single task.
+
+def _later_deliveries(rows: DataFrame, counted: DataFrame) -> DataFrame:
+    """All deliveries but the first. Only rows that hash like one with over two deliveries are looked at again.
+
+    For those this is ``exceptAll``, except that Spark's own would write all copies of a row from a single task.
     """
-    signed = stack([rows.withColumn("copies", F.lit(1)), accepted.withColumn("copies", F.lit(-1))])
+    content_hash = F.xxhash64(*(name for name in rows.columns if name != LOADED_AT)).alias("_hash")
+    frequent = Lookup(counted.where(F.col("_deliveries") > 2).select(content_hash))
+
+    def among_frequent(frame: DataFrame, how: str = "left_semi") -> DataFrame:
+        return frequent.attach(frame.select(*rows.columns, content_hash), ["_hash"], how).drop("_hash")
+
+    seconds = counted.where(F.col("_deliveries") == 2).withColumn(LOADED_AT, F.col("_second"))
+    signed = stack(among_frequent(side).withColumn("copies", F.lit(sign)) for side, sign in ((rows, 1), (counted, -1)))
     surplus = signed.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where(F.col("copies") > 0)
-    labelled = surplus.withColumns({"table_name": F.lit(table), "verdict": filled(_defect(table), "repeated")})
-    return repeat_rows(labelled, "copies")
+    return among_frequent(seconds, "left_anti").unionByName(repeat_rows(surplus, "copies"))
 
 
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:

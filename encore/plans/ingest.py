@@ -12,10 +12,11 @@ from encore.functions.values import filled
 from encore.operators.feed import PURCHASE_VALUES, parse_feed, winning_changes
 from encore.operators.joins import stack
 from encore.operators.tickets import admissions, subscriptions
-from encore.operators.validation import REQUIRED_COLUMNS, accepted_rows, rejected_rows
+from encore.operators.validation import REQUIRED_COLUMNS, accepted_rows, count_deliveries, rejected_rows
 from encore.parallel import side_by_side
 from encore.sources.extracts import Extracts
 from encore.sources.schemas import TIME_COLUMNS
+from encore.sources.scratch import working_tables
 from encore.sources.workspace import Workspace
 
 _WHOLE_TABLES = ("mobile_comms", "ticket_purchaser", "touchpoints", "donor", "customer_profiles", "performances")
@@ -64,10 +65,11 @@ def validate_extracts(extracts: Extracts, workspace: Workspace) -> DataFrame:
     def validate(table: str) -> DataFrame:
         rows, validated, quarantine = extracts[table], workspace.validated(table), workspace.quarantine(table)
         covered = extracts.covered(sorted({*validated.tenants(), *quarantine.tenants()}))
-        validated.replace(accepted_rows(rows, table), covered)
-        accepted = validated.read()
-        quarantine.replace(rejected_rows(rows, accepted, table), covered)
-        verdicts = accepted.select(F.lit(table).alias("table_name"), TENANT, F.lit("ok").alias("verdict"))
+        with working_tables() as store:
+            counted = store(count_deliveries(rows, table), "deliveries")
+            validated.replace(accepted_rows(counted), covered)
+            quarantine.replace(rejected_rows(rows, counted, table), covered)
+        verdicts = validated.read().select(F.lit(table).alias("table_name"), TENANT, F.lit("ok").alias("verdict"))
         return verdicts.unionByName(quarantine.read().select(*verdicts.columns))
 
     verdicts = stack(side_by_side(workspace.spark, [partial(validate, table) for table in REQUIRED_COLUMNS]))

@@ -10,6 +10,7 @@ import pytest
 
 from encore.errors import MalformedFeedError, MissingInputError, SchemaError
 from encore.operators.feed import parse_feed
+from encore.operators.validation import count_deliveries, rejected_rows
 from encore.plans.features import FeaturePlan
 from encore.plans.ingest import (
     LoadedExtracts,
@@ -23,8 +24,9 @@ from encore.plans.refresh import loaded_through, refresh_weekly_activity
 from encore.settings import Settings
 from encore.sources.extracts import Extracts
 from encore.sources.schemas import SCHEMAS
+from encore.sources.scratch import materialize
 from encore.sources.tables import TenantTable
-from tests.compare import assert_same_table, physical_plan, rows_of
+from tests.compare import assert_same_table, physical_plan, rows_of, shuffled_bytes
 from tests.venues import TENANT, at, records, table_of, write_extracts
 
 
@@ -100,6 +102,15 @@ def test_validation_keeps_the_first_delivery_and_quarantines_every_other_row(spa
     ]
 
 
+def test_later_deliveries_are_found_without_shuffling_the_table_again(spark):
+    gift = "if(id < 5, id div 3, id)"
+    rows = spark.range(50_000).selectExpr(f"{gift} AS external_link_id", "1 AS received_date", "id AS loaded_at")
+    counted = materialize(count_deliveries(rows, "donor"), "deliveries")
+    before = shuffled_bytes(spark)
+    assert rows_of(rejected_rows(rows, counted, "donor"), "external_link_id", "loaded_at") == [(0, 1), (0, 2), (1, 4)]
+    assert shuffled_bytes(spark) - before < 10_000
+
+
 def test_rejected_feed_rows_are_quarantined_once_with_their_raw_text(spark, workspace):
     feed = feed_of(spark, (1, "t", " 5 ", ""), (2, "t", " TBD", None), (3, "", "1", "soon"))
     with pytest.raises(MalformedFeedError, match="row 3.*'soon'"):
