@@ -91,3 +91,16 @@ def shuffled_bytes(spark: SparkSession) -> int:
     spark.sparkContext.parallelize([0.2], 1).foreach(time.sleep)
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def columns_sent_to_python(spark: SparkSession, monkeypatch) -> list[list[str]]:
+    """A list to which each later ``mapInArrow`` adds the names of its input columns."""
+    frame_class, sent = type(spark.range(0)), []
+    map_in_arrow = frame_class.mapInArrow
+
+    def recording(frame: DataFrame, *arguments) -> DataFrame:
+        sent.append(frame.columns)
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", recording)
+    return sent
