@@ -8,10 +8,12 @@ from pyspark.ml.functions import vector_to_array
 
 from encore.columns import LABEL
 from encore.model.encoding import DesignEncoder
+from encore.model.importance import permutation_importance
 from encore.model.renewal_model import RenewalModel
+from encore.model.tree_paths import swapped_margins
 from encore.sources.scratch import materialize
-from tests.compare import physical_plan
-from tests.test_model import NUMBERS, planted_panel
+from tests.compare import physical_plan, shuffled_bytes
+from tests.test_model import NUMBERS, chances, matrix, planted_panel
 
 NOISE = [f"noise_{number}" for number in range(40)]
 ROWS = 4000
@@ -40,3 +42,19 @@ def test_predictions_are_those_of_spark_without_a_vector_per_row(model, rows):
     np.testing.assert_allclose(found, expected, atol=1e-14, rtol=0)
     assert "UDF(" not in physical_plan(predicted)
     assert model.predict(rows.where("noise < 0")).collect() == []
+
+
+def test_swaps_in_deep_trees_and_across_slices_equal_predicting_every_swapped_row(spark, model, rows, monkeypatch):
+    inputs = matrix(rows, model.encoder)[::80]
+    donors = np.stack([np.random.default_rng(seed).permutation(len(inputs)) for seed in range(2)])
+    variants = np.where(np.eye(inputs.shape[1], dtype=bool), inputs[donors][:, :, None, :], inputs[None, :, None, :])
+    expected = chances(spark, model, variants)
+    monkeypatch.setattr("encore.model.tree_paths._SLICE_WORDS", 100)
+    _, swapped = swapped_margins(model.plain_trees(), inputs, donors)
+    np.testing.assert_allclose(1 / (1 + np.exp(-2 * swapped)), expected)
+
+
+def test_importances_shuffle_less_than_half_the_bytes_of_the_inputs(spark, model, rows):
+    before = shuffled_bytes(spark)
+    assert len(permutation_importance(model, rows).collect()) == 5 * len(model.encoder.feature_names())
+    assert shuffled_bytes(spark) - before < ROWS * len(NOISE) * 8 / 2
