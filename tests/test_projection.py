@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from encore.model.encoding import DesignEncoder
 from encore.model.projection import principal_components
+from tests.compare import columns_sent_to_python
 
 
 def test_the_components_take_one_pass_over_the_fit_rows(spark):
@@ -15,3 +16,9 @@ def test_the_components_take_one_pass_over_the_fit_rows(spark):
     rows = spark.range(4000, numPartitions=4).select(F.sin("id").alias("gift"), F.sqrt("id").alias("spend"))
     principal_components(rows, rows.mapInArrow(counted, rows.schema), DesignEncoder(numbers=["gift", "spend"]))
     assert 4000 <= reads.value < 8000
+
+
+def test_all_inputs_are_sent_to_python_in_one_column(spark, monkeypatch):
+    rows, sent = spark.range(9).selectExpr("id AS gift", "id % 4 AS price"), columns_sent_to_python(spark, monkeypatch)
+    principal_components(rows, rows, DesignEncoder(numbers=rows.columns))
+    assert sent == [["sources"]]
