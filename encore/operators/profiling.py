@@ -1,12 +1,13 @@
 """Summaries of the model's inputs, to spot dead, missing or shifted features before they reach a model."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.columns import CATEGORY_INPUTS, FEATURE_SET, LABEL, NUMERIC_INPUTS, TENANT
 from encore.functions.values import all_present
 from encore.operators.cohorts import SCORE, TRAIN
 from encore.operators.joins import Dimension
+from encore.operators.moments import partial_moments
 from encore.operators.ranking import running_totals
 from encore.sources.scratch import materialize
 
@@ -26,17 +27,26 @@ def _feature_at(position: str) -> Column:
 
 def feature_statistics(sets: DataFrame) -> DataFrame:
     """Missing values, moments, range and class means of every numeric input, per tenant and feature set."""
-    value, renewed = F.col("value"), F.col(LABEL) == 1
-    values = _input_values(sets, TENANT, FEATURE_SET, LABEL)
-    statistics = values.groupBy(TENANT, FEATURE_SET, "position").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(value.isNull()).alias("n_missing"),
-        F.avg(value).alias("mean_value"),
-        F.stddev_samp(value).alias("stddev_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(F.when(renewed, value)).alias("mean_if_renewed"),
-        F.avg(F.when(~renewed, value)).alias("mean_if_not"),
+    keys, count, renewed = [TENANT, FEATURE_SET, "position"], F.col("n_values"), F.col(LABEL) == 1
+    parts = partial_moments(sets, [TENANT, FEATURE_SET, LABEL], numeric_inputs().cast("array<double>"))
+    overall = F.try_divide(*(F.sum(name).over(Window.partitionBy(*keys)) for name in ("total", "n_values")))
+    parts = parts.withColumn("squares", F.col("squares") + count * (F.try_divide("total", count) - overall) ** 2)
+    low, high = F.min(F.when(count > 0, F.col("low"))), F.max(F.when(count > 0, F.col("high")))
+    # Rounding in the means must not give a constant input any spread.
+    spread = F.when(high - low == 0, 0.0).otherwise(F.sqrt(F.sum("squares") / (F.sum(count) - 1)))
+
+    def mean(among: Column) -> Column:
+        return F.try_divide(F.sum(F.when(among, F.col("total"))), F.sum(F.when(among, count)))
+
+    statistics = parts.groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum(F.col("n_rows") - count).alias("n_missing"),
+        mean(F.lit(True)).alias("mean_value"),
+        F.when(F.sum(count) > 1, spread).alias("stddev_value"),
+        low.alias("min_value"),
+        high.alias("max_value"),
+        mean(renewed).alias("mean_if_renewed"),
+        mean(~renewed).alias("mean_if_not"),
     )
     return statistics.select(*(_feature_at(name) if name == "position" else name for name in statistics.columns))
 
