@@ -10,3 +10,16 @@ def test_the_given_tasks_share_every_step_of_the_totals(spark):
     totals = period_totals(spark.createDataFrame(marks, [*CUSTOMER_PERIOD, ITEM, "count_of_scans"]), tasks=23)
     assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", physical_plan(totals))) == {"23"}
     assert rows_of(totals, IDENTITY, "count_of_scans") == [(0, 5), (1, 5)]
+
+
+def test_each_source_is_shuffled_once(spark):
+    scans = [("HALL", number % 2, 1, number % 10, 1) for number in range(100)]
+    gifts = [("HALL", number % 3, 1, 2.5) for number in range(6)]
+    totals = period_totals(
+        spark.createDataFrame(scans, [*CUSTOMER_PERIOD, ITEM, "count_of_scans"]),
+        spark.createDataFrame(gifts, [*CUSTOMER_PERIOD, "payment_amount"]),
+        tasks=3,
+    )
+    assert physical_plan(totals).partition("Union")[0].count("Exchange") == 0
+    assert physical_plan(totals).count("Exchange") == 2
+    assert rows_of(totals, IDENTITY, "count_of_scans", "payment_amount") == [(0, 5, 5.0), (1, 5, 5.0), (2, 0, 5.0)]
