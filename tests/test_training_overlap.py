@@ -4,6 +4,7 @@ from threading import Barrier
 
 import pytest
 
+from encore.model import boosting
 from encore.plans import train
 from encore.queries.common import plan_of, trainer_for
 from encore.settings import Boosting, Settings
@@ -30,3 +31,11 @@ def test_both_importances_are_measured_at_once(trainer, monkeypatch):
     monkeypatch.setattr(train, "permutation_importance", after(Barrier(2), train.permutation_importance))
     trainer.train()
     assert all(trainer.workspace.report("Broadway", name).exists() for name in ("importances", "test_importances"))
+
+
+def test_the_model_is_built_while_its_metrics_are_computed(trainer, monkeypatch):
+    barrier, version = Barrier(2), trainer.model_folder.next_number()
+    monkeypatch.setattr(boosting, "as_model", after(barrier, boosting.as_model))
+    monkeypatch.setattr(train, "classification_metrics", after(barrier, train.classification_metrics))
+    trainer.train()
+    assert trainer.workspace.metric_history("Broadway").read().where(f"model_version = {version}").count() == 8
