@@ -1,3 +1,6 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from encore.model.encoding import DesignEncoder
 
 
@@ -7,3 +10,23 @@ def test_only_inputs_without_an_early_gap_are_read_in_full(spark):
     rows = spark.range(60_000, numPartitions=1).selectExpr(*columns)
     encoder = DesignEncoder.learn(rows, ["late", "never", "early"], ["gender"])
     assert encoder.getOrDefault(encoder.flagged) == ["late", "early"]
+
+
+def test_stored_inputs_without_any_gap_are_not_decoded(spark, tmp_path):
+    path = tmp_path / "rows.parquet"
+    pq.write_table(pa.table({"never": range(9000), "gender": ["F"] * 9000}), path)
+    # The values are overwritten with bytes made up for the test, so that decoding them would fail.
+    chunk = pq.read_metadata(path).row_group(0).column(0)
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+    encoder = DesignEncoder.learn(spark.read.parquet(str(path)), ["never"], ["gender"])
+    assert encoder.getOrDefault(encoder.flagged) == []
+
+
+def test_gaps_that_follow_one_another_are_all_found(spark):
+    names = [f"gap_{number}" for number in range(5)]
+    columns = (f"nullif(id DIV 6000, {number}) AS {name}" for number, name in enumerate(names))
+    rows = spark.range(24_001, numPartitions=1).selectExpr(*columns, "'F' AS gender")
+    encoder = DesignEncoder.learn(rows, names, ["gender"])
+    assert encoder.getOrDefault(encoder.flagged) == names
