@@ -7,8 +7,9 @@ from encore.columns import CATEGORY_INPUTS, CUSTOMER, FEATURE_SET, LABEL, PANEL_
 from encore.model import splits
 from encore.model.encoding import with_dummies
 from encore.operators import profiling
-from encore.operators.cohorts import feature_sets, is_training_row, with_set_sizes
+from encore.operators.cohorts import is_training_row, with_set_sizes
 from encore.queries.common import plan_of
+from encore.sources.scratch import materialize
 
 
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def importance_row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature sets as numbers, with each category's dummies fixed by the tenant's training set."""
     plan = plan_of(spark, data_dir)
-    training_set = with_set_sizes(plan.profiled_rows, plan.frequency).where(F.col("train_rows") > 0)
-    encoded = feature_sets(plan.expand(with_dummies(plan.profiled_rows, training_set)))
+    rows = materialize(plan.subscriber_rows, "subscribers")
+    training_set = with_set_sizes(rows, plan.frequency).where(F.col("train_rows") > 0)
+    encoded = plan.sets_of(with_dummies(rows, training_set))
     dummies = (f"{name}_dummies" for name in CATEGORY_INPUTS)
     return encoded.select(FEATURE_SET, *PANEL_KEY, F.col(LABEL).alias(TARGET), profiling.numeric_inputs(), *dummies)
 
